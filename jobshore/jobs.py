@@ -227,3 +227,138 @@ def mask_invalid_cities(spark, root) -> DataFrame:
 
 def clean_cities(spark, root) -> DataFrame:
     return C.clean_cities(Lake(spark, root).stg_cities)
+
+
+# Pages, landing and the curated store ----------------------------------------------------
+
+def _extract_kind(spark, root, kind):
+    from .operators import extract as X
+    pages = Lake(spark, root).web_pages
+    return {"emp": X.extract_job_offers, "dates": X.extract_posted_dates, "soc": X.extract_company_profiles,
+            "head": X.extract_review_page_headers, "items": X.extract_page_reviews}[kind](pages)
+
+
+def scan_pages_by_glob(spark, root, glob: str = "*INFO-EMP*.html") -> DataFrame:
+    from .sources.pages import scan_pages_by_glob as scan
+    return scan(Lake(spark, root).web_pages, glob)
+
+
+def classify_pages(spark, root) -> DataFrame:
+    from .sources.pages import classify_pages as classify
+    return classify(Lake(spark, root).web_pages)
+
+
+def manifest_pages(spark, root) -> DataFrame:
+    from .sources.pages import manifest_pages as manifest
+    lake = Lake(spark, root)
+    return manifest(lake.web_pages, lake.landing_log).select("path", "html")
+
+
+def extract_job_offers(spark, root) -> DataFrame:
+    return _extract_kind(spark, root, "emp")
+
+
+def extract_posted_dates(spark, root) -> DataFrame:
+    return _extract_kind(spark, root, "dates")
+
+
+def extract_company_profiles(spark, root) -> DataFrame:
+    return _extract_kind(spark, root, "soc")
+
+
+def extract_review_page_headers(spark, root) -> DataFrame:
+    return _extract_kind(spark, root, "head")
+
+
+def extract_page_reviews(spark, root) -> DataFrame:
+    return _extract_kind(spark, root, "items")
+
+
+def nest_page_reviews(spark, root) -> DataFrame:
+    from .operators import extract as X
+    from .operators.reshape import nest_reviews_json
+    pages = X._of_kind(Lake(spark, root).web_pages, "GLASSDOOR_AVIS")
+    return nest_reviews_json(X.extract_pages(pages))
+
+
+def unpivot_page_records(spark, root) -> DataFrame:
+    from .operators.reshape import curate_pages
+    from .sources.pages import manifest_pages as manifest
+    lake = Lake(spark, root)
+    return curate_pages(manifest(lake.web_pages, lake.landing_log))
+
+
+def curate_landed_pages(spark, root) -> DataFrame:
+    return unpivot_page_records(spark, root).drop("path")
+
+
+def curated_text_roundtrip(spark, root) -> DataFrame:
+    from .operators.reshape import scan_eav_text, write_eav_text
+    from .session import work_dir
+    out = work_dir(spark, "curated_text")
+    write_eav_text(Lake(spark, root).curated_records, out)
+    return scan_eav_text(spark, out)
+
+
+def _wide(spark, root) -> DataFrame:
+    from .operators.reshape import pivot_eav, with_table_order
+    return pivot_eav(with_table_order(Lake(spark, root).curated_records))
+
+
+def pivot_curated_records(spark, root) -> DataFrame:
+    from .operators.reshape import WIDE_ATTRIBUTES
+    return _wide(spark, root).select("object_id", "type_fichier", *WIDE_ATTRIBUTES)
+
+
+def explode_curated_reviews(spark, root) -> DataFrame:
+    from .operators.reshape import explode_reviews_json
+    return explode_reviews_json(_wide(spark, root)).drop("taille")
+
+
+def _warehouse(spark, root):
+    from .operators.warehouse import build_warehouse as build
+    return build(_wide(spark, root).persist())
+
+
+def curated_city_dimension(spark, root) -> DataFrame:
+    return _warehouse(spark, root).d_ville
+
+
+def curated_sector_dimension(spark, root) -> DataFrame:
+    return _warehouse(spark, root).d_secteur
+
+
+def curated_job_type_dimension(spark, root) -> DataFrame:
+    return _warehouse(spark, root).d_type_poste
+
+
+def curated_rating_dimension(spark, root) -> DataFrame:
+    return _warehouse(spark, root).d_note
+
+
+def curated_company_dimension(spark, root) -> DataFrame:
+    return _warehouse(spark, root).d_entreprise
+
+
+def curated_offer_facts(spark, root) -> DataFrame:
+    return _warehouse(spark, root).f_offres
+
+
+def curated_review_facts(spark, root) -> DataFrame:
+    return _warehouse(spark, root).f_avis
+
+
+def curated_page_rating_facts(spark, root) -> DataFrame:
+    return _warehouse(spark, root).f_avis_pages.drop("id_avis")
+
+
+def build_warehouse(spark, root) -> DataFrame:
+    """Row counts of the warehouse tables built from the curated store."""
+    from pyspark.sql import functions as F
+    tables = _warehouse(spark, root).tables()
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in tables.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
