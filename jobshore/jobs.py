@@ -362,3 +362,30 @@ def build_warehouse(spark, root) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Company matching ------------------------------------------------------------------------
+
+def fuzzy_company_pairs(spark, root, threshold: float = 0.85) -> DataFrame:
+    from .operators.matching import fuzzy_pairs
+    return fuzzy_pairs(Lake(spark, root).stg_companies, threshold=threshold)
+
+
+def company_clusters(spark, root, threshold: float = 0.85) -> DataFrame:
+    from .operators.matching import cluster_pairs
+    return cluster_pairs(Lake(spark, root).stg_companies, threshold=threshold)
+
+
+def company_id_mapping(spark, root, threshold: float = 0.85) -> DataFrame:
+    from .operators.matching import dedupe
+    return dedupe(Lake(spark, root).stg_companies, threshold)[1]
+
+
+def company_cluster_report(spark, root, threshold: float = 0.85) -> DataFrame:
+    from .operators.matching import cluster_report, dedupe
+    return cluster_report(dedupe(Lake(spark, root).stg_companies, threshold)[2])
+
+
+def dedupe_companies(spark, root, threshold: float = 0.85) -> DataFrame:
+    from .operators.matching import dedupe
+    return dedupe(Lake(spark, root).stg_companies, threshold)[0]
