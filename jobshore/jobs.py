@@ -389,3 +389,38 @@ def company_cluster_report(spark, root, threshold: float = 0.85) -> DataFrame:
 def dedupe_companies(spark, root, threshold: float = 0.85) -> DataFrame:
     from .operators.matching import dedupe
     return dedupe(Lake(spark, root).stg_companies, threshold)[0]
+
+
+# Landing and publishing ------------------------------------------------------------------
+
+def land_source_pages(spark, root, ts: str = "2023-01-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Lineage rows appended for the new routed pages; pages are copied to
+    ``out``/landing and the rows appended to ``out``/landing_log."""
+    from .operators.landing import land_pages
+    from .session import work_dir
+    lake = Lake(spark, root)
+    out = out or work_dir(spark, "landing")
+    rows = land_pages(lake.web_pages, lake.landing_log, ts, landing_root=f"{out}/landing",
+                      log_path=f"{out}/landing_log")
+    return rows
+
+
+def publish_warehouse(spark, root, out: str | None = None) -> DataFrame:
+    """Row counts of the seven cleaned warehouse tables written under ``out``."""
+    from .plans.publish import cleaned_warehouse, write_warehouse
+    from .session import work_dir
+    lake = Lake(spark, root)
+    out = out or work_dir(spark, "warehouse")
+    staged = {n: lake.table(n) for n in ("stg_companies", "stg_sectors", "stg_cities", "stg_job_types",
+                                         "stg_ratings", "stg_offers", "stg_reviews")}
+    tables = cleaned_warehouse(spark, staged, french_stop_words(), f"{out}/company_id_mapping")
+    return write_warehouse(tables, out)
+
+
+def pages_to_dashboard(spark, root, out: str | None = None, ts: str = "2023-01-01 00:00:00") -> DataFrame:
+    """Raw pages to the report's company scorecard, every stage written under ``out``."""
+    from .plans.flow import pages_to_dashboard as flow
+    from .session import work_dir
+    lake = Lake(spark, root)
+    return flow(spark, lake.web_pages, lake.landing_log, out or work_dir(spark, "dashboard"),
+                french_stop_words(), ts)
