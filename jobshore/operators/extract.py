@@ -73,6 +73,8 @@ def _extract_batches(batches):
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Parse every page of a ``(path, html[, kind])`` table once; pages
     without a kind pass through with null fields."""
+    from ..session import ship_package
+    ship_package(pages.sparkSession)
     if "kind" not in pages.columns:
         pages = pages.withColumn("kind", classify("path"))
     return pages.select("path", "kind", "html").mapInArrow(_extract_batches, EXTRACTED)

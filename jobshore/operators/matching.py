@@ -89,6 +89,8 @@ def candidate_key_pairs(keys: DataFrame, key_col: str, threshold: float) -> Data
     cand = cand.filter(2 * F.size(F.array_intersect("t1", "t2")) >= need - F.lit(1e-9))
     bound = F.floor(F.lit(1.0 - t) * (F.col("l1") + F.col("l2")) + F.lit(1e-9)).cast("int")
     cand = cand.filter(F.levenshtein("k1", "k2") <= bound)
+    from ..session import ship_package
+    ship_package(keys.sparkSession)
     scored = cand.select("k1", "k2", pair_scores("k1", "k2").alias("s"))
     return scored.select("k1", "k2", F.col("s.ab").alias("r12"), F.col("s.ba").alias("r21"))
 

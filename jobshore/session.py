@@ -56,3 +56,43 @@ def work_dir(spark: SparkSession, name: str) -> str:
     import uuid
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``jobshore`` importable by Python workers.
+
+    The package's modules are zipped once per process and added with
+    ``addPyFile``, which distributes the archive to every executor (as
+    ``--py-files`` would).  Called before any job that runs Python on
+    executors: HTML extraction, accent folding and pair scoring.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    global _SHIPPED
+    key = id(sc)
+    if key in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    import jobshore
+    pkg_dir = os.path.dirname(os.path.abspath(jobshore.__file__))
+    fd, archive = tempfile.mkstemp(prefix="jobshore-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+_SHIPPED: set[int] = set()
