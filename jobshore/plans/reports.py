@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import french_month_name
+from ..functions.dates import french_month_name, leading_iso_date
 from .star import Filters, OfferModel, ReviewModel, apply_filters, company_dimension, filter_members
 
 PLACEHOLDER_COMPANY = "DATALAKE"
@@ -153,11 +153,10 @@ def company_offer_details(model: OfferModel, nom: str = "Nexalia Conseil") -> Da
     offers, sorted by title.  The company dimension is filtered first and
     only matching offers meet the other dimensions."""
     chosen = model.companies.filter(F.col("nom_entreprise") == nom).select("id_entreprise", "nom_entreprise")
-    offers = model.offers.join(chosen, "id_entreprise")
-    star = OfferModel(offers.drop("nom_entreprise"), model.companies, model.sectors, model.cities,
-                      model.job_types)
-    fact = star._fact().join(offers.select("id_offre", "libelle_emploi", "nom_entreprise"), "id_offre")
-    fact = star._attach(fact, {"ville", "type_poste"})
+    d = leading_iso_date("date_posted")
+    offers = model.offers.join(chosen, "id_entreprise").select(
+        "libelle_emploi", "nom_entreprise", "id_ville", "id_type_poste", d.alias("date_offre"))
+    fact = model._attach(offers, {"ville", "type_poste"})
     return (fact.select("libelle_emploi", "nom_entreprise", "type_poste", "ville", "date_offre")
             .distinct().orderBy(F.col("libelle_emploi").asc_nulls_first(), "type_poste", "ville", "date_offre"))
 
