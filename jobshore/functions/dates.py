@@ -103,9 +103,15 @@ def free_text_date(c) -> Column:
     day, French month name or abbreviation, year (``24 nov. 2019``);
     ``yyyy-MM-dd``; ``a/b/yyyy`` read month-first when valid, else day-first.
     A date that is not a real calendar date, or lacks a day or year, is null.
+    The text is scanned once for the left-most date; its parts are then read
+    from that short match.
     """
-    c = col_(c)
-    g = [F.regexp_extract(c, FREE_DATE_PATTERN, i) for i in range(13)]
+    found = F.regexp_extract(col_(c), FREE_DATE_PATTERN, 0)
+    return _date_of_match(found)
+
+
+def _date_of_match(m: Column) -> Column:
+    g = [F.regexp_extract(m, FREE_DATE_PATTERN, i) for i in range(13)]
     en = ymd_date(g[3], _month_number(g[1], _EN_MONTH_PATTERNS), g[2])
     fr = ymd_date(g[6], _month_number(g[5], _FR_MONTH_PATTERNS), g[4])
     iso = ymd_date(g[7], g[8], g[9])

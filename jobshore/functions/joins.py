@@ -22,3 +22,20 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for a side proven small; otherwise leave the choice to
     Catalyst and adaptive execution (sort-merge with skew splitting)."""
     return F.broadcast(df) if bounded(df, limit) else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy per-row work
+    (regular expressions, HTML parsing, pair scoring).
+
+    A small table is often one file with one row group, hence one task.
+    When ``df`` has fewer partitions than the cluster's default parallelism
+    it is round-robin repartitioned; a large input, already split into many
+    partitions, passes through without a shuffle.
+    """
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df

@@ -35,8 +35,7 @@ def collapse_ws(c) -> Column:
 
 def is_blank(c) -> Column:
     """Null, empty or only Unicode white space."""
-    c = col_(c)
-    return c.isNull() | ~c.rlike(r"(?U)\S")
+    return ~F.coalesce(col_(c), F.lit("")).rlike(r"(?U)\S")
 
 
 def blank_to_null(c) -> Column:
@@ -44,11 +43,16 @@ def blank_to_null(c) -> Column:
     return F.when(is_blank(c), F.lit(None).cast("string")).otherwise(c)
 
 
+def empty_to_null(c) -> Column:
+    """'' becomes null (for text that is already trimmed and collapsed)."""
+    return F.nullif(col_(c), F.lit(""))
+
+
 def unquote_once(c) -> Column:
-    """Drop a leading and a trailing ``"`` when the text starts and ends with one."""
-    c = col_(c)
-    inner = c.substr(F.lit(2), F.length(c) - 2)
-    return F.when(c.startswith('"') & c.endswith('"'), inner).otherwise(c)
+    """Drop a leading and a trailing ``"`` when the text starts and ends with
+    one; a lone ``"`` becomes ''."""
+    s = F.regexp_replace(col_(c), r'(?s)^"(.*)"$', "$1")
+    return F.regexp_replace(s, r'^"$', "")
 
 
 def clean_offer_text(c) -> Column:
@@ -95,16 +99,15 @@ def keywords(c, stop_words: Iterable[str]) -> Column:
     ``d'équipe`` gives ``déquipe``); words in ``stop_words`` are dropped.
     Repeats and word order are kept.
     """
-    c = col_(c)
     words = sorted(set(stop_words) | set(EXTRA_STOP_WORDS))
-    s = F.lower(c)
+    s = F.regexp_replace(F.coalesce(col_(c), F.lit("")), r"(?U)^\s*NULL\s*$", "")
+    s = F.lower(s)
     s = F.regexp_replace(s, r"il y a|l'", " ")
     s = F.regexp_replace(s, _ASCII_PUNCT_OR_DIGIT, "")
-    tokens = F.split(strip_ws(s), r"(?U)\s+")
+    tokens = F.split(s, r"(?U)\s+")
     stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     kept = F.filter(tokens, lambda w: (w != "") & ~F.array_contains(stop, w))
-    empty = is_blank(c) | (strip_ws(c) == "NULL")
-    return F.when(empty, F.lit("")).otherwise(F.array_join(kept, " "))
+    return F.array_join(kept, " ")
 
 
 def french_stop_words(spark=None) -> list[str]:

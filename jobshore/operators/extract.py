@@ -77,7 +77,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     if "kind" not in pages.columns:
         pages = pages.withColumn("kind", classify("path"))
-    return pages.select("path", "kind", "html").mapInArrow(_extract_batches, EXTRACTED)
+    from ..functions.joins import spread
+    return spread(pages.select("path", "kind", "html")).mapInArrow(_extract_batches, EXTRACTED)
 
 
 def _of_kind(pages: DataFrame, kind: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_first_text, iso_timestamp_date
-from ..functions.text import blank_to_null, clean_offer_text
+from ..functions.joins import spread
+from ..functions.text import blank_to_null, clean_offer_text, empty_to_null
 
 TEXT_COLUMNS = ("libelle_emploi", "contenu", "description", "libelle")
 
@@ -22,7 +23,7 @@ def clean_offers(offers: DataFrame) -> DataFrame:
     cols = []
     for name in offers.columns:
         if name.lower() in TEXT_COLUMNS:
-            cols.append(blank_to_null(clean_offer_text(name)).alias(name))
+            cols.append(empty_to_null(clean_offer_text(name)).alias(name))
         elif name == "date_posted":
             cols.append(day_first_text(posted).alias("date_posted"))
         elif name == "id_offre" or name.startswith("id_"):
@@ -32,4 +33,4 @@ def clean_offers(offers: DataFrame) -> DataFrame:
                         else F.col(name))
     if "date_posted" in offers.columns:
         cols.append(posted.alias("posted_on"))
-    return offers.select(*cols)
+    return spread(offers).select(*cols)

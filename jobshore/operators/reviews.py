@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ..functions.joins import spread
 from ..functions.dates import day_first_date, day_first_text, free_text_date
-from ..functions.text import blank_to_null, clean_review_text, is_blank, keywords, review_text_pass, strip_ws
+from ..functions.text import clean_review_text, empty_to_null, keywords, review_text_pass, strip_ws
 
 CONTENT_CANDIDATES = ("contenu_avis", "contenu", "texte", "contenu_avis_fr")
 CONTENT_HINTS = ("conten", "avis", "texte")
@@ -49,25 +50,28 @@ def drop_blank_content(df: DataFrame, keep_null: bool = False,
 
 def clean_review_text_columns(df: DataFrame, columns: Iterable[str] = REVIEW_TEXT_COLUMNS) -> DataFrame:
     """Review text rule twice on each column; an empty result is null."""
-    return df.withColumns({c: blank_to_null(clean_review_text(c)) for c in columns if c in df.columns})
+    return spread(df).withColumns({c: empty_to_null(clean_review_text(c)) for c in columns if c in df.columns})
 
 
-def normalized_review_dates(c) -> tuple:
-    """(day-first text, date) of a free-text review date."""
-    cleaned = review_text_pass(c)
-    found = free_text_date(cleaned)
-    text = F.when(found.isNotNull(), day_first_text(found)).when(cleaned != "", cleaned)
-    return text, found
+def with_review_dates(df: DataFrame, col: str = "date_publication") -> DataFrame:
+    """Replace ``col`` by its day-first date text (or the cleaned text when
+    no date is found, null when empty) and add the typed ``date_avis``.
+    Cleaning and date finding run in their own projections so each is
+    evaluated once per row."""
+    df = df.withColumn("__c", review_text_pass(col))
+    df = df.withColumn("date_avis", free_text_date(F.col("__c")))
+    text = F.when(F.col("date_avis").isNotNull(), day_first_text("date_avis")).otherwise(empty_to_null("__c"))
+    return df.withColumn(col, text).drop("__c")
 
 
 def normalize_review_dates(reviews: DataFrame) -> DataFrame:
-    text, found = normalized_review_dates(F.col("date_publication"))
-    return reviews.select("id_avis", text.alias("date_publication"), found.alias("date_avis"))
+    return with_review_dates(spread(reviews.select("id_avis", "date_publication"))).select(
+        "id_avis", "date_publication", "date_avis")
 
 
 def review_keywords(reviews: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     words = list(stop_words)
-    return reviews.select("id_avis", keywords("avantage", words).alias("avantage_mots"),
+    return spread(reviews).select("id_avis", keywords("avantage", words).alias("avantage_mots"),
                           keywords("inconvenient", words).alias("inconvenient_mots"))
 
 
@@ -82,15 +86,16 @@ def clean_reviews(reviews: DataFrame, stop_words: Iterable[str],
     page-level rows removed, text cleaned twice, dates parsed, pros and cons
     reduced to keywords, empty text null."""
     words = list(stop_words)
-    kept = drop_blank_content(reviews, keep_null=True, observation=observation)
+    kept = drop_blank_content(spread(reviews), keep_null=True, observation=observation)
     kept = kept.filter(F.col("contenu_avis").isNull() | ~is_page_level("contenu_avis"))
-    text, found = normalized_review_dates(F.col("date_publication"))
-    return kept.select(
-        "id_avis", "id_note", text.alias("date_publication"), found.alias("date_avis"),
-        blank_to_null(clean_review_text("contenu_avis")).alias("contenu_avis"),
-        blank_to_null(keywords(clean_review_text("inconvenient"), words)).alias("inconvenient"),
-        blank_to_null(keywords(clean_review_text("avantage"), words)).alias("avantage"),
-        "id_entreprise")
+    kept = with_review_dates(kept)
+    kept = kept.withColumns({
+        "contenu_avis": empty_to_null(clean_review_text("contenu_avis")),
+        "inconvenient": empty_to_null(keywords(clean_review_text("inconvenient"), words)),
+        "avantage": empty_to_null(keywords(clean_review_text("avantage"), words)),
+    })
+    return kept.select("id_avis", "id_note", "date_publication", "date_avis", "contenu_avis", "inconvenient",
+                       "avantage", "id_entreprise")
 
 
 def load_typed_reviews(reviews: DataFrame) -> DataFrame:
