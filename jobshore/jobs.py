@@ -424,3 +424,14 @@ def pages_to_dashboard(spark, root, out: str | None = None, ts: str = "2023-01-0
     lake = Lake(spark, root)
     return flow(spark, lake.web_pages, lake.landing_log, out or work_dir(spark, "dashboard"),
                 french_stop_words(), ts)
+
+
+def offers_by_merged_company(spark, root, threshold: float = 0.85) -> DataFrame:
+    """Offers per company name after near-duplicate companies are merged:
+    offer company keys are remapped to each cluster's survivor and labels
+    come from the de-duplicated dimension (placeholder company excluded)."""
+    from .operators.matching import dedupe, remap_foreign_keys
+    lake = Lake(spark, root)
+    deduped, mapping, _ = dedupe(lake.stg_companies, threshold)
+    offers = remap_foreign_keys(lake.stg_offers, mapping)
+    return Q.offers_by_company(OfferModel(offers, deduped, lake.stg_sectors))
