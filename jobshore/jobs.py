@@ -321,23 +321,31 @@ def _warehouse(spark, root):
 
 
 def curated_city_dimension(spark, root) -> DataFrame:
-    return _warehouse(spark, root).d_ville
+    from .operators.warehouse import build_dimension
+    return build_dimension(_wide(spark, root), "ville", "id_ville")
 
 
 def curated_sector_dimension(spark, root) -> DataFrame:
-    return _warehouse(spark, root).d_secteur
+    from .operators.warehouse import build_dimension
+    return build_dimension(_wide(spark, root), "secteur", "id_secteur")
 
 
 def curated_job_type_dimension(spark, root) -> DataFrame:
-    return _warehouse(spark, root).d_type_poste
+    from .operators.warehouse import build_job_type_dimension
+    return build_job_type_dimension(_wide(spark, root))
 
 
 def curated_rating_dimension(spark, root) -> DataFrame:
-    return _warehouse(spark, root).d_note
+    from .operators.reshape import explode_reviews_json
+    from .operators.warehouse import build_rating_dimension
+    wide = _wide(spark, root)
+    return build_rating_dimension(wide, explode_reviews_json(wide))
 
 
 def curated_company_dimension(spark, root) -> DataFrame:
-    return _warehouse(spark, root).d_entreprise
+    from .operators.warehouse import build_company_dimension, build_dimension
+    wide = _wide(spark, root)
+    return build_company_dimension(wide, build_dimension(wide, "secteur", "id_secteur"))
 
 
 def curated_offer_facts(spark, root) -> DataFrame:

@@ -74,15 +74,20 @@ def land_pages(pages: DataFrame, log: DataFrame, ts=None, landing_root: str | No
     """Land new routed pages and return the lineage rows to append.
 
     With ``landing_root`` the pages are copied there; with ``log_path`` the
-    rows are appended to that log table.  The landed set is materialised
-    once, so both writes and the returned rows agree on the ids.
+    rows are appended to that log table.  Before writing, the small table of
+    new files and their ids (no page content) is checkpointed, so the copy,
+    the log and the returned rows agree even if ``log`` is the table being
+    appended to.
     """
     landed = new_landings(pages, log)
     if landing_root is not None or log_path is not None:
         from ..session import checkpoint_dir
         checkpoint_dir(landed.sparkSession)
-        landed = landed.checkpoint()
-    rows = lineage_rows(landed, format_ts(ts))
+        ids = landed.select("path", "source_path", "target_path", "route", "object_id").checkpoint()
+        landed = ids.join(pages.select("path", "html"), "path")
+        rows = lineage_rows(ids, format_ts(ts))
+    else:
+        rows = lineage_rows(landed, format_ts(ts))
     if landing_root is not None:
         write_landed_pages(landed, landing_root)
     if log_path is not None:

@@ -48,7 +48,9 @@ def land_batch(batch: DataFrame, batch_id: int, base_log: DataFrame, out: str) -
     routed = routed_pages(batch).dropDuplicates(["target_path"])
     fresh = routed.join(logged_targets(log), "target_path", "left_anti")
     start = log.agg((F.coalesce(F.max("object_id"), F.lit(0)) + 1).alias("start"))
-    landed = assign_ids(fresh, "object_id", ["target_path"], start=start).checkpoint()
+    # Ids depend only on the batch and the earlier log, so a recomputed
+    # partition gets the same ids; the cache avoids computing the batch thrice.
+    landed = assign_ids(fresh, "object_id", ["target_path"], start=start).persist()
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     ts = now.strftime("%Y-%m-%d %H:%M:%S")
     bid = F.lit(batch_id).cast("long").alias("batch_id")
@@ -60,6 +62,7 @@ def land_batch(batch: DataFrame, batch_id: int, base_log: DataFrame, out: str) -
     result = landed.select("source_path", "target_path", "route", F.col("object_id").cast("long"),
                            F.lit(now).cast("timestamp").alias("landed_at"), bid)
     _overwrite_partition(result, landed_path, "batch_id")
+    landed.unpersist()
 
 
 def start_landing_stream(spark: SparkSession, source_dir: str, base_log: DataFrame, out: str,
