@@ -146,8 +146,23 @@ def slicer_values(spark, root) -> DataFrame:
 
 # Review text jobs ---------------------------------------------------------------------
 
+# Row counts (read, dropped, kept) of the last blank-review filter, filled in
+# once its result has been computed.
+BLANK_REVIEW_COUNTS: dict[str, "Observation"] = {}
+
+
+def _observation(name: str):
+    from pyspark.sql import Observation
+    obs = Observation(name)
+    BLANK_REVIEW_COUNTS[name] = obs
+    return obs
+
+
 def drop_blank_reviews(spark, root, keep_null: bool = False) -> DataFrame:
-    return R.drop_blank_content(Lake(spark, root).stg_reviews, keep_null=keep_null)
+    """Staged reviews without blank content; counts in
+    ``BLANK_REVIEW_COUNTS['drop_blank_reviews'].get`` after computing it."""
+    return R.drop_blank_content(Lake(spark, root).stg_reviews, keep_null=keep_null,
+                                observation=_observation("drop_blank_reviews"))
 
 
 def clean_review_text(spark, root) -> DataFrame:
@@ -172,7 +187,8 @@ def top_con_words(spark, root, extra_stop_words=()) -> DataFrame:
 
 
 def clean_reviews(spark, root) -> DataFrame:
-    return R.clean_reviews(Lake(spark, root).stg_reviews, french_stop_words())
+    return R.clean_reviews(Lake(spark, root).stg_reviews, french_stop_words(),
+                           observation=_observation("clean_reviews"))
 
 
 def load_typed_reviews(spark, root) -> DataFrame:

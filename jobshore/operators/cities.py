@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geo
-from .conform import conform_columns
+from .conform import conform_columns, require_columns
 
 
 def fold_city_accents(cities: DataFrame) -> DataFrame:
@@ -46,8 +46,8 @@ def clean_cities(cities: DataFrame, postcodes: dict[str, str] | None = None) ->
     five-digit postcodes, then mask texts that are not places (size bands,
     blanks) as Inconnu and default a blank country to France.
     """
-    cities = conform_columns(cities, ["id_ville", "ville"], key="id_ville",
-                             types={"id_ville": "long"})
+    require_columns(cities, ["id_ville"], "city table")
+    cities = conform_columns(cities, ["id_ville", "ville"], key="id_ville", types={"id_ville": "long"})
     res = _resolved(cities, postcodes)
     city, country = geo.mask_invalid("__raw", "ville", "pays")
     return res.select("id_ville", city.alias("ville"), country.alias("pays"))

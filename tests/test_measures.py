@@ -95,3 +95,17 @@ def test_period_levels_add_up(spark, model):
             days[r.annee] = days.get(r.annee, 0) + r.nb_offres
     assert years == days == {2018: 10, 2019: 15, 2021: 4}
     assert all(r.jour == dt.date(r.annee, 3, 1) for r in rows if r.niveau == "jour")
+
+
+def test_blank_review_counts(spark, sf001):
+    from jobshore import jobs
+    kept = jobs.drop_blank_reviews(spark, sf001)
+    n = kept.count()
+    counts = jobs.BLANK_REVIEW_COUNTS["drop_blank_reviews"].get
+    assert counts["kept"] == n and counts["read"] == counts["kept"] + counts["dropped"]
+
+
+def test_city_cleaning_rejects_missing_id(spark):
+    from jobshore.operators.cities import clean_cities
+    with pytest.raises(ValueError):
+        clean_cities(spark.createDataFrame([("Lyon",)], "ville string"))
