@@ -250,3 +250,39 @@ SQL.update({
     "offers_by_clean_city": None,
 })
 del SQL["offers_by_clean_city"]
+
+
+def _offer_text(x: str) -> str:
+    t = _strip(f"coalesce({x}, '')")
+    t = f"""regexp_replace(regexp_replace({t}, '^"(.*)"$', '\\1', 's'), '^"$', '')"""
+    t = f"replace(replace({t}, '\\n', ' '), chr(10), ' ')"
+    t = f"regexp_replace({t}, '^(?:[-•]|{WS})+', '')"
+    t = f"replace({t}, ',', ' ')"
+    return f"NULLIF({_collapse(t)}, '')"
+
+
+def _review_pass(t: str) -> str:
+    t = f"""replace(coalesce({t}, ''), '"', '')"""
+    t = f"replace(replace(replace(replace({t}, '\\n', ' '), '\\t', ' '), chr(10), ' '), chr(9), ' ')"
+    t = f"regexp_replace({t}, '^{WS}*[-–—]+{WS}*', '')"
+    t = f"replace({t}, ',', ' ')"
+    return _collapse(t)
+
+
+_ISO = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+        "(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$")
+_POSTED = (f"CASE WHEN regexp_matches({_strip('date_posted')}, '{_ISO}') "
+           f"THEN CAST(try_strptime(substr({_strip('date_posted')}, 1, 10), '%Y-%m-%d') AS DATE) END")
+
+SQL.update({
+    "clean_offers": f"""
+        SELECT id_offre, id_entreprise, id_ville, id_type_poste, {_offer_text('libelle_emploi')} AS libelle_emploi,
+               {_offer_text('contenu')} AS contenu, strftime({_POSTED}, '%d/%m/%Y') AS date_posted,
+               {_POSTED} AS posted_on
+        FROM stg_offers""",
+    "clean_review_text": f"""
+        SELECT id_avis, NULLIF({_review_pass(_review_pass('contenu_avis'))}, '') AS contenu_avis,
+               NULLIF({_review_pass(_review_pass('avantage'))}, '') AS avantage,
+               NULLIF({_review_pass(_review_pass('inconvenient'))}, '') AS inconvenient
+        FROM stg_reviews""",
+})
