@@ -39,3 +39,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         return df
     return df.repartition(target) if current < target else df
+
+
+def lookup_key(fact: DataFrame, dim: DataFrame, on: str, key: str, dim_on: str | None = None) -> DataFrame:
+    """Left equi-join from a natural value to its surrogate key; no match
+    gives null.  The dimension is reduced to one key per value first (the
+    lowest), so the lookup never multiplies fact rows."""
+    dim_on = dim_on or on
+    keys = dim.groupBy(F.col(dim_on).alias("__v")).agg(F.min(key).alias(key))
+    return fact.join(keys, fact[on] == keys["__v"], "left").drop("__v")

@@ -459,3 +459,13 @@ def offers_by_merged_company(spark, root, threshold: float = 0.85) -> DataFrame:
     deduped, mapping, _ = dedupe(lake.stg_companies, threshold)
     offers = remap_foreign_keys(lake.stg_offers, mapping)
     return Q.offers_by_company(OfferModel(offers, deduped, lake.stg_sectors))
+
+
+def offer_calendar(spark, root) -> DataFrame:
+    """The report's daily calendar over the years that have dated offers."""
+    from pyspark.sql import functions as F
+
+    from .functions.dates import leading_iso_date
+    from .plans.calendar import calendar_for_dates
+    offers = Lake(spark, root).stg_offers.select(leading_iso_date("date_posted").alias("d"))
+    return calendar_for_dates(offers.filter(F.col("d").isNotNull()), "d")

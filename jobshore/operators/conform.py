@@ -60,3 +60,10 @@ def all_blank(columns: Iterable[str]):
     for c in columns:
         cond = is_blank(c) if cond is None else cond & is_blank(c)
     return cond
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Blank cells (null, empty, white space) of each listed column take its
+    default; other values are trimmed."""
+    from ..functions.text import strip_ws
+    return df.withColumns({c: F.when(is_blank(c), F.lit(v)).otherwise(strip_ws(c)) for c, v in defaults.items()})

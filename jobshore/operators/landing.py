@@ -69,8 +69,18 @@ def write_landed_pages(landed: DataFrame, landing_root: str) -> None:
      .write.mode("append").partitionBy("site", "kind").parquet(landing_root))
 
 
+def write_lineage(rows: DataFrame, log_path: str, fmt: str = "parquet") -> None:
+    """Append lineage rows: Parquet, or ``;``-separated CSV with every field
+    quoted and a header, as the original log file was kept."""
+    writer = rows.write.mode("append")
+    if fmt == "csv":
+        writer.option("sep", ";").option("quoteAll", True).option("header", True).csv(log_path)
+    else:
+        writer.parquet(log_path)
+
+
 def land_pages(pages: DataFrame, log: DataFrame, ts=None, landing_root: str | None = None,
-               log_path: str | None = None) -> DataFrame:
+               log_path: str | None = None, log_format: str = "parquet") -> DataFrame:
     """Land new routed pages and return the lineage rows to append.
 
     With ``landing_root`` the pages are copied there; with ``log_path`` the
@@ -91,5 +101,5 @@ def land_pages(pages: DataFrame, log: DataFrame, ts=None, landing_root: str | No
     if landing_root is not None:
         write_landed_pages(landed, landing_root)
     if log_path is not None:
-        rows.write.mode("append").parquet(log_path)
+        write_lineage(rows, log_path, log_format)
     return rows

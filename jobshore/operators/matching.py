@@ -204,10 +204,14 @@ def drop_merged_rows(dim: DataFrame, mapping: DataFrame, id_col: str = "id_entre
     return dim.join(mapping.select(F.col("removed_id").alias(id_col)), id_col, "left_anti")
 
 
-def remap_foreign_keys(fact: DataFrame, mapping: DataFrame, col: str = "id_entreprise") -> DataFrame:
-    """Replace removed company keys by their survivor; others pass through."""
+def remap_foreign_keys(fact: DataFrame, mapping: DataFrame, col: str = "id_entreprise",
+                       observation=None) -> DataFrame:
+    """Replace removed company keys by their survivor; others pass through.
+    An ``Observation`` reports ``replaced``, the number of keys changed."""
     m = mapping.select(F.col("removed_id").alias(col), F.col("kept_id").alias("__kept"))
     out = fact.join(m, col, "left")
+    if observation is not None:
+        out = out.observe(observation, F.count_if(F.col("__kept").isNotNull()).alias("replaced"))
     return out.withColumn(col, F.coalesce("__kept", col)).drop("__kept").select(*fact.columns)
 
 
