@@ -35,6 +35,9 @@ EXTRACTED = T.StructType(
 )
 
 
+_SLICE_ROWS = 64
+
+
 def _extract_batches(batches):
     import pyarrow as pa
 
@@ -43,31 +46,35 @@ def _extract_batches(batches):
     names = [f.name for f in EXTRACTED.fields]
     item_type = pa.list_(pa.struct([("position", pa.int32())] + [
         (f.name, pa.string()) for f in REVIEW_ITEM.fields[1:]]))
-    for batch in batches:
-        cols = {n: [] for n in names}
-        paths = batch.column("path").to_pylist()
-        kinds = batch.column("kind").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        for path, kind, html in zip(paths, kinds, htmls):
-            row = dict.fromkeys(names)
-            row["path"], row["kind"] = path, kind
-            if kind is not None:
-                root = H.parse(html)
-                if kind == "LINKEDIN_EMP":
-                    for k, v in H.offer_fields(root).items():
-                        row[f"emp_{k}"] = v
-                    row["emp_date_posted"] = H.json_ld_value(root, "datePosted")
-                elif kind == "GLASSDOOR_SOC":
-                    for k, v in H.profile_fields(root).items():
-                        row[f"soc_{k}"] = v
-                elif kind == "GLASSDOOR_AVIS":
-                    for k, v in H.review_header_fields(root).items():
-                        row[f"avis_{k}"] = v
-                    row["avis_items"] = H.review_items(root)
-            for n in names:
-                cols[n].append(row[n])
-        arrays = [pa.array(cols[n], type=item_type if n == "avis_items" else pa.string()) for n in names]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+    for whole in batches:
+        # Convert a few rows at a time so Python holds only a slice of the
+        # pages, however large Arrow's batch is.
+        for offset in range(0, whole.num_rows, _SLICE_ROWS):
+            batch = whole.slice(offset, _SLICE_ROWS)
+            cols = {n: [] for n in names}
+            paths = batch.column("path").to_pylist()
+            kinds = batch.column("kind").to_pylist()
+            htmls = batch.column("html").to_pylist()
+            for path, kind, html in zip(paths, kinds, htmls):
+                row = dict.fromkeys(names)
+                row["path"], row["kind"] = path, kind
+                if kind is not None:
+                    root = H.parse(html)
+                    if kind == "LINKEDIN_EMP":
+                        for k, v in H.offer_fields(root).items():
+                            row[f"emp_{k}"] = v
+                        row["emp_date_posted"] = H.json_ld_value(root, "datePosted")
+                    elif kind == "GLASSDOOR_SOC":
+                        for k, v in H.profile_fields(root).items():
+                            row[f"soc_{k}"] = v
+                    elif kind == "GLASSDOOR_AVIS":
+                        for k, v in H.review_header_fields(root).items():
+                            row[f"avis_{k}"] = v
+                        row["avis_items"] = H.review_items(root)
+                for n in names:
+                    cols[n].append(row[n])
+            arrays = [pa.array(cols[n], type=item_type if n == "avis_items" else pa.string()) for n in names]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Continuous landing: source pages arrive as files and are landed batch by
 batch with Structured Streaming.
 
-Each micro-batch routes its pages, skips targets already in the lineage log
-(the earlier runs' log plus every earlier batch of this stream), numbers the
-new files after the largest id seen so far, copies them to the landing
-folder, appends three lineage rows per file and records one result row per
-file.  Every output is a table partitioned by batch id and written with
+Routed pages whose target the earlier runs' log lists are dropped by a
+stream-static anti-join, and a target seen in an earlier batch by the
+stream's de-duplication state.  Each micro-batch then numbers its new files
+after the largest id so far (a one-row-per-batch table of maxima), copies
+them to the landing folder, appends three lineage rows per file and records
+one result row per file.  Every output is a table partitioned by batch id and written with
 dynamic partition overwrite, so a batch replayed after a failure replaces its
 own output instead of adding to it; together with the stream checkpoint this
 makes a stop and restart produce the same files as one uninterrupted run.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.keys import assign_ids
-from ..operators.landing import lineage_rows, logged_targets, routed_pages
+from ..operators.landing import lineage_rows, logged_targets, next_object_id, routed_pages
 from ..sources.lake import SCHEMAS
 
 RESULT_COLUMNS = ("source_path", "target_path", "route", "object_id", "landed_at")
@@ -38,19 +39,19 @@ def _overwrite_partition(df: DataFrame, path: str, *partitions: str) -> None:
      .partitionBy(*partitions).parquet(path))
 
 
-def land_batch(batch: DataFrame, batch_id: int, base_log: DataFrame, out: str) -> None:
-    """Land one micro-batch of pages (see module doc)."""
+def land_batch(batch: DataFrame, batch_id: int, out: str, base_start: DataFrame) -> None:
+    """Land one micro-batch of new files (already de-duplicated against the
+    earlier runs' log and every earlier batch by the stream itself)."""
     spark = batch.sparkSession
-    log_path, landed_path = f"{out}/landing_log", f"{out}/landed"
-    earlier = _read_or_empty(spark, log_path, "object_id long, colonne string, valeur string, batch_id long")
-    earlier = earlier.filter(F.col("batch_id") < batch_id).select("object_id", "colonne", "valeur")
-    log = base_log.select("object_id", "colonne", "valeur").unionByName(earlier)
-    routed = routed_pages(batch).dropDuplicates(["target_path"])
-    fresh = routed.join(logged_targets(log), "target_path", "left_anti")
-    start = log.agg((F.coalesce(F.max("object_id"), F.lit(0)) + 1).alias("start"))
-    # Ids depend only on the batch and the earlier log, so a recomputed
-    # partition gets the same ids; the cache avoids computing the batch thrice.
-    landed = assign_ids(fresh, "object_id", ["target_path"], start=start).persist()
+    max_path = f"{out}/batch_max_id"
+    earlier = _read_or_empty(spark, max_path, "max_id long, batch_id long").filter(F.col("batch_id") < batch_id)
+    start = (base_start.select(F.col("start").cast("long").alias("s"))
+             .unionByName(earlier.select((F.col("max_id") + 1).alias("s")))
+             .agg(F.max("s").alias("start")))
+    # Ids depend only on the batch and the earlier batches' maxima, so a
+    # recomputed partition gets the same ids; the cache avoids computing the
+    # batch once per output.
+    landed = assign_ids(batch, "object_id", ["target_path"], start=start).persist()
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     ts = now.strftime("%Y-%m-%d %H:%M:%S")
     bid = F.lit(batch_id).cast("long").alias("batch_id")
@@ -58,10 +59,12 @@ def land_batch(batch: DataFrame, batch_id: int, base_log: DataFrame, out: str) -
     pages = landed.select(F.col("target_path").alias("path"), "html", parts.getItem(0).alias("site"),
                           parts.getItem(1).alias("kind"), bid)
     _overwrite_partition(pages, f"{out}/landing", "batch_id", "site", "kind")
-    _overwrite_partition(lineage_rows(landed, ts).select("*", bid), log_path, "batch_id")
+    _overwrite_partition(lineage_rows(landed, ts).select("*", bid), f"{out}/landing_log", "batch_id")
     result = landed.select("source_path", "target_path", "route", F.col("object_id").cast("long"),
                            F.lit(now).cast("timestamp").alias("landed_at"), bid)
-    _overwrite_partition(result, landed_path, "batch_id")
+    _overwrite_partition(result, f"{out}/landed", "batch_id")
+    top = landed.agg(F.max("object_id").alias("max_id")).filter(F.col("max_id").isNotNull())
+    _overwrite_partition(top.select("max_id", bid), max_path, "batch_id")
     landed.unpersist()
 
 
@@ -72,15 +75,21 @@ def start_landing_stream(spark: SparkSession, source_dir: str, base_log: DataFra
     ``source_dir`` (Parquet with the ``web_pages`` schema).
 
     Files are taken oldest first; ``maxFileAge`` is unbounded so a late file
-    (older than files already processed) is still landed.
+    (older than files already processed) is still landed.  Targets listed by
+    the earlier runs' log are removed with a stream-static anti-join, and
+    repeats across batches by the stream's own de-duplication state, kept in
+    the checkpoint.
     """
     reader = (spark.readStream.schema(SCHEMAS["web_pages"]).option("maxFileAge", "3650000d")
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    pages = reader.parquet(source_dir)
-    writer = (pages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: land_batch(df, bid, base_log, out)))
+    pages = routed_pages(reader.parquet(source_dir))
+    fresh = (pages.join(logged_targets(base_log), "target_path", "left_anti")
+             .dropDuplicates(["target_path"]))
+    base_start = next_object_id(base_log)
+    writer = (fresh.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: land_batch(df, bid, out, base_start)))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
