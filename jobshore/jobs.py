@@ -85,13 +85,10 @@ def company_offer_details(spark, root, nom: str = "Nexalia Conseil") -> DataFram
 
 
 def offers_by_clean_city(spark, root) -> DataFrame:
+    """Offers per cleaned (city, country): offers are counted per city key
+    first, then the small count table meets the cleaned city dimension."""
     lake = Lake(spark, root)
-    cleaned = C.clean_cities(lake.stg_cities)
-    model = OfferModel(lake.stg_offers, cities=cleaned.withColumnRenamed("pays", "pays"))
-    counts = model.offers.select("id_offre", "id_ville").groupBy("id_ville").count()
-    from pyspark.sql import functions as F
-    joined = counts.join(cleaned, "id_ville", "left")
-    return joined.groupBy("ville", "pays").agg(F.sum("count").cast("long").alias("nb_offres"))
+    return Q.offers_by_clean_city(lake.stg_offers, C.clean_cities(lake.stg_cities))
 
 
 def company_count(spark, root) -> DataFrame:

@@ -161,6 +161,14 @@ def company_offer_details(model: OfferModel, nom: str = "Nexalia Conseil") -> Da
             .distinct().orderBy(F.col("libelle_emploi").asc_nulls_first(), "type_poste", "ville", "date_offre"))
 
 
+def offers_by_clean_city(offers: DataFrame, clean_cities: DataFrame) -> DataFrame:
+    """Offers per cleaned (city, country), so the many spellings of one place
+    merge; offers with a null or orphan city key form the (null, null) row."""
+    per_key = offers.groupBy("id_ville").agg(F.count(F.lit(1)).alias("__n"))
+    joined = per_key.join(clean_cities.select("id_ville", "ville", "pays"), "id_ville", "left")
+    return joined.groupBy("ville", "pays").agg(F.sum("__n").cast("long").alias("nb_offres"))
+
+
 def company_count(companies: DataFrame, sectors: DataFrame | None = None,
                   filters: Filters | None = None) -> DataFrame:
     """One row: companies in the dimension (ids are unique); null when the

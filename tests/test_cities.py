@@ -56,3 +56,16 @@ def test_every_id_kept_on_staged_table(spark, sf001):
     rows = clean_cities(raw).collect()
     assert sorted(r.id_ville for r in rows) == sorted(r.id_ville for r in raw.collect())
     assert all(r.ville is not None and r.pays is not None for r in rows)
+
+
+def test_offers_by_clean_city_matches_row_level_count(spark, sf001):
+    from jobshore import jobs
+    from jobshore.sources.lake import Lake
+    lake = Lake(spark, sf001)
+    city = {r.id_ville: (r.ville, r.pays) for r in clean_cities(lake.stg_cities).collect()}
+    expected = {}
+    for r in lake.stg_offers.select("id_ville").collect():
+        label = city.get(r.id_ville, (None, None))
+        expected[label] = expected.get(label, 0) + 1
+    got = {(r.ville, r.pays): r.nb_offres for r in jobs.offers_by_clean_city(spark, sf001).collect()}
+    assert got == expected
