@@ -110,7 +110,8 @@ def explode_reviews_json(wide: DataFrame) -> DataFrame:
     first non-empty value among its accepted keys; ``NULL`` becomes null.
     """
     doc = F.from_json(F.col("avis"), "map<string,string>")
-    members = F.filter(F.map_entries(doc), lambda e: strip_ws(e["value"]).startswith("{"))
+    members = F.filter(F.map_entries(doc), lambda e: strip_ws(e["value"]).startswith("{")
+                       & F.from_json(e["value"], "map<string,string>").isNotNull())
     exploded = wide.select("object_id", "avis", "taille",
                            F.coalesce("nom_entreprise", "entreprise").alias("nom_entreprise"),
                            F.posexplode(members).alias("position", "entry"))

@@ -68,3 +68,11 @@ def test_curated_store_round_trip(spark, sf001, scratch):
     write_eav_text(src, scratch + "/eav")
     assert scan_eav_text(spark, scratch + "/eav").exceptAll(src).count() == 0
     assert src.exceptAll(scan_eav_text(spark, scratch + "/eav")).count() == 0
+
+
+def test_explode_skips_text_that_only_looks_like_an_object(spark):
+    wide = spark.createDataFrame([(1, "A", "Acme", None, None, '{"avis_1":"{broken","avis_2":{"note":"3"}}')],
+                                 "object_id long, type_fichier string, nom_entreprise string, entreprise string, "
+                                 "taille string, avis string")
+    got = [(r.position, r.entry_key, r.note_avis) for r in explode_reviews_json(wide).collect()]
+    assert got == [(0, "avis_2", "3")]
