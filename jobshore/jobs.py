@@ -466,3 +466,9 @@ def offer_calendar(spark, root) -> DataFrame:
     from .plans.calendar import calendar_for_dates
     offers = Lake(spark, root).stg_offers.select(leading_iso_date("date_posted").alias("d"))
     return calendar_for_dates(offers.filter(F.col("d").isNotNull()), "d")
+
+
+def reviews_by_star_rating(spark, root) -> DataFrame:
+    """Reviews per company name and star label."""
+    lake = Lake(spark, root)
+    return M.reviews_by_star_rating(lake.stg_reviews, lake.stg_ratings, lake.stg_companies)

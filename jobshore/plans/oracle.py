@@ -286,3 +286,10 @@ SQL.update({
                NULLIF({_review_pass(_review_pass('inconvenient'))}, '') AS inconvenient
         FROM stg_reviews""",
 })
+
+SQL["reviews_by_star_rating"] = """
+    SELECT c.nom_entreprise, CAST(round_even(n.note, 0) AS BIGINT) AS arrondi_note,
+           repeat('⭐', GREATEST(CAST(round_even(n.note, 0) AS INTEGER), 1)) AS etoile, COUNT(*) AS nb_avis
+    FROM stg_reviews r JOIN stg_ratings n ON n.id_note = r.id_note
+    LEFT JOIN stg_companies c ON c.id_entreprise = r.id_entreprise
+    GROUP BY 1, 2, 3"""
