@@ -27,11 +27,17 @@ from ..sources.lake import SCHEMAS
 RESULT_COLUMNS = ("source_path", "target_path", "route", "object_id", "landed_at")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """The table at ``path``, or an empty one before the first batch wrote it."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def _overwrite_partition(df: DataFrame, path: str, *partitions: str) -> None:
