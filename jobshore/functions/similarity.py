@@ -27,10 +27,3 @@ def pair_scores(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     ab = [ratio(x, y) for x, y in zip(a, b)]
     ba = [ratio(y, x) for x, y in zip(a, b)]
     return pd.DataFrame({"ab": ab, "ba": ba})
-
-
-def min_overlap(length: int, threshold: float) -> int:
-    """Fewest shared characters any string of ``length`` needs with a partner
-    that can reach ``threshold`` (using the length filter on the partner)."""
-    import math
-    return max(1, math.ceil(threshold * length / (2.0 - threshold) - 1e-9))

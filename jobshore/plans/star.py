@@ -155,8 +155,3 @@ class ReviewModel:
         """Mean of the distinct rating values per group: reviews rated 5, 5
         and 2 give 3.5.  Groups without a rated review are left out."""
         return self.distinct_ratings(by, filters).groupBy(*by).agg(F.avg("note").alias(out))
-
-
-def nullif_zero(c: Column) -> Column:
-    """An empty selection gives null, not 0."""
-    return F.when(c != 0, c)
