@@ -61,12 +61,27 @@ def scan_pages_by_glob(pages: DataFrame, glob: str) -> DataFrame:
     return pages.filter(name_matches(glob)).select("path", "html")
 
 
+def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """Zero-length files directly inside ``folder`` matching ``glob``, from
+    the file system's listing (file scans skip empty files)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    return [st.getPath().toString() for st in statuses if st.isFile() and st.getLen() == 0]
+
+
 def scan_raw_pages(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """``(path, html)`` of the files directly inside ``folder`` whose name
-    matches ``glob``, content decoded as UTF-8 and otherwise unchanged."""
+    matches ``glob``, content decoded as UTF-8 and otherwise unchanged;
+    empty files give ''."""
     df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
           .option("recursiveFileLookup", "false").load(folder))
-    return df.select("path", F.col("content").cast("string").alias("html"))
+    pages = df.select("path", F.col("content").cast("string").alias("html"))
+    empty = _empty_files(spark, folder, glob)
+    if empty:
+        pages = pages.unionByName(spark.createDataFrame([(p, "") for p in empty], "path string, html string"))
+    return pages
 
 
 def classify(path="path", kinds=PAGE_KINDS) -> Column:

@@ -58,3 +58,26 @@ def test_whole_word_countries(spark):
     df = spark.createDataFrame([("Ukraine",), ("Leeds, UK",), ("Le Cap, Afrique du Sud",)], "v string")
     got = [r[0] for r in df.select(detect_country("v", whole_word=True)).collect()]
     assert got == [None, "Royaume-Uni", None]
+
+
+def test_scan_raw_pages_folder(spark, scratch):
+    from jobshore.sources.pages import scan_raw_pages
+    folder = os.path.join(scratch, "src")
+    os.makedirs(os.path.join(folder, "sub"))
+    # Made-up page files, one in a sub-folder that must not be read.
+    files = {"1-INFO-EMP-LINKEDIN-FR-1.html": "<h1>é</h1>", "2-INFO-SOC-GLASSDOOR-FR-2.html": "",
+             "notes.txt": "x", "sub/3-INFO-EMP-LINKEDIN-FR-3.html": "deep"}
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    got = {r.path.split("/")[-1]: r.html for r in scan_raw_pages(spark, folder, "*INFO-*.html").collect()}
+    assert got == {"1-INFO-EMP-LINKEDIN-FR-1.html": "<h1>é</h1>", "2-INFO-SOC-GLASSDOOR-FR-2.html": ""}
+
+
+def test_warehouse_csv_sink(spark, scratch):
+    from jobshore.plans.publish import TABLES, write_warehouse
+    tables = {n: spark.createDataFrame([(1, "a,b"), (2, None)], "k long, v string") for n in TABLES}
+    counts = {r.table_name: r.row_count for r in write_warehouse(tables, scratch + "/wh", fmt="csv").collect()}
+    assert counts == {n: 2 for n in TABLES}
+    back = spark.read.option("header", True).csv(scratch + "/wh/d_ville").orderBy("k").collect()
+    assert [(r.k, r.v) for r in back] == [("1", "a,b"), ("2", None)]
