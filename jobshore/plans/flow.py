@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.landing import land_pages
-from ..operators.reshape import curate_pages, pivot_eav
+from ..operators.reshape import curate_pages, pivot_eav, with_table_order
 from ..operators.warehouse import build_warehouse
 from ..sources.pages import manifest_pages
 from .measures import company_scorecard
@@ -52,7 +52,7 @@ def pages_to_dashboard(spark: SparkSession, pages: DataFrame, log: DataFrame, ou
     full_log = log.select("object_id", "colonne", "valeur").unionByName(spark.read.parquet(f"{out}/landing_log"))
     curate_pages(manifest_pages(pages, full_log)).write.mode("overwrite").parquet(f"{out}/curated")
     curated = spark.read.parquet(f"{out}/curated")
-    wide = pivot_eav(curated.select("object_id", "type_fichier", "colonne", "valeur"))
+    wide = pivot_eav(with_table_order(curated.select("object_id", "type_fichier", "colonne", "valeur")))
     wide.write.mode("overwrite").parquet(f"{out}/wide")
     wh = build_warehouse(spark.read.parquet(f"{out}/wide"))
     built = f"{out}/built"
