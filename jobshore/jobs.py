@@ -33,54 +33,67 @@ def review_model(spark: SparkSession, root: str) -> ReviewModel:
 # Report queries on the staged warehouse -------------------------------------------------
 
 def offers_star_view(spark, root) -> DataFrame:
+    """Every offer with its company, sector, city, seniority and calendar labels."""
     return offer_model(spark, root).view()
 
 
 def total_offers(spark, root) -> DataFrame:
+    """The number of offers (null for an empty selection)."""
     return Q.total_offers(offer_model(spark, root))
 
 
 def offers_by_city(spark, root) -> DataFrame:
+    """Offers per city label as stored, for the report's map."""
     return Q.offers_by_city(offer_model(spark, root))
 
 
 def offers_by_period(spark, root) -> DataFrame:
+    """Offers along year, quarter, month and day in one result."""
     return Q.offers_by_period(offer_model(spark, root))
 
 
 def offers_by_month_pooled(spark, root) -> DataFrame:
+    """Offers per calendar month with all years pooled, in month order."""
     return Q.offers_by_month_pooled(offer_model(spark, root))
 
 
 def offers_by_job_type(spark, root) -> DataFrame:
+    """Offers per seniority level without 'Non pertinent', largest first."""
     return Q.offers_by_job_type(offer_model(spark, root))
 
 
 def offers_by_sector(spark, root) -> DataFrame:
+    """Offers per sector reached through each offer's company, largest first."""
     return Q.offers_by_sector(offer_model(spark, root))
 
 
 def offers_by_company(spark, root) -> DataFrame:
+    """Offers per company name without the placeholder company, largest first."""
     return Q.offers_by_company(offer_model(spark, root))
 
 
 def approx_offers_by_company(spark, root) -> DataFrame:
+    """Estimated distinct offers per company name from mergeable sketches."""
     return Q.approx_offers_by_company(offer_model(spark, root))
 
 
 def offer_growth_by_year(spark, root) -> DataFrame:
+    """Offers per year, the previous calendar year and the growth rate."""
     return Q.offer_growth_by_year(offer_model(spark, root))
 
 
 def offer_growth_by_sector_year(spark, root) -> DataFrame:
+    """Year-over-year offer growth per sector."""
     return Q.offer_growth_by_sector_year(offer_model(spark, root))
 
 
 def offers_kpi_by_year(spark, root, annee: int = 2021) -> DataFrame:
+    """Offers of one year against the previous year's offers as the goal."""
     return Q.offers_kpi_by_year(offer_model(spark, root), annee)
 
 
 def company_offer_details(spark, root, nom: str = "Nexalia Conseil") -> DataFrame:
+    """The distinct offers of one company, sorted by title."""
     return Q.company_offer_details(offer_model(spark, root), nom)
 
 
@@ -92,51 +105,62 @@ def offers_by_clean_city(spark, root) -> DataFrame:
 
 
 def company_count(spark, root) -> DataFrame:
+    """The number of companies in the company dimension."""
     lake = Lake(spark, root)
     return Q.company_count(lake.stg_companies, lake.stg_sectors)
 
 
 def companies_by_category(spark, root) -> DataFrame:
+    """Companies per size category without the unknown category, largest first."""
     return Q.companies_by_category(K.clean_companies(Lake(spark, root).stg_companies))
 
 
 def review_count_by_company(spark, root) -> DataFrame:
+    """Reviews per company name."""
     return Q.review_count_by_company(review_model(spark, root))
 
 
 def avg_rating_by_sector(spark, root) -> DataFrame:
+    """Mean of the distinct rating values of each sector's reviews."""
     return Q.avg_rating_by_sector(review_model(spark, root))
 
 
 def avg_rating_over_sectors(spark, root) -> DataFrame:
+    """Unweighted mean over sectors of their average rating."""
     return Q.avg_rating_over_sectors(review_model(spark, root))
 
 
 def company_attractiveness(spark, root) -> DataFrame:
+    """Per company name, offers times reviews."""
     return Q.company_attractiveness(offer_model(spark, root), review_model(spark, root))
 
 
 def company_rating_columns(spark, root) -> DataFrame:
+    """Per company: own and sector distinct-rating means, imputed rating, stars."""
     lake = Lake(spark, root)
     return M.company_rating_columns(lake.stg_companies, lake.stg_reviews, lake.stg_ratings)
 
 
 def company_scorecard(spark, root) -> DataFrame:
+    """One summary row per company: sector, category, offers, reviews, rating, stars."""
     lake = Lake(spark, root)
     return M.company_scorecard(lake.stg_companies, lake.stg_sectors, lake.stg_offers, lake.stg_reviews,
                                lake.stg_ratings)
 
 
 def weighted_avg_rating_by_company(spark, root) -> DataFrame:
+    """Per company key, the review-weighted mean rating."""
     lake = Lake(spark, root)
     return M.weighted_avg_rating_by_company(lake.stg_reviews, lake.stg_ratings)
 
 
 def rating_stars(spark, root) -> DataFrame:
+    """Each rating with its rounded value and star label."""
     return M.rating_stars(Lake(spark, root).stg_ratings)
 
 
 def slicer_values(spark, root) -> DataFrame:
+    """The values of the report's sector, seniority and star slicers."""
     lake = Lake(spark, root)
     return M.slicer_values(lake.stg_sectors, lake.stg_job_types, company_rating_columns(spark, root))
 
@@ -163,82 +187,100 @@ def drop_blank_reviews(spark, root, keep_null: bool = False) -> DataFrame:
 
 
 def clean_review_text(spark, root) -> DataFrame:
+    """Review text, pros and cons after the review text rule (applied twice)."""
     df = R.clean_review_text_columns(Lake(spark, root).stg_reviews)
     return df.select("id_avis", "contenu_avis", "avantage", "inconvenient")
 
 
 def normalize_review_dates(spark, root) -> DataFrame:
+    """The date found in each review's free-text date, written day-first."""
     return R.normalize_review_dates(Lake(spark, root).stg_reviews)
 
 
 def review_keywords(spark, root) -> DataFrame:
+    """Pros and cons reduced to meaningful French words."""
     return R.review_keywords(Lake(spark, root).stg_reviews, french_stop_words())
 
 
 def top_pro_words(spark, root) -> DataFrame:
+    """The 50 most frequent words in pros."""
     return Q.top_words(review_keywords(spark, root), "avantage_mots")
 
 
 def top_con_words(spark, root, extra_stop_words=()) -> DataFrame:
+    """The 50 most frequent words in cons, after an optional extra stop-word list."""
     return Q.top_words(review_keywords(spark, root), "inconvenient_mots", extra_stop_words=extra_stop_words)
 
 
 def clean_reviews(spark, root) -> DataFrame:
+    """The cleaned review fact (counts in ``BLANK_REVIEW_COUNTS['clean_reviews']``)."""
     return R.clean_reviews(Lake(spark, root).stg_reviews, french_stop_words(),
                            observation=_observation("clean_reviews"))
 
 
 def load_typed_reviews(spark, root) -> DataFrame:
+    """Staged reviews typed as the report model reads them."""
     return R.load_typed_reviews(Lake(spark, root).stg_reviews)
 
 
 # Dimension cleaning jobs ----------------------------------------------------------------
 
 def clean_companies(spark, root) -> DataFrame:
+    """The cleaned company dimension with repaired sector keys and size categories."""
     return K.clean_companies(Lake(spark, root).stg_companies)
 
 
 def size_category_by_rule(spark, root) -> DataFrame:
+    """Size category of each company from the numbers in its size text."""
     from pyspark.sql import functions as F
     df = Lake(spark, root).stg_companies
     return df.select("id_entreprise", "taille", K.size_category_by_rule(F.col("taille")).alias("categorie"))
 
 
 def size_numbers(spark, root) -> DataFrame:
+    """The whole numbers written in each company's size text."""
     from .functions.numbers import grouped_integers
     df = Lake(spark, root).stg_companies
     return df.select("id_entreprise", "taille", grouped_integers("taille").alias("nombres"))
 
 
 def clean_offers(spark, root) -> DataFrame:
+    """The cleaned offer fact with day-first posting dates."""
     return O.clean_offers(Lake(spark, root).stg_offers)
 
 
 def fold_city_accents(spark, root) -> DataFrame:
+    """City texts without accents (compatibility decomposition)."""
     return C.fold_city_accents(Lake(spark, root).stg_cities)
 
 
 def detect_city_country(spark, root) -> DataFrame:
+    """The country named in each location text."""
     return C.detect_city_country(Lake(spark, root).stg_cities)
 
 
 def split_city_country(spark, root) -> DataFrame:
+    """Each location split into a city part and a country."""
     return C.split_city_country(Lake(spark, root).stg_cities)
 
 
 def canonicalize_city(spark, root) -> DataFrame:
+    """Plain city names: first comma part, no district number, no 'Area'."""
     return C.canonicalize_city(Lake(spark, root).stg_cities)
 
 
 def resolve_city_postcodes(spark, root) -> DataFrame:
+    """Cities given as postcodes replaced by their name or marked unknown."""
     return C.resolve_city_postcodes(Lake(spark, root).stg_cities)
 
 
 def mask_invalid_cities(spark, root) -> DataFrame:
+    """The cleaned city dimension, non-places marked unknown."""
     return C.clean_cities(Lake(spark, root).stg_cities)
 
 
 def clean_cities(spark, root) -> DataFrame:
+    """The cleaned city dimension (id_ville, ville, pays), every id kept."""
     return C.clean_cities(Lake(spark, root).stg_cities)
 
 
@@ -252,42 +294,51 @@ def _extract_kind(spark, root, kind):
 
 
 def scan_pages_by_glob(spark, root, glob: str = "*INFO-EMP*.html") -> DataFrame:
+    """The pages whose file name matches a glob."""
     from .sources.pages import scan_pages_by_glob as scan
     return scan(Lake(spark, root).web_pages, glob)
 
 
 def classify_pages(spark, root) -> DataFrame:
+    """The kind of each page from its file name."""
     from .sources.pages import classify_pages as classify
     return classify(Lake(spark, root).web_pages)
 
 
 def manifest_pages(spark, root) -> DataFrame:
+    """The pages the lineage log lists as landed, each once."""
     from .sources.pages import manifest_pages as manifest
     lake = Lake(spark, root)
     return manifest(lake.web_pages, lake.landing_log).select("path", "html")
 
 
 def extract_job_offers(spark, root) -> DataFrame:
+    """Title, company, city, body and seniority of every offer page."""
     return _extract_kind(spark, root, "emp")
 
 
 def extract_posted_dates(spark, root) -> DataFrame:
+    """Posting time of every offer page from its JSON-LD block."""
     return _extract_kind(spark, root, "dates")
 
 
 def extract_company_profiles(spark, root) -> DataFrame:
+    """Name, city, size and sector of every company-profile page."""
     return _extract_kind(spark, root, "soc")
 
 
 def extract_review_page_headers(spark, root) -> DataFrame:
+    """Company name and overall rating of every review page."""
     return _extract_kind(spark, root, "head")
 
 
 def extract_page_reviews(spark, root) -> DataFrame:
+    """Every review listed on review pages."""
     return _extract_kind(spark, root, "items")
 
 
 def nest_page_reviews(spark, root) -> DataFrame:
+    """Each review page's reviews as one JSON object."""
     from .operators import extract as X
     from .operators.reshape import nest_reviews_json
     pages = X._of_kind(Lake(spark, root).web_pages, "GLASSDOOR_AVIS")
@@ -295,6 +346,7 @@ def nest_page_reviews(spark, root) -> DataFrame:
 
 
 def unpivot_page_records(spark, root) -> DataFrame:
+    """Landed pages as curated attribute rows, with their page path."""
     from .operators.reshape import curate_pages
     from .sources.pages import manifest_pages as manifest
     lake = Lake(spark, root)
@@ -302,10 +354,12 @@ def unpivot_page_records(spark, root) -> DataFrame:
 
 
 def curate_landed_pages(spark, root) -> DataFrame:
+    """Landed pages as curated attribute rows."""
     return unpivot_page_records(spark, root).drop("path")
 
 
 def curated_text_roundtrip(spark, root) -> DataFrame:
+    """The curated store exported as escaped semicolon text and read back."""
     from .operators.reshape import scan_eav_text, write_eav_text
     from .session import work_dir
     out = work_dir(spark, "curated_text")
@@ -319,11 +373,13 @@ def _wide(spark, root) -> DataFrame:
 
 
 def pivot_curated_records(spark, root) -> DataFrame:
+    """One wide row per curated object."""
     from .operators.reshape import WIDE_ATTRIBUTES
     return _wide(spark, root).select("object_id", "type_fichier", *WIDE_ATTRIBUTES)
 
 
 def explode_curated_reviews(spark, root) -> DataFrame:
+    """One row per review held in the curated store's review JSON."""
     from .operators.reshape import explode_reviews_json
     return explode_reviews_json(_wide(spark, root)).drop("taille")
 
@@ -334,21 +390,25 @@ def _warehouse(spark, root):
 
 
 def curated_city_dimension(spark, root) -> DataFrame:
+    """The city dimension built from the curated store."""
     from .operators.warehouse import build_dimension
     return build_dimension(_wide(spark, root), "ville", "id_ville")
 
 
 def curated_sector_dimension(spark, root) -> DataFrame:
+    """The sector dimension built from the curated store."""
     from .operators.warehouse import build_dimension
     return build_dimension(_wide(spark, root), "secteur", "id_secteur")
 
 
 def curated_job_type_dimension(spark, root) -> DataFrame:
+    """The seniority dimension built from the curated store."""
     from .operators.warehouse import build_job_type_dimension
     return build_job_type_dimension(_wide(spark, root))
 
 
 def curated_rating_dimension(spark, root) -> DataFrame:
+    """The rating dimension built from the curated store."""
     from .operators.reshape import explode_reviews_json
     from .operators.warehouse import build_rating_dimension
     wide = _wide(spark, root)
@@ -356,20 +416,24 @@ def curated_rating_dimension(spark, root) -> DataFrame:
 
 
 def curated_company_dimension(spark, root) -> DataFrame:
+    """The company dimension built from the curated store."""
     from .operators.warehouse import build_company_dimension, build_dimension
     wide = _wide(spark, root)
     return build_company_dimension(wide, build_dimension(wide, "secteur", "id_secteur"))
 
 
 def curated_offer_facts(spark, root) -> DataFrame:
+    """The offer fact built from the curated store."""
     return _warehouse(spark, root).f_offres
 
 
 def curated_review_facts(spark, root) -> DataFrame:
+    """The review fact built from the curated store's reviews."""
     return _warehouse(spark, root).f_avis
 
 
 def curated_page_rating_facts(spark, root) -> DataFrame:
+    """One page-level review row per review page with its overall rating."""
     return _warehouse(spark, root).f_avis_pages.drop("id_avis")
 
 
@@ -388,26 +452,31 @@ def build_warehouse(spark, root) -> DataFrame:
 # Company matching ------------------------------------------------------------------------
 
 def fuzzy_company_pairs(spark, root, threshold: float = 0.85) -> DataFrame:
+    """Pairs of companies whose normalised names are at least 85% similar."""
     from .operators.matching import fuzzy_pairs
     return fuzzy_pairs(Lake(spark, root).stg_companies, threshold=threshold)
 
 
 def company_clusters(spark, root, threshold: float = 0.85) -> DataFrame:
+    """Clusters of likely duplicate companies."""
     from .operators.matching import cluster_pairs
     return cluster_pairs(Lake(spark, root).stg_companies, threshold=threshold)
 
 
 def company_id_mapping(spark, root, threshold: float = 0.85) -> DataFrame:
+    """For each removed duplicate company, the id kept in its place."""
     from .operators.matching import dedupe
     return dedupe(Lake(spark, root).stg_companies, threshold)[1]
 
 
 def company_cluster_report(spark, root, threshold: float = 0.85) -> DataFrame:
+    """Members of every duplicate cluster, for review by a person."""
     from .operators.matching import cluster_report, dedupe
     return cluster_report(dedupe(Lake(spark, root).stg_companies, threshold)[2])
 
 
 def dedupe_companies(spark, root, threshold: float = 0.85) -> DataFrame:
+    """The company dimension without merged duplicates."""
     from .operators.matching import dedupe
     return dedupe(Lake(spark, root).stg_companies, threshold)[0]
 
