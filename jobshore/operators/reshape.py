@@ -110,12 +110,15 @@ def explode_reviews_json(wide: DataFrame) -> DataFrame:
     first non-empty value among its accepted keys; ``NULL`` becomes null.
     """
     doc = F.from_json(F.col("avis"), "map<string,string>")
-    members = F.filter(F.map_entries(doc), lambda e: strip_ws(e["value"]).startswith("{")
-                       & F.from_json(e["value"], "map<string,string>").isNotNull())
+    # Each member is parsed once; it counts when its text is a JSON object.
+    parsed = F.transform(F.map_entries(doc), lambda e: F.struct(
+        e["key"].alias("key"), e["value"].alias("value"),
+        F.from_json(e["value"], "map<string,string>").alias("fields")))
+    members = F.filter(parsed, lambda e: strip_ws(e["value"]).startswith("{") & e["fields"].isNotNull())
     exploded = wide.select("object_id", "avis", "taille",
                            F.coalesce("nom_entreprise", "entreprise").alias("nom_entreprise"),
                            F.posexplode(members).alias("position", "entry"))
-    inner = F.from_json(F.col("entry.value"), "map<string,string>")
+    inner = F.col("entry.fields")
 
     def field(keys):
         v = F.coalesce(*[_nonempty(F.try_element_at(inner, F.lit(k))) for k in keys])

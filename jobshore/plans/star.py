@@ -51,10 +51,12 @@ def apply_filters(df: DataFrame, filters: Filters | None) -> DataFrame:
     return df
 
 
-def company_dimension(companies: DataFrame, sectors: DataFrame | None, need_sector: bool) -> DataFrame:
-    """``(id_entreprise, nom_entreprise[, secteur])`` with the sector label
-    reached through the company's repaired sector key."""
-    dim = companies.select("id_entreprise", "nom_entreprise",
+def company_dimension(companies: DataFrame, sectors: DataFrame | None, need_sector: bool,
+                      extra=()) -> DataFrame:
+    """``(id_entreprise, nom_entreprise[, secteur], *extra)`` with the sector
+    label reached through the company's repaired sector key; ``extra`` are
+    further columns computed from the company row."""
+    dim = companies.select("id_entreprise", "nom_entreprise", *extra,
                            repaired_id("id_secteur").alias("__sector_key"))
     if need_sector:
         sec = small_side(sectors.select(F.col("id_secteur").alias("__sector_key"), "secteur"))

@@ -109,3 +109,35 @@ def test_city_cleaning_rejects_missing_id(spark):
     from jobshore.operators.cities import clean_cities
     with pytest.raises(ValueError):
         clean_cities(spark.createDataFrame([("Lyon",)], "ville string"))
+
+
+def test_scorecard_matches_row_level_computation(spark, sf001):
+    from jobshore import jobs
+    from jobshore.sources.lake import Lake
+    lake = Lake(spark, sf001)
+    comp = lake.stg_companies.toPandas()
+    sectors = dict(lake.stg_sectors.toPandas()[["id_secteur", "secteur"]].values)
+    offers = lake.stg_offers.toPandas().id_entreprise.value_counts()
+    reviews = lake.stg_reviews.toPandas().id_entreprise.value_counts()
+    ratings = {r.id_entreprise: (r.note, r.etoiles) for r in jobs.company_rating_columns(spark, sf001).collect()}
+    bands = {"De 1 à 50 employés": "TPE", "De 51 à 200 employés": "PME", "Entre 201 et 500 employés": "ETI",
+             "De 501 à 1 000 employés": "Moyenne entreprise", "De 1 001 à 5 000 employés": "Grande entreprise",
+             "De 5 001 à 10 000 employés": "Très grande entreprise", "Plus de 10 000 employés": "Multinationale",
+             "Inconnu": "Inconnu"}
+
+    def sector(text):
+        t = (text or "").strip()
+        t = t[:-2] if t.endswith(".0") else t
+        return sectors.get(int(t)) if t.isdigit() else None
+
+    def category(size):
+        t = (size or "").strip() or "Inconnu"
+        return bands.get(" ".join(t.split()), "Autre")
+
+    got = {r.id_entreprise: tuple(r)[1:] for r in jobs.company_scorecard(spark, sf001).collect()}
+    for _, c in comp.iterrows():
+        i = int(c.id_entreprise)
+        n_off = int(offers.get(i, 0)) or None
+        n_rev = int(reviews.get(i, 0)) or None
+        assert got[i] == (c.nom_entreprise, sector(c.id_secteur), category(c.taille), n_off, n_rev, *ratings[i]), i
+    assert len(got) == len(comp)
