@@ -141,3 +141,28 @@ def test_scorecard_matches_row_level_computation(spark, sf001):
         n_rev = int(reviews.get(i, 0)) or None
         assert got[i] == (c.nom_entreprise, sector(c.id_secteur), category(c.taille), n_off, n_rev, *ratings[i]), i
     assert len(got) == len(comp)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_approx_offers_close_to_exact(spark, data_dir, sf):
+    import os
+    from jobshore import jobs
+    root = os.path.join(data_dir, sf)
+    exact = {r.nom_entreprise: r.nb_offres for r in jobs.offers_by_company(spark, root).collect()}
+    approx = {r.nom_entreprise: r.nb_offres_approx for r in jobs.approx_offers_by_company(spark, root).collect()}
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        if n < 100:
+            assert approx[k] == n
+        else:
+            assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_slicer_values(spark, sf001):
+    from jobshore import jobs
+    rows = jobs.slicer_values(spark, sf001).collect()
+    stars = {r.valeur: r.ordre for r in rows if r.slicer == "etoiles"}
+    assert all(v == len(k) for k, v in stars.items())
+    assert {r.valeur for r in rows if r.slicer == "type_poste"} == {
+        r.type_poste for r in jobs.Lake(spark, sf001).stg_job_types.collect()}
+    assert all(r.ordre is None for r in rows if r.slicer != "etoiles")
