@@ -49,6 +49,9 @@ def land_batch(batch: DataFrame, batch_id: int, out: str, base_start: DataFrame)
     """Land one micro-batch of new files (already de-duplicated against the
     earlier runs' log and every earlier batch by the stream itself)."""
     spark = batch.sparkSession
+    # The batch sits on the stream's stateful plan: cache it so every output
+    # below reads one evaluation of it.
+    batch = batch.persist()
     max_path = f"{out}/batch_max_id"
     earlier = _read_or_empty(spark, max_path, "max_id long, batch_id long").filter(F.col("batch_id") < batch_id)
     start = (base_start.select(F.col("start").cast("long").alias("s"))
@@ -72,6 +75,7 @@ def land_batch(batch: DataFrame, batch_id: int, out: str, base_start: DataFrame)
     top = landed.agg(F.max("object_id").alias("max_id")).filter(F.col("max_id").isNotNull())
     _overwrite_partition(top.select("max_id", bid), max_path, "batch_id")
     landed.unpersist()
+    batch.unpersist()
 
 
 def start_landing_stream(spark: SparkSession, source_dir: str, base_log: DataFrame, out: str,
