@@ -1,4 +1,5 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Join and partitioning helpers: size-checked broadcasts, key lookups and
+spreading small inputs over all cores."""
 
 from __future__ import annotations
 
