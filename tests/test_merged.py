@@ -1,6 +1,5 @@
 """Offers per merged company equal offers per company with merged labels."""
 
-from pyspark.sql import functions as F
 
 from jobshore import jobs
 from jobshore.operators.matching import dedupe

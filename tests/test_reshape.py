@@ -1,6 +1,5 @@
 """Curated store: pivot, review JSON, warehouse keys and the text export."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from jobshore.operators.reshape import explode_reviews_json, pivot_eav, scan_eav_text, write_eav_text
