@@ -104,3 +104,47 @@ def test_whole_flow_smoke(spark, data_dir, scratch):
     log = spark.read.parquet(scratch + "/flow/landing_log")
     assert log.count() % 3 == 0 and Lake(spark, root).landing_log.join(
         log, "object_id").count() == 0
+
+
+def test_curated_fact_lookups_equal_python(spark, sf001):
+    wide = {(r.object_id, r.type_fichier): r for r in jobs.pivot_curated_records(spark, sf001).collect()}
+    dim = jobs.curated_company_dimension(spark, sf001).collect()
+    notes = {r.note: r.id_note for r in jobs.curated_rating_dimension(spark, sf001).collect()}
+
+    def tiered(name, size, fold):
+        if name is not None and size is not None:
+            hits = [d.id_entreprise for d in dim if d.nom_entreprise == name and d.taille == size]
+            if hits:
+                return max(hits)
+        if name is None:
+            return None
+        norm = (lambda s: s.strip().lower()) if fold else (lambda s: s)
+        hits = [d.id_entreprise for d in dim if d.nom_entreprise is not None and norm(d.nom_entreprise) == norm(name)]
+        return min(hits) if hits else None
+
+    def decimal(s):
+        import re
+        if s is None:
+            return None
+        t = s.strip().replace(",", ".")
+        return float(t) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t) else None
+
+    taille = {oid: r.taille for (oid, _), r in wide.items()}
+    for r in jobs.curated_review_facts(spark, sf001).collect():
+        review = next(x for x in jobs_reviews(spark, sf001) if (x.object_id, x.position) == (r.object_id, r.position))
+        assert r.id_entreprise == tiered(review.nom_entreprise, taille.get(r.object_id), True)
+        assert r.note == decimal(review.note_avis) and r.id_note == notes.get(r.note)
+    cities = {r.ville: r.id_ville for r in jobs.curated_city_dimension(spark, sf001).collect()}
+    for r in jobs.curated_offer_facts(spark, sf001).collect():
+        w = next(v for (oid, _), v in wide.items() if oid == r.object_id and (v.libelle_emploi or v.texte))
+        assert r.id_entreprise == tiered(w.nom_entreprise or w.entreprise, w.taille, False)
+        assert r.id_ville == cities.get(w.ville)
+
+
+_REVIEWS = {}
+
+
+def jobs_reviews(spark, root):
+    if root not in _REVIEWS:
+        _REVIEWS[root] = jobs.explode_curated_reviews(spark, root).collect()
+    return _REVIEWS[root]
