@@ -3,6 +3,8 @@ tables registered as views under their names.  Each statement restates what
 its job returns without the job's plan (no pre-aggregation, plain joins), so
 tests can compare the two."""
 
+from ..operators.oracle import CLEAN_COMPANIES_SQL
+
 # Offers with every label: company, sector through the repaired sector key,
 # city, seniority and the date written at the start of date_posted.
 OFFER_STAR = """
@@ -65,31 +67,37 @@ SELECT id_entreprise, note_entreprise, note_secteur, note,
 FROM res
 """
 
-SQL: dict[str, str] = {
-    "offers_star_view": f"""
+OFFERS_STAR_VIEW_SQL = f"""
         SELECT id_offre, nom_entreprise, secteur, ville, type_poste, date_offre, annee, trimestre, mois
-        FROM ({OFFER_STAR})""",
-    "total_offers": f"""
-        SELECT CAST(NULLIF(COUNT(DISTINCT id_offre), 0) AS BIGINT) AS nb_offres FROM ({OFFER_STAR})""",
-    "offers_by_city": f"""
-        SELECT ville, COUNT(DISTINCT id_offre) AS nb_offres FROM ({OFFER_STAR}) GROUP BY ville""",
-    "offers_by_job_type": f"""
+        FROM ({OFFER_STAR})"""
+
+TOTAL_OFFERS_SQL = f"""
+        SELECT CAST(NULLIF(COUNT(DISTINCT id_offre), 0) AS BIGINT) AS nb_offres FROM ({OFFER_STAR})"""
+
+OFFERS_BY_CITY_SQL = f"""
+        SELECT ville, COUNT(DISTINCT id_offre) AS nb_offres FROM ({OFFER_STAR}) GROUP BY ville"""
+
+OFFERS_BY_JOB_TYPE_SQL = f"""
         SELECT type_poste, COUNT(DISTINCT id_offre) AS nb_offres FROM ({OFFER_STAR})
         WHERE type_poste IS NULL OR lower(type_poste) <> 'non pertinent'
-        GROUP BY type_poste ORDER BY nb_offres DESC, type_poste NULLS FIRST""",
-    "offers_by_sector": f"""
+        GROUP BY type_poste ORDER BY nb_offres DESC, type_poste NULLS FIRST"""
+
+OFFERS_BY_SECTOR_SQL = f"""
         SELECT secteur, COUNT(DISTINCT id_offre) AS nb_offres FROM ({OFFER_STAR})
-        GROUP BY secteur ORDER BY nb_offres DESC, secteur NULLS FIRST""",
-    "offers_by_company": f"""
+        GROUP BY secteur ORDER BY nb_offres DESC, secteur NULLS FIRST"""
+
+OFFERS_BY_COMPANY_SQL = f"""
         SELECT nom_entreprise, COUNT(DISTINCT id_offre) AS nb_offres FROM ({OFFER_STAR})
         WHERE nom_entreprise IS NULL OR lower(nom_entreprise) <> 'datalake'
-        GROUP BY nom_entreprise ORDER BY nb_offres DESC, nom_entreprise NULLS FIRST""",
-    "offers_by_month_pooled": f"""
+        GROUP BY nom_entreprise ORDER BY nb_offres DESC, nom_entreprise NULLS FIRST"""
+
+OFFERS_BY_MONTH_POOLED_SQL = f"""
         SELECT mois, (['janvier','février','mars','avril','mai','juin','juillet','août','septembre',
                        'octobre','novembre','décembre'])[mois] AS nom_mois,
                COUNT(DISTINCT id_offre) AS nb_offres
-        FROM ({OFFER_STAR}) WHERE date_offre IS NOT NULL GROUP BY mois ORDER BY mois""",
-    "offers_by_period": f"""
+        FROM ({OFFER_STAR}) WHERE date_offre IS NOT NULL GROUP BY mois ORDER BY mois"""
+
+OFFERS_BY_PERIOD_SQL = f"""
         WITH star AS ({OFFER_STAR})
         SELECT 'annee' AS niveau, annee, NULL::INTEGER AS trimestre, NULL::INTEGER AS mois, NULL::DATE AS jour,
                COUNT(DISTINCT id_offre) AS nb_offres FROM star WHERE date_offre IS NOT NULL GROUP BY annee
@@ -101,15 +109,17 @@ SQL: dict[str, str] = {
         FROM star WHERE date_offre IS NOT NULL GROUP BY annee, trimestre, mois
         UNION ALL
         SELECT 'jour', annee, trimestre, mois, date_offre, COUNT(DISTINCT id_offre)
-        FROM star WHERE date_offre IS NOT NULL GROUP BY annee, trimestre, mois, date_offre""",
-    "offer_growth_by_year": f"""
+        FROM star WHERE date_offre IS NOT NULL GROUP BY annee, trimestre, mois, date_offre"""
+
+OFFER_GROWTH_BY_YEAR_SQL = f"""
         {YEARLY}
         SELECT years.annee, cur.n AS nb_offres, prev.n AS nb_offres_prec,
                CASE WHEN prev.n IS NULL THEN NULL WHEN cur.n IS NULL THEN -1.0
                     ELSE (cur.n - prev.n) / prev.n END AS croissance
         FROM years LEFT JOIN y cur ON cur.annee = years.annee LEFT JOIN y prev ON prev.annee = years.annee - 1
-        ORDER BY years.annee""",
-    "offer_growth_by_sector_year": f"""
+        ORDER BY years.annee"""
+
+OFFER_GROWTH_BY_SECTOR_YEAR_SQL = f"""
         {YEARLY},
         sy AS (SELECT secteur, annee, COUNT(DISTINCT id_offre) AS n FROM star
                WHERE date_offre IS NOT NULL GROUP BY secteur, annee),
@@ -121,175 +131,89 @@ SQL: dict[str, str] = {
         FROM grid g
         LEFT JOIN sy cur ON cur.secteur IS NOT DISTINCT FROM g.secteur AND cur.annee = g.annee
         LEFT JOIN sy prev ON prev.secteur IS NOT DISTINCT FROM g.secteur AND prev.annee = g.annee - 1
-        WHERE cur.n IS NOT NULL OR prev.n IS NOT NULL""",
-    "offers_kpi_by_year": f"""
+        WHERE cur.n IS NOT NULL OR prev.n IS NOT NULL"""
+
+OFFERS_KPI_BY_YEAR_SQL = f"""
         WITH star AS ({OFFER_STAR})
         SELECT 2021 AS annee,
                CAST(NULLIF(COUNT(DISTINCT CASE WHEN annee = 2021 THEN id_offre END), 0) AS BIGINT) AS nb_offres,
                CAST(NULLIF(COUNT(DISTINCT CASE WHEN annee = 2020 THEN id_offre END), 0) AS BIGINT) AS objectif
-        FROM star""",
-    "company_offer_details": f"""
+        FROM star"""
+
+COMPANY_OFFER_DETAILS_SQL = f"""
         SELECT DISTINCT libelle_emploi, nom_entreprise, type_poste, ville, date_offre
         FROM ({OFFER_STAR}) WHERE nom_entreprise = 'Nexalia Conseil'
-        ORDER BY libelle_emploi NULLS FIRST""",
-    "company_count": """
-        SELECT CAST(NULLIF(COUNT(DISTINCT id_entreprise), 0) AS BIGINT) AS nb_entreprises FROM stg_companies""",
-    "review_count_by_company": f"""
-        SELECT nom_entreprise, COUNT(DISTINCT id_avis) AS nb_avis FROM ({REVIEW_STAR}) GROUP BY nom_entreprise""",
-    "avg_rating_by_sector": f"""
+        ORDER BY libelle_emploi NULLS FIRST"""
+
+COMPANY_COUNT_SQL = """
+        SELECT CAST(NULLIF(COUNT(DISTINCT id_entreprise), 0) AS BIGINT) AS nb_entreprises FROM stg_companies"""
+
+REVIEW_COUNT_BY_COMPANY_SQL = f"""
+        SELECT nom_entreprise, COUNT(DISTINCT id_avis) AS nb_avis FROM ({REVIEW_STAR}) GROUP BY nom_entreprise"""
+
+AVG_RATING_BY_SECTOR_SQL = f"""
         SELECT secteur, AVG(note) AS note_moyenne
-        FROM (SELECT DISTINCT secteur, note FROM ({REVIEW_STAR}) WHERE note IS NOT NULL) GROUP BY secteur""",
-    "avg_rating_over_sectors": f"""
+        FROM (SELECT DISTINCT secteur, note FROM ({REVIEW_STAR}) WHERE note IS NOT NULL) GROUP BY secteur"""
+
+AVG_RATING_OVER_SECTORS_SQL = f"""
         SELECT AVG(note_moyenne) AS note_secteurs FROM (
           SELECT secteur, AVG(note) AS note_moyenne
           FROM (SELECT DISTINCT secteur, note FROM ({REVIEW_STAR}) WHERE note IS NOT NULL)
-          WHERE secteur IS NOT NULL GROUP BY secteur)""",
-    "company_attractiveness": f"""
+          WHERE secteur IS NOT NULL GROUP BY secteur)"""
+
+COMPANY_ATTRACTIVENESS_SQL = f"""
         WITH o AS (SELECT nom_entreprise, COUNT(DISTINCT id_offre) AS n FROM ({OFFER_STAR}) GROUP BY nom_entreprise),
              r AS (SELECT nom_entreprise, COUNT(DISTINCT id_avis) AS n FROM ({REVIEW_STAR}) GROUP BY nom_entreprise),
              names AS (SELECT nom_entreprise FROM o UNION SELECT nom_entreprise FROM r)
         SELECT names.nom_entreprise, o.n AS nb_offres, r.n AS nb_avis, o.n * r.n AS attractivite
         FROM names LEFT JOIN o ON o.nom_entreprise IS NOT DISTINCT FROM names.nom_entreprise
-                   LEFT JOIN r ON r.nom_entreprise IS NOT DISTINCT FROM names.nom_entreprise""",
-    "weighted_avg_rating_by_company": """
+                   LEFT JOIN r ON r.nom_entreprise IS NOT DISTINCT FROM names.nom_entreprise"""
+
+WEIGHTED_AVG_RATING_BY_COMPANY_SQL = """
         SELECT r.id_entreprise, COUNT(*) AS nb_avis_notes, AVG(n.note) AS note_ponderee
         FROM stg_reviews r JOIN stg_ratings n ON n.id_note = r.id_note
-        WHERE r.id_entreprise IS NOT NULL GROUP BY r.id_entreprise""",
-    "rating_stars": """
+        WHERE r.id_entreprise IS NOT NULL GROUP BY r.id_entreprise"""
+
+RATING_STARS_SQL = """
         SELECT id_note, note, CAST(round_even(note, 0) AS BIGINT) AS arrondi_note,
                repeat('⭐', GREATEST(CAST(round_even(note, 0) AS INTEGER), 1)) AS etoile
-        FROM stg_ratings ORDER BY arrondi_note, id_note""",
-    "company_rating_columns": COMPANY_RATINGS,
-    "classify_pages": """
-        SELECT path, CASE
-          WHEN regexp_full_match(regexp_extract(path, '[^/]*$'), '.*INFO-SOC-GLASSDOOR.*\\.html') THEN 'GLASSDOOR_SOC'
-          WHEN regexp_full_match(regexp_extract(path, '[^/]*$'), '.*AVIS-SOC-GLASSDOOR.*\\.html') THEN 'GLASSDOOR_AVIS'
-          WHEN regexp_full_match(regexp_extract(path, '[^/]*$'), '.*INFO-EMP-LINKEDIN.*\\.html') THEN 'LINKEDIN_EMP'
-        END AS kind FROM web_pages""",
-    "manifest_pages": """
-        SELECT path, html FROM web_pages
-        WHERE regexp_extract(path, '[^/]*$') IN (
-          SELECT regexp_extract(valeur, '[^/]*$') FROM landing_log WHERE colonne = 'fichier_cible')""",
-    "scan_pages_by_glob": """
-        SELECT path, html FROM web_pages
-        WHERE regexp_full_match(regexp_extract(path, '[^/]*$'), '.*INFO-EMP.*\\.html')""",
-    "drop_blank_reviews": """
-        SELECT * FROM stg_reviews
-        WHERE contenu_avis IS NOT NULL AND regexp_matches(contenu_avis, '[^\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}]')""",
-}
-
-# Unicode white space as Java's White_Space property defines it (RE2's \s is ASCII).
-WS = r"[\t\n\x{000B}\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-
+        FROM stg_ratings ORDER BY arrondi_note, id_note"""
 
-def _strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+COMPANY_RATING_COLUMNS_SQL = COMPANY_RATINGS
 
-
-def _collapse(x: str) -> str:
-    return _strip(f"regexp_replace({x}, '{WS}+', ' ', 'g')")
-
-
-_SIZE_CASE = """CASE {x}
-  WHEN 'De 1 à 50 employés' THEN 'TPE' WHEN 'De 51 à 200 employés' THEN 'PME'
-  WHEN 'Entre 201 et 500 employés' THEN 'ETI' WHEN 'De 501 à 1 000 employés' THEN 'Moyenne entreprise'
-  WHEN 'De 1 001 à 5 000 employés' THEN 'Grande entreprise'
-  WHEN 'De 5 001 à 10 000 employés' THEN 'Très grande entreprise'
-  WHEN 'Plus de 10 000 employés' THEN 'Multinationale' WHEN 'Inconnu' THEN 'Inconnu' ELSE 'Autre' END"""
-
-CLEAN_COMPANIES = f"""
-WITH c AS (
-  SELECT id_entreprise, nom_entreprise,
-         regexp_replace({_strip("coalesce(id_secteur, '')")}, '\\.0$', '') AS sk,
-         {_strip("coalesce(taille, '')")} AS t,
-         {_strip("coalesce(nom_entreprise, '')")} AS n,
-         {_strip("coalesce(id_secteur, '')")} AS s0
-  FROM stg_companies)
-SELECT id_entreprise,
-       CASE WHEN sk = '' THEN 42 ELSE TRY_CAST(sk AS BIGINT) END AS id_secteur,
-       nom_entreprise,
-       CASE WHEN t = '' THEN 'Inconnu' ELSE t END AS taille,
-       {_SIZE_CASE.format(x=_collapse("CASE WHEN t = '' THEN 'Inconnu' ELSE t END"))} AS categorie
-FROM c WHERE NOT (n = '' AND t = '' AND s0 = '')
-"""
-
-SIZE_NUMBERS = """
-SELECT id_entreprise, taille,
-       list_transform(regexp_extract_all(coalesce(taille, ''), '[0-9]{1,3}(?:[ \\x{00A0}][0-9]{3})*'),
-                      lambda x: CAST(regexp_replace(x, '[ \\x{00A0}]', '', 'g') AS BIGINT)) AS nombres
-FROM stg_companies
-"""
-
-SIZE_BY_RULE = f"""
-WITH m AS (SELECT id_entreprise, taille, lower(coalesce(taille, '')) AS t, nombres FROM ({SIZE_NUMBERS}))
-SELECT id_entreprise, taille, CASE
-  WHEN {_strip("t")} IN ('', 'inconnu') THEN 'Inconnu'
-  WHEN t LIKE '%plus de%' THEN 'Grande entreprise'
-  WHEN len(nombres) = 0 AND (t LIKE '%petite%' OR t LIKE '%pm%' OR t LIKE '%tpe%') THEN 'PME'
-  WHEN len(nombres) = 0 THEN 'Autre'
-  WHEN list_max(nombres) >= 1000 THEN 'Grande entreprise'
-  WHEN list_max(nombres) >= 1 THEN 'PME'
-  ELSE 'Autre' END AS categorie
-FROM m
-"""
-
-SQL.update({
-    "clean_companies": CLEAN_COMPANIES,
-    "companies_by_category": f"""
-        SELECT categorie, COUNT(DISTINCT id_entreprise) AS nb_entreprises FROM ({CLEAN_COMPANIES})
+COMPANIES_BY_CATEGORY_SQL = f"""
+        SELECT categorie, COUNT(DISTINCT id_entreprise) AS nb_entreprises FROM ({CLEAN_COMPANIES_SQL})
         WHERE categorie NOT IN ('Inconnu', 'Iconnu') GROUP BY categorie
-        ORDER BY nb_entreprises DESC, categorie""",
-    "size_numbers": SIZE_NUMBERS,
-    "size_category_by_rule": SIZE_BY_RULE,
-    "load_typed_reviews": f"""
-        SELECT id_avis, id_note,
-               CASE WHEN regexp_matches({_strip("date_publication")}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
-                    THEN CAST(try_strptime({_strip("date_publication")}, '%d/%m/%Y') AS DATE) END AS date_publication,
-               contenu_avis, inconvenient, avantage, id_entreprise
-        FROM stg_reviews""",
-    "offers_by_clean_city": None,
-})
-del SQL["offers_by_clean_city"]
-
-
-def _offer_text(x: str) -> str:
-    t = _strip(f"coalesce({x}, '')")
-    t = f"""regexp_replace(regexp_replace({t}, '^"(.*)"$', '\\1', 's'), '^"$', '')"""
-    t = f"replace(replace({t}, '\\n', ' '), chr(10), ' ')"
-    t = f"regexp_replace({t}, '^(?:[-•]|{WS})+', '')"
-    t = f"replace({t}, ',', ' ')"
-    return f"NULLIF({_collapse(t)}, '')"
-
-
-def _review_pass(t: str) -> str:
-    t = f"""replace(coalesce({t}, ''), '"', '')"""
-    t = f"replace(replace(replace(replace({t}, '\\n', ' '), '\\t', ' '), chr(10), ' '), chr(9), ' ')"
-    t = f"regexp_replace({t}, '^{WS}*[-–—]+{WS}*', '')"
-    t = f"replace({t}, ',', ' ')"
-    return _collapse(t)
-
+        ORDER BY nb_entreprises DESC, categorie"""
 
-_ISO = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-        "(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$")
-_POSTED = (f"CASE WHEN regexp_matches({_strip('date_posted')}, '{_ISO}') "
-           f"THEN CAST(try_strptime(substr({_strip('date_posted')}, 1, 10), '%Y-%m-%d') AS DATE) END")
-
-SQL.update({
-    "clean_offers": f"""
-        SELECT id_offre, id_entreprise, id_ville, id_type_poste, {_offer_text('libelle_emploi')} AS libelle_emploi,
-               {_offer_text('contenu')} AS contenu, strftime({_POSTED}, '%d/%m/%Y') AS date_posted,
-               {_POSTED} AS posted_on
-        FROM stg_offers""",
-    "clean_review_text": f"""
-        SELECT id_avis, NULLIF({_review_pass(_review_pass('contenu_avis'))}, '') AS contenu_avis,
-               NULLIF({_review_pass(_review_pass('avantage'))}, '') AS avantage,
-               NULLIF({_review_pass(_review_pass('inconvenient'))}, '') AS inconvenient
-        FROM stg_reviews""",
-})
-
-SQL["reviews_by_star_rating"] = """
+REVIEWS_BY_STAR_RATING_SQL = """
     SELECT c.nom_entreprise, CAST(round_even(n.note, 0) AS BIGINT) AS arrondi_note,
            repeat('⭐', GREATEST(CAST(round_even(n.note, 0) AS INTEGER), 1)) AS etoile, COUNT(*) AS nb_avis
     FROM stg_reviews r JOIN stg_ratings n ON n.id_note = r.id_note
     LEFT JOIN stg_companies c ON c.id_entreprise = r.id_entreprise
     GROUP BY 1, 2, 3"""
+
+SQL: dict[str, str] = {
+    "offers_star_view": OFFERS_STAR_VIEW_SQL,
+    "total_offers": TOTAL_OFFERS_SQL,
+    "offers_by_city": OFFERS_BY_CITY_SQL,
+    "offers_by_job_type": OFFERS_BY_JOB_TYPE_SQL,
+    "offers_by_sector": OFFERS_BY_SECTOR_SQL,
+    "offers_by_company": OFFERS_BY_COMPANY_SQL,
+    "offers_by_month_pooled": OFFERS_BY_MONTH_POOLED_SQL,
+    "offers_by_period": OFFERS_BY_PERIOD_SQL,
+    "offer_growth_by_year": OFFER_GROWTH_BY_YEAR_SQL,
+    "offer_growth_by_sector_year": OFFER_GROWTH_BY_SECTOR_YEAR_SQL,
+    "offers_kpi_by_year": OFFERS_KPI_BY_YEAR_SQL,
+    "company_offer_details": COMPANY_OFFER_DETAILS_SQL,
+    "company_count": COMPANY_COUNT_SQL,
+    "review_count_by_company": REVIEW_COUNT_BY_COMPANY_SQL,
+    "avg_rating_by_sector": AVG_RATING_BY_SECTOR_SQL,
+    "avg_rating_over_sectors": AVG_RATING_OVER_SECTORS_SQL,
+    "company_attractiveness": COMPANY_ATTRACTIVENESS_SQL,
+    "weighted_avg_rating_by_company": WEIGHTED_AVG_RATING_BY_COMPANY_SQL,
+    "rating_stars": RATING_STARS_SQL,
+    "company_rating_columns": COMPANY_RATING_COLUMNS_SQL,
+    "companies_by_category": COMPANIES_BY_CATEGORY_SQL,
+    "reviews_by_star_rating": REVIEWS_BY_STAR_RATING_SQL,
+}

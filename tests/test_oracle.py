@@ -6,7 +6,11 @@ import duckdb
 import pytest
 
 from jobshore import jobs
-from jobshore.plans.oracle import SQL
+from jobshore.operators.oracle import SQL as CLEANING_SQL
+from jobshore.plans.oracle import SQL as REPORT_SQL
+from jobshore.sources.oracle import SQL as PAGE_SQL
+
+SQL = {**PAGE_SQL, **CLEANING_SQL, **REPORT_SQL}
 
 TABLES = ("web_pages", "landing_log", "curated_records", "stg_companies", "stg_cities", "stg_sectors",
           "stg_job_types", "stg_ratings", "stg_offers", "stg_reviews")
