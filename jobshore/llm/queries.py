@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobshore.llm import line_dedup, quality_rules, sharding
+from jobshore.llm import decontamination, line_dedup, near_duplicates as near_dup, quality_rules, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +37,18 @@ def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that an earlier document has."""
     return line_dedup.remove_repeated_lines(_table(spark, root, "documents")).select(
         "doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near-copies; the group's smallest id is kept."""
+    groups = near_dup.near_duplicate_groups(_table(spark, root, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which items."""
+    judged = decontamination.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"), gap=2)
+    return judged.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near")
