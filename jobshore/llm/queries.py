@@ -5,9 +5,13 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobshore.llm import decontamination, line_dedup, near_duplicates as near_dup, quality_rules, sharding
+from jobshore.llm import (decontamination, line_dedup, near_duplicates as near_dup, quality_rules, secrets,
+                          sentencepiece_codec, sharding, token_files)
+from jobshore.session import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +56,43 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near")
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's piece ids and of the text they decode to."""
+    coded = sentencepiece_codec.encode_texts(
+        _table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model", tokenizers))
+    return coded.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_id_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes all documents' token ids into packed files and reads them back."""
+    folder = work_dir(spark, "token-ids")
+    files = token_files.write_token_files(
+        _table(spark, root, "documents"), _tokenizer("word_bpe_49k.json", tokenizers), folder, end_id=1)
+    return token_files.read_token_files(files, folder).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets: counts of the fixed formats, their
+    digest, and all spans as kind:start:end."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    names = F.array(*[F.lit(k) for k in secrets.KINDS])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        F.col("id").alias("doc_id"), count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
