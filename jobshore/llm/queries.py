@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobshore.llm import (decontamination, line_dedup, near_duplicates as near_dup, quality_rules, secrets,
-                          sentencepiece_codec, sharding, token_files)
+                          sentencepiece_codec, sharding, token_files, warc)
 from jobshore.session import work_dir
 
 
@@ -96,3 +96,16 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("doc_id"), count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages into web archives and reads their captures back; the
+    page's number comes from the capture's metadata record."""
+    folder = work_dir(spark, "archives")
+    warc.write_captures(_table(spark, root, "pages"), folder)
+    captures = warc.read_captures(spark, folder)
+    return captures.select(
+        F.regexp_extract(F.get("metadata", F.lit(0))["fields"], r"capture: (\d+)", 1).cast("long").alias("page_id"),
+        "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.element_at(F.split("refers_to", ":"), -1).cast("long").alias("refers_to"), "uri",
+        F.octet_length("payload").cast("long").alias("stored_bytes"))

@@ -27,9 +27,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Strings long enough to judge; white space and most marks end them.
+# Strings long enough to judge; white space and most marks end them.  Bare
+# numbers (cards, phones) are not keys.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
 
 CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 START = len(CHARS)
@@ -58,7 +58,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             others = []
             for m in CANDIDATE.finditer(text):
                 a, b = m.span()
-                if not any(a < end and start < b for start, _, end in spans):
+                if not m.group().isdigit() and not any(a < end and start < b for start, _, end in spans):
                     others.append({"start": a, "value": m.group()})
             fixed.append([{"start": a, "kind": k, "end": b, "value": text[a:b]} for a, k, b in spans])
             strings.append(others)
