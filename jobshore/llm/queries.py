@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobshore.llm import (decontamination, line_dedup, near_duplicates as near_dup, quality_rules, secrets,
-                          sentencepiece_codec, sharding, token_files, warc)
+                          sentencepiece_codec, sharding, suffix_tree, token_files, warc)
 from jobshore.session import work_dir
 
 
@@ -58,14 +58,14 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near")
 
 
-def _tokenizer(name: str, folder: str | None) -> str:
+def tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's piece ids and of the text they decode to."""
     coded = sentencepiece_codec.encode_texts(
-        _table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model", tokenizers))
+        _table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
     return coded.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -74,7 +74,7 @@ def token_id_files(spark: SparkSession, root: str, tokenizers: str | None = None
     """Writes all documents' token ids into packed files and reads them back."""
     folder = work_dir(spark, "token-ids")
     files = token_files.write_token_files(
-        _table(spark, root, "documents"), _tokenizer("word_bpe_49k.json", tokenizers), folder, end_id=1)
+        _table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), folder, end_id=1)
     return token_files.read_token_files(files, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -109,3 +109,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         F.element_at(F.split("refers_to", ":"), -1).cast("long").alias("refers_to"), "uri",
         F.octet_length("payload").cast("long").alias("stored_bytes"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log-probability; a fifth of them, chosen by a checksum
+    of the id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return suffix_tree.score_texts(_table(spark, root, "documents"), held_out).withColumnRenamed("id", "doc_id")
