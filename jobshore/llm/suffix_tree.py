@@ -137,15 +137,11 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for counts, lengths, letters, texts in zip(*[batch.column(i).to_pylist() for i in range(4)]):
             code, word = _contexts(np.frombuffer(lengths, np.int32), np.frombuffer(letters, np.uint8))
-            weight = np.frombuffer(counts, np.int64)[word]
-            code, weight = code[weight > 0], weight[weight > 0]
-            code = np.append(code, np.uint64(WORD_START << 8 | TEXT_END))
-            weight = np.append(weight, texts)
-            order = np.argsort(code)
-            code, weight = code[order], weight[order]
-            first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(code[first].astype(np.int64)), pa.array(np.add.reduceat(weight, first))], names=["code", "n"])
+            code = code[np.frombuffer(counts, np.int64)[word] > 0]
+            if texts:
+                code = np.append(code, np.uint64(WORD_START << 8 | TEXT_END))
+            code, n = np.unique(code, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], names=["code", "n"])
 
 
 @dataclass(frozen=True)
@@ -183,6 +179,10 @@ def _state(code: np.ndarray, length: int) -> np.ndarray:
 def learn_tree(blocks: DataFrame, least_share: float = 1e-5, least_gain: float = 10.0) -> SuffixTree:
     """Counts all contexts and keeps the informative ones.
 
+    A word counts once for each block that has it, not each time it occurs:
+    the tree is there for new words, and frequent ones would drown what they
+    look like.
+
     A context of one symbol or more is a state if it makes up ``least_share``
     of all symbols, which bounds the tree at DEPTH / least_share states
     whatever the corpus' size, and if its next symbols diverge from those of
