@@ -28,9 +28,7 @@ from jobshore.session import ship_package
 SHINGLE = 5
 BANDS, BAND_ROWS = 32, 4  # misses a link at similarity 0.75 once in 190,000
 COORDINATES = BANDS * BAND_ROWS
-# Of two texts at similarity 0.75, 112 of the 128 signature bits agree on
-# average, and fewer than 94 once in a million pairs.
-MOST_BITS_APART = 34
+PARITY_WORDS = 16  # of 64 bits
 
 _ROLL = np.uint64(0xD6E8FEB86659FD93)
 
@@ -72,8 +70,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return smallest
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1024 remainders, whether an odd number of shingles has it.
+
+    Two sets that differ in d shingles differ in at most d of these bits, so
+    the bits can rule a pair out but never lose one.
+    """
+    counts = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, a 128-bit digest of the set, band keys and signature bits."""
+    """Set size, a 128-bit digest of the set, band keys and parity bits."""
     band = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in slices(batches, "text"):
         n, digests, keys, bits = [], [], [], []
@@ -86,19 +94,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in range(BAND_ROWS):
                     key = mix(key * _ROLL + sig[:, k])
                 keys.append(key)
-                bits.append(np.packbits((sig & np.uint64(1)).astype(np.uint8)).view(np.int64))
             else:
                 keys.append(np.zeros(0, dtype=np.uint64))
-                bits.append(np.zeros(2, dtype=np.int64))
+            bits.append(parity(s))
         digests = np.array(digests, dtype=np.uint64).view(np.int64)
-        bits = np.array(bits)
+        every = np.arange(len(bits) + 1, dtype=np.int32) * PARITY_WORDS
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array(n, pa.int64()),
             pa.array(digests[:, 0]), pa.array(digests[:, 1]),
             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
-            pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-            names=["id", "n_shingles", "digest_a", "digest_b", "buckets", "bits_a", "bits_b"])
+            pa.ListArray.from_arrays(pa.array(every), pa.array(np.concatenate(bits)))],
+            names=["id", "n_shingles", "digest_a", "digest_b", "buckets", "parity"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +129,15 @@ def _linked(min_percent: int):
     return check
 
 
+def _may_match(a: str, b: str, min_percent: int) -> Column:
+    """What similar sets fulfil for certain, by their sizes and parity bits."""
+    apart = sum((F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i))))
+                 for i in range(PARITY_WORDS)), F.lit(0))
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return ((100 * F.least(n, m) >= min_percent * F.greatest(n, m))
+            & ((100 + min_percent) * apart <= (100 - min_percent) * (n + m)))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (u, v) whose whole shingle sets are similar enough."""
     pairs = cut(pairs.distinct())
@@ -132,14 +148,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame
     return cut(both.select("u", "v", "set_u", "set_v").mapInArrow(_linked(min_percent), "u long, v long"))
 
 
-def _may_match(a: str, b: str, min_percent: int) -> Column:
-    """What similar sets must fulfil, from sizes and signature bits alone."""
-    apart = (F.bit_count(F.col(f"{a}.bits_a").bitwiseXOR(F.col(f"{b}.bits_a")))
-             + F.bit_count(F.col(f"{a}.bits_b").bitwiseXOR(F.col(f"{b}.bits_b"))))
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (apart <= MOST_BITS_APART) & (100 * F.least(n, m) >= min_percent * F.greatest(n, m))
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                           min_percent: int = 75) -> DataFrame:
     """Returns ``id``, ``n_shingles`` and ``component_id`` for every row.
@@ -153,29 +161,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     features = cut(docs.mapInArrow(
-        _features, "id long, n_shingles long, digest_a long, digest_b long, buckets array<long>, bits_a long, bits_b long"))
+        _features, "id long, n_shingles long, digest_a long, digest_b long, buckets array<long>, parity array<long>"))
     digest = ["digest_a", "digest_b"]
     worded = features.filter("n_shingles > 0 AND id IS NOT NULL")
     classes = cut(worded.groupBy(*digest).agg(F.min("id").alias("first")))  # one for each distinct set
+    distinct = features.join(classes.select(*digest, F.col("first").alias("id")), [*digest, "id"], "left_semi")
+    sketches = distinct.select("id", "n_shingles", "parity")
 
-    entries = (features.join(classes.select(*digest, F.col("first").alias("id")), [*digest, "id"], "left_semi")
-               .select("id", "n_shingles", "bits_a", "bits_b", F.explode_outer("buckets").alias("bucket")).distinct())
+    entries = distinct.select("id", F.explode_outer("buckets").alias("bucket"))
     shared = cut(entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
-    entries = cut(entries.join(shared, "bucket"))
+    entries = cut(entries.join(shared, "bucket").distinct())
     reach = entries.groupBy("id").agg(F.sum("members").alias("reach"))
-    hubs = cut(entries.join(reach, "id").groupBy("bucket").agg(
-        F.max(F.struct("reach", "id", "n_shingles", "bits_a", "bits_b")).alias("hub")).select("bucket", "hub.*"))
+    hubs = cut(entries.join(reach, "id").groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("hub"))
+               .select("bucket", F.col("hub.id").alias("u")))
+    stars = entries.join(hubs, "bucket").filter("id != u").select("u", F.col("id").alias("v")).distinct()
     links = _confirmed(
-        entries.alias("e").join(hubs.alias("h"), (F.col("e.bucket") == F.col("h.bucket"))
-                                & (F.col("e.id") != F.col("h.id")) & _may_match("e", "h", min_percent))
-        .select(F.col("h.id").alias("u"), F.col("e.id").alias("v")), docs, min_percent)
+        stars.join(sketches.alias("a"), F.col("u") == F.col("a.id"))
+        .join(sketches.alias("b"), F.col("v") == F.col("b.id"))
+        .filter(_may_match("a", "b", min_percent)).select("u", "v"), docs, min_percent)
     groups = connected_components(links)
 
     # Members of one bucket that the hubs left in different groups.
-    placed = (entries.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = (entries.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("label", F.coalesce("label", "id")))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a < b")
-    placed = cut(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
+    placed = cut(placed.join(mixed.select("bucket"), "bucket", "left_semi").join(sketches, "id"))
     rest = _confirmed(
         placed.alias("a").join(placed.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
                                & (F.col("a.label") < F.col("b.label")) & _may_match("a", "b", min_percent))
