@@ -127,13 +127,16 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str | None) -> Node:
-    """Parse a page into a tree; never raises on malformed markup."""
-    builder = _TreeBuilder()
-    try:
-        builder.feed(html or "")
-        builder.close()
-    except Exception:
-        pass
+    """Parse a whole page into a tree.  The parser rejects some malformed
+    declarations; a page with one is read again with declarations as text."""
+    for source in (html or "", (html or "").replace("<!", "&lt;!")):
+        builder = _TreeBuilder()
+        try:
+            builder.feed(source)
+            builder.close()
+            break
+        except AssertionError:
+            continue
     return builder.root
 
 

@@ -1,29 +1,11 @@
-"""Join and partitioning helpers: size-checked broadcasts, key lookups and
-spreading small inputs over all cores."""
+"""Join and partitioning helpers: key lookups and spreading small inputs over
+all cores.  How a join runs is left to Catalyst and adaptive execution."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
-
-    Reads at most ``limit + 1`` rows, so the check itself stays cheap on a
-    large table.
-    """
-    return df.limit(limit + 1).count() <= limit
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a side proven small; otherwise leave the choice to
-    Catalyst and adaptive execution (sort-merge with skew splitting)."""
-    return F.broadcast(df) if bounded(df, limit) else df
-
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a small input over every core before CPU-heavy per-row work

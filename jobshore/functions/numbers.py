@@ -14,9 +14,10 @@ GROUPED_INT = "[0-9]{1,3}(?:[  ][0-9]{3})*"
 def grouped_integers(c) -> Column:
     """Integers written in a text, left to right, allowing a space or NBSP as
     thousands separator: ``1 001 à 5 000`` gives [1001, 5000] and the
-    ungrouped ``1946`` gives [194, 6].  Null gives an empty list."""
+    ungrouped ``1946`` gives [194, 6].  Null gives an empty list;
+    a number beyond a bigint is null."""
     found = F.regexp_extract_all(F.coalesce(col_(c), F.lit("")), F.lit(GROUPED_INT), 0)
-    return F.transform(found, lambda x: F.regexp_replace(x, "[  ]", "").cast("bigint"))
+    return F.transform(found, lambda x: F.regexp_replace(x, "[  ]", "").try_cast("bigint"))
 
 
 def parse_decimal(c) -> Column:

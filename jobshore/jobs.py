@@ -19,6 +19,15 @@ from .plans.star import OfferModel, ReviewModel
 from .sources.lake import Lake
 
 
+def _written(spark, table: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Writes a table under ``out`` (by default a new folder beside the
+    checkpoints), replacing an earlier version, and returns it as written."""
+    from .session import work_dir
+    path = f"{out or work_dir(spark, 'tables')}/{name}"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def offer_model(spark: SparkSession, root: str) -> OfferModel:
     lake = Lake(spark, root)
     return OfferModel(lake.stg_offers, lake.stg_companies, lake.stg_sectors, lake.stg_cities,
@@ -212,10 +221,10 @@ def top_con_words(spark, root, extra_stop_words=()) -> DataFrame:
     return Q.top_words(review_keywords(spark, root), "inconvenient_mots", extra_stop_words=extra_stop_words)
 
 
-def clean_reviews(spark, root) -> DataFrame:
-    """The cleaned review fact (counts in ``BLANK_REVIEW_COUNTS['clean_reviews']``)."""
-    return R.clean_reviews(Lake(spark, root).stg_reviews, french_stop_words(),
-                           observation=_observation("clean_reviews"))
+def clean_reviews(spark, root, out: str | None = None) -> DataFrame:
+    """The cleaned review fact, written as ``f_avis`` (counts in ``BLANK_REVIEW_COUNTS['clean_reviews']``)."""
+    return _written(spark, R.clean_reviews(Lake(spark, root).stg_reviews, french_stop_words(),
+                                           observation=_observation("clean_reviews")), out, "f_avis")
 
 
 def load_typed_reviews(spark, root) -> DataFrame:
@@ -225,9 +234,14 @@ def load_typed_reviews(spark, root) -> DataFrame:
 
 # Dimension cleaning jobs ----------------------------------------------------------------
 
-def clean_companies(spark, root) -> DataFrame:
-    """The cleaned company dimension with repaired sector keys and size categories."""
-    return K.clean_companies(Lake(spark, root).stg_companies)
+def clean_companies(spark, root, out: str | None = None) -> DataFrame:
+    """The cleaned company dimension with repaired sector keys and size
+    categories, written as ``d_entreprise``; ``d_secteur`` is written beside
+    it with the unknown sector those keys may name."""
+    from .session import work_dir
+    lake, out = Lake(spark, root), out or work_dir(spark, "tables")
+    _written(spark, K.ensure_unknown_member(lake.stg_sectors), out, "d_secteur")
+    return _written(spark, K.clean_companies(lake.stg_companies), out, "d_entreprise")
 
 
 def size_category_by_rule(spark, root) -> DataFrame:
@@ -244,9 +258,9 @@ def size_numbers(spark, root) -> DataFrame:
     return df.select("id_entreprise", "taille", grouped_integers("taille").alias("nombres"))
 
 
-def clean_offers(spark, root) -> DataFrame:
-    """The cleaned offer fact with day-first posting dates."""
-    return O.clean_offers(Lake(spark, root).stg_offers)
+def clean_offers(spark, root, out: str | None = None) -> DataFrame:
+    """The cleaned offer fact with day-first posting dates, written as ``f_offres``."""
+    return _written(spark, O.clean_offers(Lake(spark, root).stg_offers), out, "f_offres")
 
 
 def fold_city_accents(spark, root) -> DataFrame:
@@ -274,14 +288,14 @@ def resolve_city_postcodes(spark, root) -> DataFrame:
     return C.resolve_city_postcodes(Lake(spark, root).stg_cities)
 
 
-def mask_invalid_cities(spark, root) -> DataFrame:
-    """The cleaned city dimension, non-places marked unknown."""
-    return C.clean_cities(Lake(spark, root).stg_cities)
+def mask_invalid_cities(spark, root, out: str | None = None) -> DataFrame:
+    """The cleaned city dimension, non-places marked unknown; written as ``d_ville``."""
+    return _written(spark, C.clean_cities(Lake(spark, root).stg_cities), out, "d_ville")
 
 
-def clean_cities(spark, root) -> DataFrame:
-    """The cleaned city dimension (id_ville, ville, pays), every id kept."""
-    return C.clean_cities(Lake(spark, root).stg_cities)
+def clean_cities(spark, root, out: str | None = None) -> DataFrame:
+    """The cleaned city dimension (id_ville, ville, pays), every id kept; written as ``d_ville``."""
+    return _written(spark, C.clean_cities(Lake(spark, root).stg_cities), out, "d_ville")
 
 
 # Pages, landing and the curated store ----------------------------------------------------
@@ -345,12 +359,13 @@ def nest_page_reviews(spark, root) -> DataFrame:
     return nest_reviews_json(X.extract_pages(pages))
 
 
-def unpivot_page_records(spark, root) -> DataFrame:
-    """Landed pages as curated attribute rows, with their page path."""
+def unpivot_page_records(spark, root, out: str | None = None) -> DataFrame:
+    """Landed pages as curated attribute rows, with their page path; written
+    as ``curated``."""
     from .operators.reshape import curate_pages
     from .sources.pages import manifest_pages as manifest
     lake = Lake(spark, root)
-    return curate_pages(manifest(lake.web_pages, lake.landing_log))
+    return _written(spark, curate_pages(manifest(lake.web_pages, lake.landing_log)), out, "curated")
 
 
 def curate_landed_pages(spark, root) -> DataFrame:
@@ -463,10 +478,11 @@ def company_clusters(spark, root, threshold: float = 0.85) -> DataFrame:
     return cluster_pairs(Lake(spark, root).stg_companies, threshold=threshold)
 
 
-def company_id_mapping(spark, root, threshold: float = 0.85) -> DataFrame:
-    """For each removed duplicate company, the id kept in its place."""
+def company_id_mapping(spark, root, threshold: float = 0.85, out: str | None = None) -> DataFrame:
+    """For each removed duplicate company, the id kept in its place; written
+    as ``company_id_mapping``."""
     from .operators.matching import dedupe
-    return dedupe(Lake(spark, root).stg_companies, threshold)[1]
+    return _written(spark, dedupe(Lake(spark, root).stg_companies, threshold)[1], out, "company_id_mapping")
 
 
 def company_cluster_report(spark, root, threshold: float = 0.85) -> DataFrame:
@@ -475,10 +491,45 @@ def company_cluster_report(spark, root, threshold: float = 0.85) -> DataFrame:
     return cluster_report(dedupe(Lake(spark, root).stg_companies, threshold)[2])
 
 
-def dedupe_companies(spark, root, threshold: float = 0.85) -> DataFrame:
-    """The company dimension without merged duplicates."""
-    from .operators.matching import dedupe
-    return dedupe(Lake(spark, root).stg_companies, threshold)[0]
+def dedupe_companies(spark, root, threshold: float = 0.85, out: str | None = None) -> DataFrame:
+    """The company dimension without merged duplicates, written as
+    ``d_entreprise`` beside the id mapping and both facts on the kept ids."""
+    from .operators.matching import drop_merged_rows
+    from .session import work_dir
+    out = out or work_dir(spark, "tables")
+    remap_company_keys(spark, root, threshold, out)
+    mapping = spark.read.parquet(f"{out}/company_id_mapping")
+    return _written(spark, drop_merged_rows(Lake(spark, root).stg_companies, mapping), out, "d_entreprise")
+
+
+def remap_company_keys(spark, root, threshold: float = 0.85, out: str | None = None) -> DataFrame:
+    """Both facts pointed at the companies kept by duplicate matching, written
+    as ``f_offres`` and ``f_avis``; returns their rows and replaced keys."""
+    from pyspark.sql import Observation
+
+    from .operators.matching import remap_foreign_keys
+    from .session import work_dir
+    lake, out = Lake(spark, root), out or work_dir(spark, "tables")
+    mapping = company_id_mapping(spark, root, threshold, out)
+    rows = []
+    for name, fact in (("f_offres", lake.stg_offers), ("f_avis", lake.stg_reviews)):
+        seen = Observation()
+        written = _written(spark, remap_foreign_keys(fact, mapping, observation=seen), out, name)
+        rows.append((name, written.count(), seen.get["replaced"]))
+    return spark.createDataFrame(rows, "table_name string, row_count long, nb_remplacements long")
+
+
+def check_warehouse_keys(spark, root, out: str | None = None) -> DataFrame:
+    """Missing and orphan keys between the staged tables; rows with an orphan
+    key are written to ``quarantine/<table>``."""
+    from .operators.integrity import check_keys
+    from .session import work_dir
+    return check_keys(Lake(spark, root), f"{out or work_dir(spark, 'tables')}/quarantine")
+
+
+def offer_growth_by_period(spark, root) -> DataFrame:
+    """Offers by quarter, month and day against the same period a year earlier."""
+    return Q.offer_growth_by_period(offer_model(spark, root))
 
 
 # Landing and publishing ------------------------------------------------------------------

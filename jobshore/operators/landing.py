@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.pages import LANDING_ROUTES, file_name, route
@@ -61,9 +62,24 @@ def format_ts(ts: dt.datetime | str | None) -> str:
     return ts if isinstance(ts, str) else ts.strftime(TIMESTAMP_FORMAT)
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_landed_pages(landed: DataFrame, landing_root: str) -> None:
-    """Copy landed pages unchanged, partitioned by site and kind folder."""
+    """Copy landed pages unchanged, partitioned by site and kind folder.
+    Pages already there, from a run that stopped before its log was written,
+    are not copied again."""
     parts = F.split(F.col("route"), "/")
+    there = stored(landed.sparkSession, landing_root)
+    if there is not None:
+        landed = landed.join(there.select(F.col("path").alias("target_path")), "target_path", "left_anti")
     (landed.select(F.col("target_path").alias("path"), "html",
                    parts.getItem(0).alias("site"), parts.getItem(1).alias("kind"))
      .write.mode("append").partitionBy("site", "kind").parquet(landing_root))
@@ -87,8 +103,12 @@ def land_pages(pages: DataFrame, log: DataFrame, ts=None, landing_root: str | No
     rows are appended to that log table.  Before writing, the small table of
     new files and their ids (no page content) is checkpointed, so the copy,
     the log and the returned rows agree even if ``log`` is the table being
-    appended to.
+    appended to.  Rows that earlier runs appended to a Parquet log at
+    ``log_path`` count as logged, so a second run adds nothing.
     """
+    earlier = stored(pages.sparkSession, log_path) if log_path is not None and log_format == "parquet" else None
+    if earlier is not None:
+        log = log.select("object_id", "colonne", "valeur").unionByName(earlier.select("object_id", "colonne", "valeur"))
     landed = new_landings(pages, log)
     if landing_root is not None or log_path is not None:
         from ..session import checkpoint_dir

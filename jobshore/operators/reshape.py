@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
 from .extract import extract_pages
+from ..sources.pages import classify
 from .keys import assign_ids
 
 # Attributes per page kind, in the order the curated store lists them.
@@ -34,10 +35,10 @@ REVIEW_FIELD_KEYS = {
 }
 
 
-def nest_reviews_json(extracted: DataFrame) -> DataFrame:
-    """``(path, avis)`` per review page: a JSON object ``avis_1 … avis_n`` in
-    position order; ``"`` removed from values, null fields ``NULL``, author
-    fields left out, ``{}`` without reviews."""
+def reviews_json(extracted: DataFrame) -> Column:
+    """A page's reviews as one JSON object ``avis_1 … avis_n`` in position
+    order; ``"`` removed from values, null fields ``NULL``, author fields left
+    out, ``{}`` without reviews."""
     def clean(v: Column) -> Column:
         return F.coalesce(F.regexp_replace(v, '"', ""), F.lit("NULL"))
 
@@ -45,18 +46,30 @@ def nest_reviews_json(extracted: DataFrame) -> DataFrame:
         F.coalesce(F.col("avis_items"), F.array().cast(extracted.schema["avis_items"].dataType)),
         lambda x: F.struct(F.concat(F.lit("avis_"), (x["position"] + 1).cast("string")).alias("key"),
                            F.struct(*[clean(x[f]).alias(f) for f in NESTED_REVIEW_FIELDS]).alias("value")))
-    return extracted.select("path", F.to_json(F.map_from_entries(entries)).alias("avis"))
+    return F.to_json(F.map_from_entries(entries))
+
+
+def nest_reviews_json(extracted: DataFrame) -> DataFrame:
+    """``(path, avis)`` per review page (see ``reviews_json``)."""
+    return extracted.select("path", reviews_json(extracted).alias("avis"))
 
 
-def unpivot_to_eav(extracted: DataFrame) -> DataFrame:
+def number_pages(pages: DataFrame) -> DataFrame:
+    """``(path, object_id)`` for pages of a known kind: profiles first, then
+    offers, then review pages.  Reads no page content."""
+    rank = F.when(F.col("kind") == KIND_ORDER[0], 0).when(F.col("kind") == KIND_ORDER[1], 1).otherwise(2)
+    known = pages.filter(F.col("kind").isin(*KIND_ORDER)).select("path", rank.alias("__page_rank"))
+    return assign_ids(known, "object_id", ["path"], group_rank="__page_rank").select("path", "object_id")
+
+
+def unpivot_to_eav(extracted: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The curated attribute store ``(object_id, type_fichier, colonne,
     valeur, path)`` from extracted pages: one object per page of a known
-    kind, profiles numbered first, then offers, then review pages."""
-    pages = extracted.filter(F.col("kind").isin(*KIND_ORDER))
-    rank = F.when(F.col("kind") == KIND_ORDER[0], 0).when(F.col("kind") == KIND_ORDER[1], 1).otherwise(2)
-    nested = nest_reviews_json(pages.filter(F.col("kind") == "GLASSDOOR_AVIS"))
-    pages = pages.join(nested, "path", "left")
-    numbered = assign_ids(pages.withColumn("__rank", rank), "object_id", ["path"], group_rank="__rank")
+    kind.  ``ids`` are the pages' numbers (``number_pages``); with ids made
+    from the pages themselves, not from ``extracted``, each page is parsed
+    once."""
+    pages = extracted.filter(F.col("kind").isin(*KIND_ORDER)).withColumn("avis", reviews_json(extracted))
+    numbered = pages.join(ids if ids is not None else number_pages(extracted), "path")
     source = {"GLASSDOOR_SOC": lambda a: F.col(f"soc_{a}"),
               "LINKEDIN_EMP": lambda a: F.col(f"emp_{a}"),
               "GLASSDOOR_AVIS": lambda a: F.col("avis") if a == "avis" else F.col(f"avis_{a}")}
@@ -71,7 +84,8 @@ def unpivot_to_eav(extracted: DataFrame) -> DataFrame:
 
 def curate_pages(pages: DataFrame) -> DataFrame:
     """Landed pages to the curated attribute store (extraction + unpivot)."""
-    return unpivot_to_eav(extract_pages(pages))
+    pages = pages.select("path", classify("path").alias("kind"), "html").filter(F.col("kind").isin(*KIND_ORDER))
+    return unpivot_to_eav(extract_pages(pages), number_pages(pages))
 
 
 def with_table_order(eav: DataFrame) -> DataFrame:
@@ -109,7 +123,11 @@ def explode_reviews_json(wide: DataFrame) -> DataFrame:
     missing, invalid or non-object JSON gives no rows.  Each field takes the
     first non-empty value among its accepted keys; ``NULL`` becomes null.
     """
-    doc = F.from_json(F.col("avis"), "map<string,string>")
+    # As the only element of an array, text that goes on after a first object
+    # (an ``avis`` stored twice) is told apart from one whole object.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.size(F.from_json(F.concat(F.lit("["), "avis", F.lit("]")), "array<string>", strict)) == 1
+    doc = F.when(whole, F.from_json(F.col("avis"), "map<string,string>", strict))
     # Each member is parsed once; it counts when its text is a JSON object.
     parsed = F.transform(F.map_entries(doc), lambda e: F.struct(
         e["key"].alias("key"), e["value"].alias("value"),

@@ -235,3 +235,34 @@ def top_words(keywords: DataFrame, col: str, k: int = 50, extra_stop_words=()) -
     if extra:
         words = words.filter(~F.lower(F.col("mot")).isin(extra))
     return rank_top(words, k)
+
+
+def offer_growth_by_period(model: OfferModel, filters: Filters | None = None) -> DataFrame:
+    """Offers per quarter, month and day against the same period one calendar
+    year earlier; ``debut`` is the period's first day.
+
+    A day's counterpart is the same date a year before, 28 February for
+    29 February.  Periods in the years from the first to the last dated offer
+    appear when they or their counterpart have offers; a missing count is
+    null.  Days are counted once, and everything else is made from them.
+    """
+    days = model.counts(["date_offre"], filters, dated_only=True)
+    periods = days.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("niveau"), F.to_date(F.date_trunc(unit, "date_offre")).alias("debut"),
+                 F.col("nb_offres").alias("n"))
+        for name, unit in (("trimestre", "quarter"), ("mois", "month"), ("jour", "day"))])))
+    current = periods.groupBy("niveau", "debut").agg(F.sum("n").alias("n"))
+    # The periods whose counterpart this one is: one, none or, for the last
+    # day of a February before a leap year, two.
+    next_year = F.add_months("debut", 12)
+    later = F.filter(F.array(next_year, F.date_add(next_year, 1)),
+                     lambda d: (F.add_months(d, -12) == F.col("debut"))
+                     & ((F.col("niveau") == "jour") | (F.dayofmonth(d) == 1)))
+    none = F.lit(None).cast("long")
+    stacked = current.select("niveau", "debut", F.col("n").alias("c"), none.alias("p")).unionByName(
+        current.select("niveau", F.explode(later).alias("debut"), none.alias("c"), F.col("n").alias("p")))
+    both = stacked.groupBy("niveau", "debut").agg(F.max("c").alias("nb_offres"), F.max("p").alias("nb_offres_prec"))
+    years = days.agg(F.min(F.year("date_offre")).alias("__first"), F.max(F.year("date_offre")).alias("__last"))
+    return (both.join(F.broadcast(years), F.year("debut").between(F.col("__first"), F.col("__last")))
+            .select("niveau", "debut", "nb_offres", "nb_offres_prec",
+                    _growth(F.col("nb_offres"), F.col("nb_offres_prec")).alias("croissance")))

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import leading_iso_date
-from ..functions.joins import small_side
 from ..functions.numbers import repaired_id
 
 # Label columns of the model and the fact key each one hangs from.
@@ -59,7 +58,7 @@ def company_dimension(companies: DataFrame, sectors: DataFrame | None, need_sect
     dim = companies.select("id_entreprise", "nom_entreprise", *extra,
                            repaired_id("id_secteur").alias("__sector_key"))
     if need_sector:
-        sec = small_side(sectors.select(F.col("id_secteur").alias("__sector_key"), "secteur"))
+        sec = sectors.select(F.col("id_secteur").alias("__sector_key"), "secteur")
         dim = dim.join(sec, "__sector_key", "left")
     return dim.drop("__sector_key")
 
@@ -87,7 +86,7 @@ class OfferModel:
         if "ville" in needed:
             df = df.join(self.cities.select("id_ville", "ville"), "id_ville", "left")
         if "type_poste" in needed:
-            df = df.join(small_side(self.job_types.select("id_type_poste", "type_poste")),
+            df = df.join(self.job_types.select("id_type_poste", "type_poste"),
                          "id_type_poste", "left")
         return df
 
@@ -149,7 +148,7 @@ class ReviewModel:
     def distinct_ratings(self, by: Sequence[str], filters: Filters | None = None) -> DataFrame:
         """``by`` plus each distinct rating value reached by the selected reviews."""
         pairs = self.reviews.filter(F.col("id_note").isNotNull()).select("id_entreprise", "id_note").distinct()
-        rated = pairs.join(small_side(self.ratings.select("id_note", "note")), "id_note")
+        rated = pairs.join(self.ratings.select("id_note", "note"), "id_note")
         return self._company_filtered(rated, by, filters).select(*by, "note").distinct()
 
     def avg_distinct_rating(self, by: Sequence[str], filters: Filters | None = None,

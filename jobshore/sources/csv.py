@@ -11,32 +11,45 @@ from ..functions.dates import day_first_date
 from ..functions.text import strip_ws
 
 _EXTRA = "__extra_field"
-# Code page 1252 is read as ISO-8859-1 (identical for the ASCII files it is used on).
-ENCODINGS = {"windows-1252": "ISO-8859-1", "cp1252": "ISO-8859-1"}
+# Spark doesn't read code page 1252.  It is ISO-8859-1 but for the bytes 0x80
+# to 0x9F, whose characters are put in afterwards.
+CODE_PAGE_1252 = ("windows-1252", "cp1252")
+_BYTES = [b for b in range(0x80, 0xA0) if bytes([b]).decode("cp1252", "ignore")]
+_FROM, _TO = "".join(map(chr, _BYTES)), bytes(_BYTES).decode("cp1252")
 
 
 def scan_csv_strings(spark: SparkSession, path: str, drop_long_rows: bool = True,
-                     sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+                     sep: str = ",", encoding: str = "UTF-8", observation=None) -> DataFrame:
     """Every column as text, headers trimmed, ``NULL`` kept as text, empty
-    fields null.  Rows with more fields than the header are dropped when
-    ``drop_long_rows``; short rows are padded with nulls."""
-    enc = ENCODINGS.get(encoding.lower(), encoding)
+    fields null.  Short rows are padded with nulls.  Rows with more fields than
+    the header are dropped when ``drop_long_rows``, else keep the header's;
+    an ``Observation`` counts them as ``long_rows``."""
+    recode = encoding.lower() in CODE_PAGE_1252
+    enc = "ISO-8859-1" if recode else encoding
     opts = {"header": "true", "multiLine": "true", "escape": '"', "sep": sep, "encoding": enc}
     header = spark.read.options(**opts).csv(path).columns
     names = [h.strip() for h in header]
     schema = T.StructType([T.StructField(f"__c{i}", T.StringType()) for i in range(len(names))]
                           + [T.StructField(_EXTRA, T.StringType())])
     df = spark.read.options(**opts, mode="PERMISSIVE").schema(schema).csv(path)
+    if observation is not None:
+        df = df.observe(observation, F.count_if(F.col(_EXTRA).isNotNull()).alias("long_rows"))
     if drop_long_rows:
         df = df.filter(F.col(_EXTRA).isNull())
-    return df.select([F.col(f"__c{i}").alias(n) for i, n in enumerate(names)])
+    if recode:
+        names = [n.translate(str.maketrans(_FROM, _TO)) for n in names]
+
+    def value(i: int):
+        return F.translate(f"__c{i}", _FROM, _TO) if recode else F.col(f"__c{i}")
+
+    return df.select([value(i).alias(n) for i, n in enumerate(names)])
 
 
 def scan_csv_typed(spark: SparkSession, path: str, types: dict[str, str], sep: str = ",",
-                   encoding: str = "UTF-8") -> DataFrame:
+                   encoding: str = "UTF-8", observation=None) -> DataFrame:
     """Typed read: ``long``, ``double``, ``string`` or ``date`` (day-first
     ``d/M/yyyy``) per column; failed casts become null."""
-    df = scan_csv_strings(spark, path, sep=sep, encoding=encoding)
+    df = scan_csv_strings(spark, path, sep=sep, encoding=encoding, observation=observation)
     cols = []
     for name in df.columns:
         kind = types.get(name, "string")

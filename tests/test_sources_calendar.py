@@ -80,3 +80,14 @@ def test_warehouse_csv_sink(spark, scratch):
     assert counts == {n: 2 for n in TABLES}
     back = spark.read.option("header", True).csv(scratch + "/wh/d_ville").orderBy("k").collect()
     assert [(r.k, r.v) for r in back] == [("1", "a,b"), ("2", None)]
+
+
+def test_code_page_1252_and_long_row_count(spark, scratch):
+    from pyspark.sql import Observation
+    path = os.path.join(scratch, "g.csv")
+    with open(path, "w", encoding="cp1252") as f:
+        f.write("id,texte\n1,“10 €”\n2,a,b\n")
+    seen = Observation()
+    rows = scan_csv_strings(spark, path, encoding="windows-1252", observation=seen).collect()
+    assert [tuple(r) for r in rows] == [("1", "“10 €”")]
+    assert seen.get == {"long_rows": 1}
