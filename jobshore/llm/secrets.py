@@ -116,7 +116,7 @@ def _judge(model, least_margin: float):
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", samples: DataFrame | None = None,
-                 least_margin: float = 0.75) -> DataFrame:
+                 least_margin: float = 0.5) -> DataFrame:
     """Returns ``id`` and ``secrets`` for every row: start, kind (a position
     in ``KINDS``) and exclusive end in characters, ordered by start.
 
