@@ -25,7 +25,7 @@ SPACE = "▁"
 # No piece has a space after another character, so no merge crosses from a
 # word to the spaces behind it: words can be encoded one by one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS, CACHED_LENGTH = 300_000, 40
+CACHED_WORDS, CACHED_LENGTH = 500_000, 40
 
 
 class Vocabulary:

@@ -28,7 +28,7 @@ from jobshore.session import ship_package
 BLOCK = 1024
 FITTING = 0.9  # share of a block's ids that the packed width must hold
 FILE_IDS = 16 << 20  # a file is closed when it has this many ids
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 BLOCK_INDEX = np.dtype([("start", "<u8"), ("least", "<u4"), ("exceptions", "<u2"), ("width", "u1")])
 DOC_INDEX = np.dtype([("id", "<i8"), ("ids", "<u8"), ("known", "u1")])
@@ -112,10 +112,11 @@ class WordTokenizer:
         self.older_words: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.words) + len(words) > CACHED_WORDS:
+        """Makes sure that all these words are in ``self.words``."""
+        if len(self.words) > CACHED_WORDS:  # words not met since the last time are forgotten
             self.older_words, self.words = self.words, {}
         new = []
-        for word in words:
+        for word in words.difference(self.words):
             known = self.older_words.get(word)
             if known is None:
                 new.append(word)
@@ -128,7 +129,7 @@ class WordTokenizer:
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids, from its UTF-8 bytes; only ASCII white space divides words."""
         split = [(t or b"").split() for t in texts]
-        self._learn({w for words in split for w in words}.difference(self.words))
+        self._learn({w for words in split for w in words})
         known = self.words
         return [b"".join([known[w] for w in words]) for words in split]
 

@@ -155,6 +155,15 @@ def test_token_files_equal_the_library(odd_docs, tokenizers, scratch, spark):
         start += len(ids)
 
 
+def test_forgotten_words_are_learned_again(tokenizers, monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 3)
+    with open(f"{tokenizers}/word_bpe_49k.json", encoding="utf-8") as f:
+        coder = token_files.WordTokenizer(f.read())
+    values = [b"one two three", b"four five", b"two six one", b"seven one", b"four two"]
+    whole = [coder.tokenizer.encode(v.decode(), add_special_tokens=False).ids for v in values]
+    assert [np.frombuffer(coder.encode([v])[0], coder.kind).tolist() for v in values] == whole
+
+
 def test_secret_formats_and_random_strings(spark, odd_docs):
     # All made up for the test: no real credentials.
     rng = random.Random(10)
