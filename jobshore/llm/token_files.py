@@ -29,6 +29,7 @@ BLOCK = 1024
 FITTING = 0.9  # share of a block's ids that the packed width must hold
 FILE_IDS = 16 << 20  # a file is closed when it has this many ids
 CACHED_WORDS = 600_000
+LEARNED_AT_ONCE = 20_000  # words for each call of the tokenizer, which bounds its memory
 
 BLOCK_INDEX = np.dtype([("start", "<u8"), ("least", "<u4"), ("exceptions", "<u2"), ("width", "u1")])
 DOC_INDEX = np.dtype([("id", "<i8"), ("ids", "<u8"), ("known", "u1")])
@@ -105,6 +106,8 @@ class WordTokenizer:
     long as the tokenizer never joins characters across white space."""
 
     def __init__(self, definition: str):
+        # A task has one core: threads of the tokenizer would only wait for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -122,9 +125,11 @@ class WordTokenizer:
                 new.append(word)
             else:
                 self.words[word] = known
-        texts = [word.decode() for word in new]
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.words[word] = np.array(coded.ids, dtype=self.kind).tobytes()
+        for i in range(0, len(new), LEARNED_AT_ONCE):
+            some = new[i:i + LEARNED_AT_ONCE]
+            texts = [word.decode() for word in some]
+            for word, coded in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                self.words[word] = np.array(coded.ids, dtype=self.kind).tobytes()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids, from its UTF-8 bytes; only ASCII white space divides words."""
