@@ -26,6 +26,7 @@ FILE_BYTES = 64 << 20  # a file is closed when its compressed records reach this
 DATE = "2020-01-01T00:00:00Z"  # of captures without a time
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
+CAPTURES = ("response", "revisit", "resource")
 RECORD = ("record_id string, type string, concurrent_to array<string>, uri string, date string, "
           "payload_digest string, refers_to string, payload_bytes long, payload binary, http_head string")
 
@@ -149,38 +150,43 @@ def _records(data: memoryview) -> Iterator[tuple[dict[str, list[str]], bytes]]:
             return  # a record cut off at the file's end is left out
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([
-        *[(n, pa.string()) for n in ("record_id", "type")], ("concurrent_to", pa.list_(pa.string())),
-        *[(n, pa.string()) for n in ("uri", "date", "payload_digest", "refers_to")],
-        ("payload_bytes", pa.int64()), ("payload", pa.binary()), ("http_head", pa.string())])
-    for batch in batches:
-        for content in batch.column("content"):
-            rows, size = [], 0
-            for headers, block in _records(memoryview(content.as_buffer())):
-                def first(name: str) -> str | None:
-                    return headers.get(name, [None])[0]
-
-                head, payload, length = None, block, len(block)
-                if (first("content-type") or "").startswith("application/http"):
-                    raw, _, payload = block.partition(b"\r\n\r\n")
-                    head, length = raw.decode(errors="replace"), len(payload)
-                    if first("warc-type") == "revisit":  # the head tells the payload's length
-                        payload = None
-                        length = next((int(line.split(":")[1]) for line in head.split("\r\n")
-                                       if line.lower().startswith("content-length:")), None)
-                rows.append({
-                    "record_id": (first("warc-record-id") or "").strip("<>"), "type": first("warc-type"),
-                    "concurrent_to": [v.strip("<>") for v in headers.get("warc-concurrent-to", [])],
-                    "uri": first("warc-target-uri"), "date": first("warc-date"),
-                    "payload_digest": (first("warc-payload-digest") or "").rpartition(":")[2] or None,
-                    "refers_to": (first("warc-refers-to") or "").strip("<>") or None,
-                    "payload_bytes": length, "payload": payload, "http_head": head})
-                size += len(block)
-                if size >= 8 << 20:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
+def _read(payloads: bool):
+    """Reads archives into ``RECORD`` rows; without ``payloads``, captures come without theirs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([
+            *[(n, pa.string()) for n in ("record_id", "type")], ("concurrent_to", pa.list_(pa.string())),
+            *[(n, pa.string()) for n in ("uri", "date", "payload_digest", "refers_to")],
+            ("payload_bytes", pa.int64()), ("payload", pa.binary()), ("http_head", pa.string())])
+        for batch in batches:
+            for content in batch.column("content"):
+                rows, size = [], 0
+                for headers, block in _records(memoryview(content.as_buffer())):
+                    def first(name: str) -> str | None:
+                        return headers.get(name, [None])[0]
+
+                    head, payload, length = None, block, len(block)
+                    if (first("content-type") or "").startswith("application/http"):
+                        raw, _, payload = block.partition(b"\r\n\r\n")
+                        head, length = raw.decode(errors="replace"), len(payload)
+                        if first("warc-type") == "revisit":  # the head tells the payload's length
+                            payload = None
+                            length = next((int(line.split(":")[1]) for line in head.split("\r\n")
+                                           if line.lower().startswith("content-length:")), None)
+                    if not payloads and first("warc-type") in CAPTURES:
+                        payload = head = None
+                    rows.append({
+                        "record_id": (first("warc-record-id") or "").strip("<>"), "type": first("warc-type"),
+                        "concurrent_to": [v.strip("<>") for v in headers.get("warc-concurrent-to", [])],
+                        "uri": first("warc-target-uri"), "date": first("warc-date"),
+                        "payload_digest": (first("warc-payload-digest") or "").rpartition(":")[2] or None,
+                        "refers_to": (first("warc-refers-to") or "").strip("<>") or None,
+                        "payload_bytes": length, "payload": payload, "http_head": head})
+                    size += len(payload or b"") + 1000  # its headers
+                    if size >= 8 << 20:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema)
+    return run
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,11 +199,14 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_package(spark)
     stored = spark.read.format("binaryFile").option("pathGlobFilter", "[!_]*.warc*").load(folder)
-    records = stored.select("content").mapInArrow(_read, RECORD)
-    captures = records.filter(F.col("type").isin("response", "revisit", "resource"))
-    others = cut(records.filter(F.col("type").isin("request", "metadata")).select(
+    # What the records say of each other is read first and kept; payloads are
+    # read once more, on their way to the assembled rows.
+    heads = cut(stored.select("content").mapInArrow(_read(payloads=False), RECORD).select(
         "record_id", "concurrent_to", "type", F.col("payload").cast("string").alias("fields"), "http_head"))
-    named_by_capture = captures.select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture"))
+    others = heads.filter(F.col("type").isin("request", "metadata"))
+    captures = stored.select("content").mapInArrow(_read(payloads=True), RECORD).filter(F.col("type").isin(*CAPTURES))
+    named_by_capture = heads.filter(F.col("type").isin(*CAPTURES)).select(
+        F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture"))
     parts = (others.select(F.explode("concurrent_to").alias("capture"), "record_id", "type", "fields", "http_head")
              .unionByName(others.join(named_by_capture, "record_id").select(
                  "capture", "record_id", "type", "fields", "http_head")).distinct())
