@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -139,9 +140,15 @@ class WordTokenizer:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """Kept by a Python worker, whose next tasks meet many of the same words."""
+    return WordTokenizer(definition)
+
+
 def _write(tokenizer, folder: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordTokenizer(tokenizer.value)
+        coder = _tokenizer(tokenizer.value)
         store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
             fs.LocalFileSystem(), folder)
         context = TaskContext.get()
