@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -193,9 +194,15 @@ class Codec:
         return f"{' '.join(ids)} {end}", "".join(texts)[1:]
 
 
+@lru_cache(maxsize=1)
+def _codec(vocabulary: Vocabulary) -> Codec:
+    """Kept by a Python worker, whose next tasks meet many of the same words."""
+    return Codec(vocabulary)
+
+
 def _coded(vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary.value)
+        codec = _codec(vocabulary.value)
         for batch in slices(batches, "text"):
             coded = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
