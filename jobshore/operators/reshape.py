@@ -183,11 +183,14 @@ def write_eav_text(eav: DataFrame, out: str) -> None:
 
 def scan_eav_text(spark, path: str) -> DataFrame:
     """Read an export back: header and empty lines skipped, each line split
-    at its first three unescaped ``;``, escapes undone."""
+    at its first three unescaped ``;``, escapes undone.  Fields that a short
+    line lacks, and an id that is no number, are null."""
     lines = spark.read.option("lineSep", "\n").text(path)
     lines = lines.filter((F.col("value") != EAV_HEADER) & (F.col("value") != ""))
-    parts = [F.regexp_extract("value", _LINE, i) for i in range(1, 5)]
-    return lines.select(_unescape(parts[0]).cast("long").alias("object_id"),
+    whole = F.col("value").rlike(_LINE)
+    padded = F.when(whole, F.col("value")).otherwise(F.concat("value", F.lit(r";\N;\N;\N")))
+    parts = [F.regexp_extract(padded, _LINE, i) for i in range(1, 5)]
+    return lines.select(_unescape(parts[0]).try_cast("long").alias("object_id"),
                         _unescape(parts[1]).alias("type_fichier"),
                         _unescape(parts[2]).alias("colonne"),
-                        _unescape(parts[3]).alias("valeur"))
+                        F.when(whole, _unescape(parts[3])).alias("valeur"))

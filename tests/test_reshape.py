@@ -75,3 +75,12 @@ def test_explode_skips_text_that_only_looks_like_an_object(spark):
                                  "taille string, avis string")
     got = [(r.position, r.entry_key, r.note_avis) for r in explode_reviews_json(wide).collect()]
     assert got == [(0, "avis_2", "3")]
+
+
+def test_short_text_lines_are_padded(spark, scratch):
+    # Made-up damaged lines.
+    lines = ["1;EMP;ville;Lyon;69", "2;EMP;ville", "3;EMP", "4", "x;EMP;ville;", ""]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(scratch + "/short")
+    assert {tuple(r) for r in scan_eav_text(spark, scratch + "/short").collect()} == {
+        (1, "EMP", "ville", "Lyon;69"), (2, "EMP", "ville", None), (3, "EMP", None, None),
+        (4, None, None, None), (None, "EMP", "ville", "")}
