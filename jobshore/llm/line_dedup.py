@@ -4,6 +4,11 @@ Every three consecutive lines are hashed together, overlapping, and counted
 over all texts.  Of a repeated window the first occurrence stays; the lines
 that later ones cover are removed, so a long repeated passage, which is a run
 of overlapping windows, goes as a whole.
+
+Long lines are cut into pieces of at most ``REACH`` words, each a line of its
+own.  The words themselves say where: of every ``REACH`` neighbouring words the
+one with the smallest hash begins a piece.  A passage is so cut at the same
+places wherever it stands, and any 51 words hold three whole pieces.
 """
 
 from __future__ import annotations
@@ -13,24 +18,66 @@ from pyspark.sql import Column, DataFrame, functions as F
 from jobshore.llm.frames import bound, cut, packed, unpacked
 
 WINDOW = 3
-# Long lines are wrapped, as in a printed page: a line goes on for 80
-# characters, then to the end of the sentence or of the original line.  The
-# pieces joined give the text again.
-LINE = r"[^\n]{0,80}+[^\n.!?]*+[.!?]*+ ?\n?"
+REACH = 12
+LINE = r"[^\n]*+\n|[^\n]++"
+# With the white space around it.  Scripts written without spaces count by character.
+WORD = r"\s*+(?:[\u0e00-\u0eff\u3000-\u9fff]|[^\s\u0e00-\u0eff\u3000-\u9fff]++)\s*+|\s++"
+PLACES = (1 << 24) - 1
+
+
+def _pieces(line: Column) -> Column:
+    """The line's pieces, which joined give the line again."""
+
+    def starts(codes: Column) -> Column:
+        smallest = F.transform(F.sequence(F.lit(1), F.size(codes) - (REACH - 1)),
+                               lambda i: F.array_min(F.slice(codes, i, REACH)))
+        return F.array_distinct(F.concat(F.array(F.lit(0)), F.transform(
+            F.array_distinct(smallest), lambda c: (PLACES - c.bitwiseAND(PLACES)).cast("int"))))
+
+    def joined(words: Column) -> Column:
+        # The place in the low bits tells which word is smallest, the last of equal ones.
+        codes = F.transform(words, lambda w, i: F.xxhash64(F.btrim(w, F.lit(" \t\r\n")))
+                            .bitwiseAND(~PLACES).bitwiseOR(PLACES - i))
+        return bound(bound(codes, starts), lambda s: F.transform(s, lambda a, k: F.array_join(
+            F.slice(words, a + 1, F.coalesce(F.get(s, k + 1), F.size(words)) - a), "")))
+
+    return bound(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)),
+                 lambda words: F.when(F.size(words) <= REACH, F.array(line)).otherwise(joined(words)))
+
+
+def _lines(text: Column) -> Column:
+    return F.flatten(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0)), _pieces))
+
+
+def _window_size(chars: Column, start: Column, min_chars: int) -> Column:
+    """How many lines the window has: three, or twice as many and so on until
+    they have ``min_chars`` characters.
+
+    The text's last window grows backwards, its size is negative; null is no
+    window.
+    """
+    forward = backward = F.lit(None).cast("int")
+    for n in (16 * WINDOW, 8 * WINDOW, 4 * WINDOW, 2 * WINDOW):
+        after, before = [F.aggregate(F.slice(chars, F.greatest(at, F.lit(0)) + 1, n), F.lit(0), lambda a, c: a + c)
+                         for at in (start, F.size(chars) - n)]
+        forward, backward = F.when(after >= min_chars, n).otherwise(forward), F.when(before >= min_chars, -n).otherwise(backward)
+    three = sum((F.coalesce(F.get(chars, start + k), F.lit(0)) for k in range(WINDOW)), F.lit(0))
+    return (F.when(three >= min_chars, WINDOW).when(start + WINDOW < F.size(chars), forward).otherwise(backward))
 
 
 def _windows(lines: Column, min_chars: int) -> Column:
-    """(position, hash) of each window; a text of one or two lines is one window."""
+    """Each window's hash by its first line, null for none; a text of one or
+    two lines is one window."""
 
-    def window(l: Column, h: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(l) - WINDOW, F.lit(0)))
-        return F.filter(F.transform(starts, lambda i: F.struct(
-            i.alias("pos"), F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)]).alias("window"),
-            sum((F.coalesce(F.length(F.get(l, i + k)), F.lit(0)) for k in range(WINDOW)), F.lit(0)).alias("chars"))),
-            lambda w: w["chars"] >= min_chars)
+    def windows(chars: Column, hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(chars) - WINDOW, F.lit(0)))
+        # Windows that grew backwards equal only others that end a text.
+        return F.transform(starts, lambda i: bound(_window_size(chars, i, min_chars), lambda n: F.when(
+            n > 0, F.xxhash64(F.slice(hashes, i + 1, n))).when(
+            n < 0, F.xxhash64(F.slice(hashes, F.greatest(F.size(chars) + n, F.lit(0)) + 1, -n), F.lit("end")))))
 
-    return bound(lines, lambda l: bound(
-        F.transform(l, lambda x: F.xxhash64(F.btrim(x, F.lit(" \r\n")))), lambda h: window(l, h)))
+    return bound(F.transform(lines, F.length), lambda chars: bound(
+        F.transform(lines, lambda x: F.xxhash64(F.btrim(x, F.lit(" \r\n")))), lambda h: windows(chars, h)))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -39,31 +86,40 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "
     ``text``, and ``n_lines`` and ``n_removed_lines``.
 
     The first occurrence is the one in the row with the smallest id (a null id
-    comes first), and in it the earliest.  Windows shorter than ``min_chars``
-    characters (headings, list marks) are left alone.  A text all of whose
+    comes first), and in it the earliest.  Windows of less than ``min_chars``
+    characters (headings, list marks) take in more lines.  A text all of whose
     lines are repeats becomes empty.  Null texts stay null.  Rows that agree
     in id and text count as one row, and all keep the same lines.  Input
     columns named like a result are replaced.
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"))
-    lines = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(LINE), F.lit(0))
-    # explode() would work out the windows a second time to skip empty arrays.
-    windows = (docs.select(key.alias("key"), F.explode_outer(_windows(lines, min_chars)).alias("w"))
-               .select("key", "w.pos", "w.window").filter("window IS NOT NULL"))
+    hashed = cut(docs.select(key.alias("key"), bound(_lines(F.col(text)), lambda l: F.struct(
+        F.size(l).alias("n_lines"), _windows(l, min_chars).alias("windows"))).alias("w")).select("key", "w.*"))
+    windows = hashed.select("key", F.posexplode("windows").alias("pos", "window")).filter("window IS NOT NULL")
     repeated = cut(windows.groupBy("window").count().filter("count > 1").select("window"))
     found = cut(windows.join(repeated, "window", "left_semi"))
     first = cut(found.groupBy("window").agg(F.min(F.struct("key", "pos")).alias("first")))
     later = (found.join(first, "window").filter(F.struct("key", "pos") != F.col("first"))
              .groupBy("key").agg(F.collect_set("pos").alias("starts")))
+    sizes = hashed.groupBy("key").agg(F.first("n_lines").alias("n_lines"))
+
+    def without(lines: Column) -> Column:
+        """The text without the windows at ``starts``, and how many lines went."""
+        def window(i: Column, n: Column, size: Column) -> Column:
+            return F.when(n > 0, F.sequence(i, F.least(i + n, size) - 1)).otherwise(
+                F.sequence(F.greatest(size + n, F.lit(0)), size - 1))
+
+        covered = bound(F.transform(lines, F.length), lambda chars: F.array_distinct(F.flatten(F.transform(
+            "starts", lambda i: bound(_window_size(chars, i, min_chars), lambda n: window(i, n, F.size(chars)))))))
+        return bound(covered, lambda c: F.struct(
+            F.array_join(F.transform(F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), c)),
+                                     lambda i: F.get(lines, i)), "").alias("text"),
+            F.size(c).alias("n_removed")))
 
-    frame = packed(docs, key=key, lines=lines).join(later, "key", "left")
-    covered = F.array_distinct(F.flatten(F.transform(
-        "starts", lambda i: F.sequence(i, F.least(i + (WINDOW - 1), F.size("lines") - 1)))))
-    frame = frame.select("*", F.coalesce(covered, F.array().cast("array<int>")).alias("covered"))
-    left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("covered")))
+    frame = packed(docs, key=key).join(sizes, "key", "left").join(later, "key", "left")
     body = F.col("source_row").getField(text)
+    frame = frame.select("*", F.when(F.col("starts").isNotNull(), bound(_lines(body), without)).alias("left"))
     return unpacked(frame, **{
-        text: F.when(F.size("covered") == 0, body)
-        .otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "")),
-        "n_lines": F.when(body != "", F.size("lines")).otherwise(0).cast("long"),
-        "n_removed_lines": F.size("covered").cast("long")})
+        text: F.when(F.col("starts").isNull(), body).otherwise(F.col("left.text")),
+        "n_lines": F.coalesce("n_lines", F.lit(0)).cast("long"),
+        "n_removed_lines": F.coalesce("left.n_removed", F.lit(0)).cast("long")})

@@ -74,6 +74,26 @@ def test_repeated_passages_go_and_first_ones_stay(spark, odd_docs):
     assert len(odd) == 10 and {r.text for r in odd if r.doc_id == 3} == {None}
 
 
+def test_passages_of_51_words_go_wherever_they_stand(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    passages = [words(51) for _ in range(60)]
+    firsts = [f"{words(rng.randrange(1, 40))} {p} {words(rng.randrange(1, 40))}" for p in passages]
+    alone = [f"{words(30)}.\n{p}\n{words(30)}." for p in passages[:30]]  # a paragraph of its own
+    within = [f"{words(rng.randrange(1, 40))} {p} {words(rng.randrange(1, 40))}" for p in passages[30:]]
+    values = firsts + alone + within
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(texts(spark, values)).collect()}
+    assert all(got[i].text == t for i, t in enumerate(firsts))
+    for i, passage in enumerate(passages, 60):
+        inner, left = set(passage.split()), got[i].text.split()
+        # At most a piece's length stays at either end, and nothing else goes.
+        assert sum(w in inner for w in left) <= 23 and got[i].n_removed_lines >= 3
+        assert [w for w in left if w not in inner] == [w for w in values[i].split() if w not in inner]
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     rng = random.Random(5)
     values = invented(6, [6] * 30, 5000)
