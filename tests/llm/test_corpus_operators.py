@@ -246,3 +246,10 @@ def test_scores(spark, odd_docs):
     assert scored[39] > scored[40] + 1
     assert suffix_tree.score_texts(odd_docs, F.lit(False)).count() == 10
     assert suffix_tree.score_texts(odd_docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = texts(spark, invented(12, [6] * 80))
+    held = F.col("doc_id") % 5 == 1
+    one, many = [{r.id: r.score for r in suffix_tree.score_texts(docs.repartition(n), held).collect()} for n in (1, 7)]
+    assert one == pytest.approx(many)
