@@ -1,16 +1,17 @@
 """Scores texts with a probabilistic suffix tree learned from the corpus.
 
-The tree predicts a word's next character from the ones before it.  A context
-becomes a state only if it is frequent and its next characters are distributed
-clearly otherwise than those of its own suffix; contexts so vary in length.
-A character is scored by the longest state that fits, smoothed by the shorter
-ones.  So every word has a probability, known or not; for known words their own
-frequency counts as well.  Words make up a text, with an end behind the last.
-A plain model of whole words is scored beside it for comparison.
+The tree predicts a text's next character from the ones before it, across the
+borders of words.  A context becomes a state only if it is frequent and its
+next characters are distributed clearly otherwise than those of its own suffix;
+contexts so vary in length.  A character is scored by the longest state that
+fits, smoothed by the shorter ones.  A plain model of whole words is scored
+beside it for comparison.
 
 Texts are worked on in blocks of some megabytes.  A block lists each of its
-words once, so the corpus-wide counts travel once for each block and word, and
-no task ever needs the whole vocabulary.
+words and contexts once, so the corpus-wide counts travel once for each block
+and word or context.  The tree is split by the characters nearest to the
+predicted one: a state and its longer forms lie together, and no task ever
+needs the whole tree or vocabulary.
 """
 
 from __future__ import annotations
@@ -24,19 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from jobshore.llm.frames import cut
-from jobshore.llm.words import BLANKS, Words, slices
+from jobshore.llm.words import BLANKS, Words, mix, slices
 from jobshore.session import ship_package
 
 BLOCK_BYTES = 24 << 20
 BUCKET_COUNTS = 2_000_000  # word counts that one group of the vocabulary holds
+BUCKET_BYTES = 16 << 20  # text whose contexts one part of the tree holds
+SLICE_CHARS = 2 << 20
 DEPTH = 5
-# Bytes that UTF-8 never uses mark a word's start and end, and the text's end.
-WORD_START, WORD_END, TEXT_END = 0xFD, 0xFE, 0xFF
+STEM = 3  # contexts shorter than this are shared by all parts of the tree
+SPACE, TEXT_END = 0x20, 0xFF  # UTF-8 never uses the latter
 SYMBOLS = 256
+SMOOTHING = 4.0
 
 BLOCK = ("block string, ids array<long>, held_out array<boolean>, bounds binary, tokens binary, "
          "hashes binary, train_counts binary, lengths binary, letters binary, n_terms long, "
-         "train_tokens long, train_texts long")
+         "train_tokens long, train_texts long, n_bytes long")
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -65,7 +69,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             *[pa.array([x.tobytes()], pa.binary()) for x in (
                 np.cumsum([0, *counts]).astype(np.int64), tokens.astype(np.int32), terms, train.astype(np.int64),
                 lengths[first].astype(np.int32), _gather(letters, starts[first], lengths[first]))],
-            pa.array([len(terms)]), pa.array([int(train.sum())]), pa.array([int((~held).sum())])],
+            pa.array([len(terms)]), pa.array([int(train.sum())]), pa.array([int((~held).sum())]),
+            pa.array([int(lengths[first][tokens].sum())])],
             names=[c.split()[0] for c in BLOCK.split(", ")])
 
     size = 0
@@ -113,133 +118,173 @@ def _totals(group: pa.Table) -> pa.Table:
                      "known_words": pa.array(known, pa.int64())})
 
 
-def _contexts(lengths: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(code, word number) of every symbol of the words, a word's end included.
+def _contexts(bounds: np.ndarray, tokens: np.ndarray, lengths: np.ndarray,
+              letters: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, code, text number from there) of every symbol, some texts at a time.
 
-    A code holds the symbol in its lowest byte and above it, nearest first,
-    up to ``DEPTH`` symbols before it; zero bytes fill up at a word's start.
+    A text is its words, each after a space, and an end.  A code holds the
+    symbol in its lowest byte and above it, nearest first, up to ``DEPTH``
+    symbols before it; zero bytes fill up at a text's start.
     """
-    size = lengths.astype(np.int64) + 2
-    ends = np.cumsum(size)
-    text = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=np.uint64)
-    inner = np.ones(len(text), dtype=bool)
-    inner[ends - 1] = inner[ends - size] = False
-    text[inner] = letters
-    text[ends - 1], text[ends - size] = WORD_END, WORD_START
-    place = np.arange(len(text)) - np.repeat(ends - size, size)
-    code = text.copy()
-    for k in range(1, DEPTH + 1):
-        code[k:] |= np.where(place[k:] >= k, text[:-k], 0) << np.uint64(8 * k)
-    return code[place > 0], np.repeat(np.arange(len(size)), size)[place > 0]
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = lengths.astype(np.int64)
+    starts = np.cumsum(size) - size
+    chars = np.diff(np.append(0, np.cumsum(size[tokens] + 1))[bounds]) + 1
+    group = np.cumsum(chars) // SLICE_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(chars)]
+    for a, b in zip(cuts, cuts[1:]):
+        words, n = tokens[bounds[a]:bounds[b]], chars[a:b]
+        text_of_word = np.repeat(np.arange(b - a), np.diff(bounds[a:b + 1]))
+        ends = np.cumsum(n)
+        spaces = np.cumsum(size[words] + 1) - size[words] - 1 + text_of_word
+        text = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=np.uint64)
+        inner = np.ones(len(text), dtype=bool)
+        inner[spaces] = inner[ends - 1] = False
+        text[inner] = _gather(letters, starts[words], size[words])
+        text[spaces], text[ends - 1] = SPACE, TEXT_END
+        code = text.copy()
+        for k in range(1, DEPTH + 1):
+            code[k:] |= text[:-k] << np.uint64(8 * k)
+        for k in range(DEPTH):  # nothing of the text before
+            at = (ends - n + k)[n > k]
+            code[at] &= np.uint64((1 << 8 * (k + 1)) - 1)
+        yield a, code, np.repeat(np.arange(b - a), n)
+
+
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, ordered, with its total."""
+    found, place = np.unique(codes, return_inverse=True)
+    return found, np.bincount(place, counts, minlength=len(found)).astype(np.int64)
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, ...]:
+    return tuple(np.frombuffer(row[name], kind) for name, kind in (
+        ("bounds", np.int64), ("tokens", np.int32), ("lengths", np.int32), ("letters", np.uint8)))
+
+
+def _count_contexts(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's codes and how often they occur in learning, split by
+        the ``STEM`` symbols before the predicted one."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                learned = ~np.array(row["held_out"], dtype=bool)
+                parts = []
+                for first, code, text in _contexts(*_unpack(row)):
+                    parts.append(_summed(code, learned[first + text]))
+                code, n = _summed(*[np.concatenate(x) for x in zip(*parts)])
+                bucket = mix(code >> np.uint64(8) & np.uint64((1 << 8 * STEM) - 1)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                code, n = code[order], n[order]
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).tolist()
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if a < b:
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([row["block"]]), pa.array([i], pa.int32()),
+                            pa.array([code[a:b].tobytes()], pa.binary()), pa.array([n[a:b].tobytes()], pa.binary())],
+                            names=["block", "bucket", "codes", "counts"])
+    return run
+
+
+def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the codes cut to less than ``STEM`` symbols of context."""
     for batch in batches:
-        for counts, lengths, letters, texts in zip(*[batch.column(i).to_pylist() for i in range(4)]):
-            code, word = _contexts(np.frombuffer(lengths, np.int32), np.frombuffer(letters, np.uint8))
-            weight = np.frombuffer(counts, np.int64)[word]
-            code, weight = code[weight > 0], weight[weight > 0]
-            code = np.append(code, np.uint64(WORD_START << 8 | TEXT_END))
-            weight = np.append(weight, texts)
-            order = np.argsort(code)
-            code, weight = code[order], weight[order]
-            first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(code[first].astype(np.int64)), pa.array(np.add.reduceat(weight, first))], names=["code", "n"])
+        for codes, counts in zip(batch.column("codes").to_pylist(), batch.column("counts").to_pylist()):
+            code, n = _summed(np.frombuffer(codes, np.uint64) & np.uint64((1 << 8 * STEM) - 1),
+                              np.frombuffer(counts, np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], names=["code", "n"])
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """States by context code (the symbol's byte is zero; the length is in the
-    top byte), each one's count, and the counts of its next symbols."""
-    states: np.ndarray
-    state_counts: np.ndarray
-    symbols: np.ndarray
-    symbol_counts: np.ndarray
-
-    def log10(self, code: np.ndarray, smoothing: float = 4.0) -> np.ndarray:
-        """log10 probability of each code's symbol after its context."""
-        chance = np.full(len(code), 1 / SYMBOLS)
-        symbol = code & np.uint64(0xFF)
-        for k in range(DEPTH + 1):
-            state = _state(code, k)
-            i = np.minimum(np.searchsorted(self.states, state), max(len(self.states) - 1, 0))
-            fits = (self.states[i] == state) if len(self.states) else np.zeros(len(code), bool)
-            if k:
-                fits &= (code >> np.uint64(8 * k)) & np.uint64(0xFF) > 0  # the context is that long
-            total = np.where(fits, self.state_counts[i] if len(self.states) else 0, 0)
-            j = np.minimum(np.searchsorted(self.symbols, state | symbol), max(len(self.symbols) - 1, 0))
-            seen = fits & (self.symbols[j] == state | symbol) if len(self.symbols) else fits
-            n = np.where(seen, self.symbol_counts[j] if len(self.symbols) else 0, 0)
-            chance = np.where(fits, (n + smoothing * chance) / (total + smoothing), chance)
-        return np.log10(chance)
-
-
-def _state(code: np.ndarray, length: int) -> np.ndarray:
-    kept = ((1 << 8 * length) - 1) << 8
-    return code & np.uint64(kept) | np.uint64(length << 56)
-
-
-def learn_tree(blocks: DataFrame, least_share: float = 1e-5, least_gain: float = 10.0) -> SuffixTree:
-    """Counts all contexts and keeps the informative ones.
-
-    A context of one symbol or more is a state if it makes up ``least_share``
-    of all symbols, which bounds the tree at DEPTH / least_share states
-    whatever the corpus' size, and if its next symbols diverge from those of
-    the context one symbol shorter by ``least_gain`` nats in all (count times
-    Kullback-Leibler divergence).
+class Chances:
+    """For each code the chance of its symbol by the states so far, and its
+    plain share after the longest context so far."""
+    codes: np.ndarray
+    chance: np.ndarray
+    share: np.ndarray
+
+
+def grow(codes: np.ndarray, counts: np.ndarray, depths: range, chance: np.ndarray, share: np.ndarray,
+         least_total: float, least_gain: float) -> Chances:
+    """Adds the states of the given context lengths, shortest first.
+
+    A context is a state if it occurs ``least_total`` times and its next
+    symbols diverge from those of the context one symbol shorter by
+    ``least_gain`` nats in all (count times Kullback-Leibler divergence).
     """
-    whole = cut(blocks.select("train_counts", "lengths", "letters", "train_texts")
-                .mapInArrow(_count_contexts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    levels = None
-    for k in range(DEPTH + 1):
+    chance, share = chance.copy(), share.copy()
+    for k in depths:
         # The context must really have k symbols: its k-th byte isn't filling.
-        kept = ((1 << 8 * (k + 1)) - 1)
-        level = (whole.filter(F.shiftright("code", 8 * k).bitwiseAND(0xFF) > 0)
-                 .select(F.lit(k).alias("k"), F.col("code").bitwiseAND(kept).alias("code"), "n"))
-        levels = level if levels is None else levels.union(level)
-    counts = levels.groupBy("k", "code").agg(F.sum("n").alias("n")).withColumn(
-        "context", F.col("code").bitwiseAND(-256))
-    totals = counts.groupBy("k", "context").agg(F.sum("n").alias("total"))
-    size = whole.agg(F.sum("n")).first()[0] or 0
-    frequent = cut(counts.join(totals.filter(F.col("total") >= max(1.0, least_share * size)), ["k", "context"]))
-    shorter = F.expr("code & (shiftleft(1L, 8 * k) - 1)")  # without the symbol furthest back
-    parents = frequent.select((F.col("k") + 1).alias("k"), F.col("code").alias("parent"),
-                              (F.col("n") / F.col("total")).alias("parent_chance"))
-    gains = (frequent.filter("k > 0").withColumn("parent", shorter).join(parents, ["k", "parent"])
-             .groupBy("k", "context").agg(F.sum(F.col("n") * F.log(
-                 F.col("n") / F.col("total") / F.col("parent_chance"))).alias("gain")))
-    states = frequent.join(gains.filter(F.col("gain") >= least_gain), ["k", "context"], "left_semi").union(
-        frequent.filter("k = 0"))
-    rows = states.select("k", "context", "code", "n", "total").toArrow()
-    k, context, code, n, total = [rows.column(i).to_numpy() for i in range(5)]
-    top = k.astype(np.uint64) << np.uint64(56)
-    state, first = np.unique(context.astype(np.uint64) | top, return_index=True)
-    symbols = code.astype(np.uint64) | top
-    order = np.argsort(symbols)
-    return SuffixTree(state, total[first], symbols[order], n[order])
-
-
-def _score(tree, tokens: int, words: int, texts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        below = tokens + 0.5 * (words + 1)
-        end_code = np.array([WORD_START << 8 | TEXT_END], dtype=np.uint64)
+        fits = np.flatnonzero((codes >> np.uint64(8 * k) & np.uint64(0xFF)) > 0) if k else np.arange(len(codes))
+        found, first, place = np.unique(codes[fits] & np.uint64((1 << 8 * (k + 1)) - 1),
+                                        return_index=True, return_inverse=True)
+        n = np.bincount(place, counts[fits], minlength=len(found))
+        context = np.unique(found >> np.uint64(8), return_inverse=True)[1]
+        total = np.bincount(context, n)[context] if len(found) else n
+        seen = n > 0
+        now = np.divide(n, total, out=np.zeros(len(n)), where=total > 0)
+        terms = np.zeros(len(n))
+        terms[seen] = n[seen] * np.log(now[seen] / share[fits][first][seen])
+        state = (total >= max(1.0, least_total)) if len(found) else seen
+        if k:
+            state &= np.bincount(context, terms)[context] >= least_gain if len(found) else seen
+        state = state[place]
+        at = fits[state]
+        chance[at] = (n[place][state] + SMOOTHING * chance[at]) / (total[place][state] + SMOOTHING)
+        share[fits] = now[place]
+    return Chances(codes, chance, share)
+
+
+def _grow_bucket(stems, least_total: float, least_gain: float):
+    def run(group: pa.Table) -> pa.Table:
+        """One part of the tree, and the chances of each block's codes by it."""
+        codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("codes")]
+        cuts = np.cumsum([0, *map(len, codes)])
+        code, place = np.unique(np.concatenate(codes), return_inverse=True)
+        n = np.bincount(place, np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in group.column("counts")]))
+        stem = stems.value
+        i = np.searchsorted(stem.codes, code & np.uint64((1 << 8 * STEM) - 1))
+        chance = np.log10(grow(code, n, range(STEM, DEPTH + 1), stem.chance[i], stem.share[i],
+                               least_total, least_gain).chance)
+        return pa.table({"block": group.column("block"), "codes": group.column("codes"), "chances": pa.array(
+            [chance[place[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+    return run
 
-        def with_own_count(spelled: np.ndarray, count: np.ndarray | int) -> np.ndarray:
-            # As many words are new as there are different ones (Witten-Bell).
-            return np.log10((count + (words + 1) * 10 ** spelled) / (tokens + words + 1))
 
-        end = float(with_own_count(tree.value.log10(end_code), texts)[0])
+def learn_tree(blocks: DataFrame, n_bytes: int, least_share: float = 1e-5, least_gain: float = 10.0) -> DataFrame:
+    """Learns the tree and returns each block's ``codes`` with the log10
+    ``chances`` of their symbols, in some rows for each block."""
+    spark = blocks.sparkSession
+    counted = cut(blocks.select("block", "held_out", "bounds", "tokens", "lengths", "letters").mapInArrow(
+        _count_contexts(4 + n_bytes // BUCKET_BYTES), "block string, bucket int, codes binary, counts binary"))
+    rows = (counted.select("codes", "counts").mapInArrow(_stems, "code long, n long")
+            .groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow())
+    codes, counts = rows.column("code").to_numpy().astype(np.uint64), rows.column("n").to_numpy()
+    least_total = least_share * counts.sum()
+    even = np.full(len(codes), 1 / SYMBOLS)
+    stems = spark.sparkContext.broadcast(grow(codes, counts, range(STEM), even, even, least_total, least_gain))
+    return counted.groupBy("bucket").applyInArrow(
+        _grow_bucket(stems, least_total, least_gain), "block string, codes binary, chances binary")
+
+
+def _score(tokens: int, words: int, texts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below = tokens + 0.5 * (words + 1)
         for batch in batches:
             for row in batch.to_pylist():
                 totals = np.concatenate([np.frombuffer(t["totals"], np.int64)
                                          for t in sorted(row["parts"], key=lambda t: t["bucket"])])
-                code, word = _contexts(np.frombuffer(row["lengths"], np.int32), np.frombuffer(row["letters"], np.uint8))
-                codes, place = np.unique(code, return_inverse=True)
-                own = with_own_count(np.bincount(word, tree.value.log10(codes)[place], minlength=len(totals)), totals)
+                codes = np.concatenate([np.frombuffer(t["codes"], np.uint64) for t in row["tree"]])
+                order = np.argsort(codes)
+                codes = codes[order]
+                chances = np.concatenate([np.frombuffer(t["chances"], np.float64) for t in row["tree"]])[order]
                 base = np.log10((totals + 0.5) / below)
-                found, bounds = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["bounds"], np.int64)
+                bounds, found, lengths, letters = _unpack(row)
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                score = np.zeros(len(bounds) - 1)
+                for first, code, number in _contexts(bounds, found, lengths, letters):
+                    own, place = np.unique(code, return_inverse=True)
+                    sums = np.bincount(number, chances[np.searchsorted(codes, own)][place])
+                    score[first:first + len(sums)] = sums
 
                 def summed(values: np.ndarray) -> np.ndarray:
                     return np.bincount(text, values[found], minlength=len(bounds) - 1)
@@ -249,7 +294,7 @@ def _score(tree, tokens: int, words: int, texts: int):
                     pa.array(np.diff(bounds) + 1),
                     pa.array(summed((totals > 0).astype(float)).astype(np.int64) + int(texts > 0)),
                     pa.array(np.full(len(bounds) - 1, tokens)),
-                    pa.array(summed(base) + np.log10((texts + 0.5) / below)), pa.array(summed(own) + end)],
+                    pa.array(summed(base) + np.log10((texts + 0.5) / below)), pa.array(score)],
                     names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
@@ -265,21 +310,20 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text: str = "
     or empty text is just its end.  Rows are scored one by one, so repeated or
     null ids are fine; other columns aren't read.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     blocks = cut(docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text).alias("text")).mapInArrow(_blocks, BLOCK))
-    size = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_terms", "train_tokens", "train_texts")]).first()
+    size = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_terms", "train_tokens", "train_texts", "n_bytes")]).first()
     buckets = 12 + size[0] // BUCKET_COUNTS
     totals = cut(blocks.select("block", "hashes", "train_counts")
                  .mapInArrow(_by_bucket(buckets), "block string, bucket int, hashes binary, counts binary")
                  .groupBy("bucket").applyInArrow(_totals, "block string, bucket int, totals binary, known_words long"))
     known = totals.agg(F.coalesce(F.sum("known_words"), F.lit(0))).first()[0]
-    tree = spark.sparkContext.broadcast(learn_tree(blocks))
+    tree = learn_tree(blocks, size[3]).groupBy("block").agg(F.collect_list(F.struct("codes", "chances")).alias("tree"))
     parts = totals.groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("parts"))
     return (blocks.select("block", "ids", "held_out", "bounds", "tokens", "lengths", "letters")
-            .join(parts, "block").mapInArrow(
-                _score(tree, size[1] + size[2], known + int(size[2] > 0), size[2]),
+            .join(parts, "block").join(tree, "block").mapInArrow(
+                _score(size[1] + size[2], known + int(size[2] > 0), size[2]),
                 "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double"))

@@ -253,3 +253,12 @@ def test_scores_do_not_depend_on_partitions(spark):
     held = F.col("doc_id") % 5 == 1
     one, many = [{r.id: r.score for r in suffix_tree.score_texts(docs.repartition(n), held).collect()} for n in (1, 7)]
     assert one == pytest.approx(many)
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    ordered = "one two three four five six seven eight nine ten"
+    mixed = "four one nine three ten two eight five seven six"
+    docs = texts(spark, [ordered] * 300 + [mixed])
+    rows = {r.id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 299).collect()}
+    assert rows[299].base_score == pytest.approx(rows[300].base_score)
+    assert rows[299].score > rows[300].score + 5
