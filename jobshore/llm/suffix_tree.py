@@ -204,10 +204,10 @@ class Chances:
 
 
 def grow(codes: np.ndarray, counts: np.ndarray, depths: range, chance: np.ndarray, share: np.ndarray,
-         least_total: float, least_gain: float) -> Chances:
+         least_count: int, least_gain: float) -> Chances:
     """Adds the states of the given context lengths, shortest first.
 
-    A context is a state if it occurs ``least_total`` times and its next
+    A context is a state if it occurs ``least_count`` times and its next
     symbols diverge from those of the context one symbol shorter by
     ``least_gain`` nats in all (count times Kullback-Leibler divergence).
     """
@@ -224,7 +224,7 @@ def grow(codes: np.ndarray, counts: np.ndarray, depths: range, chance: np.ndarra
         now = np.divide(n, total, out=np.zeros(len(n)), where=total > 0)
         terms = np.zeros(len(n))
         terms[seen] = n[seen] * np.log(now[seen] / share[fits][first][seen])
-        state = (total >= max(1.0, least_total)) if len(found) else seen
+        state = (total >= max(1, least_count)) if len(found) else seen
         if k:
             state &= np.bincount(context, terms)[context] >= least_gain if len(found) else seen
         state = state[place]
@@ -234,7 +234,7 @@ def grow(codes: np.ndarray, counts: np.ndarray, depths: range, chance: np.ndarra
     return Chances(codes, chance, share)
 
 
-def _grow_bucket(stems, least_total: float, least_gain: float):
+def _grow_bucket(stems, least_count: int, least_gain: float):
     def run(group: pa.Table) -> pa.Table:
         """One part of the tree, and the chances of each block's codes by it."""
         codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("codes")]
@@ -244,26 +244,29 @@ def _grow_bucket(stems, least_total: float, least_gain: float):
         stem = stems.value
         i = np.searchsorted(stem.codes, code & np.uint64((1 << 8 * STEM) - 1))
         chance = np.log10(grow(code, n, range(STEM, DEPTH + 1), stem.chance[i], stem.share[i],
-                               least_total, least_gain).chance)
+                               least_count, least_gain).chance)
         return pa.table({"block": group.column("block"), "codes": group.column("codes"), "chances": pa.array(
             [chance[place[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
     return run
 
 
-def learn_tree(blocks: DataFrame, n_bytes: int, least_share: float = 1e-5, least_gain: float = 10.0) -> DataFrame:
+def learn_tree(blocks: DataFrame, n_bytes: int, least_count: int = 10, least_gain: float = 10.0) -> DataFrame:
     """Learns the tree and returns each block's ``codes`` with the log10
-    ``chances`` of their symbols, in some rows for each block."""
+    ``chances`` of their symbols, in some rows for each block.
+
+    What makes a state doesn't depend on the corpus' size, so more texts teach
+    rarer contexts.
+    """
     spark = blocks.sparkSession
     counted = cut(blocks.select("block", "held_out", "bounds", "tokens", "lengths", "letters").mapInArrow(
         _count_contexts(4 + n_bytes // BUCKET_BYTES), "block string, bucket int, codes binary, counts binary"))
     rows = (counted.select("codes", "counts").mapInArrow(_stems, "code long, n long")
             .groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow())
     codes, counts = rows.column("code").to_numpy().astype(np.uint64), rows.column("n").to_numpy()
-    least_total = least_share * counts.sum()
     even = np.full(len(codes), 1 / SYMBOLS)
-    stems = spark.sparkContext.broadcast(grow(codes, counts, range(STEM), even, even, least_total, least_gain))
+    stems = spark.sparkContext.broadcast(grow(codes, counts, range(STEM), even, even, least_count, least_gain))
     return counted.groupBy("bucket").applyInArrow(
-        _grow_bucket(stems, least_total, least_gain), "block string, codes binary, chances binary")
+        _grow_bucket(stems, least_count, least_gain), "block string, codes binary, chances binary")
 
 
 def _score(tokens: int, words: int, texts: int):

@@ -262,3 +262,10 @@ def test_scores_depend_on_the_order_of_words(spark):
     rows = {r.id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 299).collect()}
     assert rows[299].base_score == pytest.approx(rows[300].base_score)
     assert rows[299].score > rows[300].score + 5
+
+
+def test_rare_contexts_are_learned_from_large_corpora(spark):
+    common = " ".join(f"w{i % 997}" for i in range(20_000))
+    docs = texts(spark, [common] * 35 + ["xqzjk"] * 20 + ["xqzjk", "xzqjk"])
+    rows = {r.id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 55).collect()}
+    assert rows[55].score > rows[56].score + 2
