@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from jobshore.llm.frames import cut
+from jobshore.llm.key_samples import labelled_samples
 from jobshore.llm.words import slices
 from jobshore.session import ship_package
 
@@ -120,23 +120,18 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sa
     """Returns ``id`` and ``secrets`` for every row: start, kind (a position
     in ``KINDS``) and exclusive end in characters, ordered by start.
 
-    ``samples`` are labelled strings (``value``, ``random``).  Without them the
-    texts label their own: access keys and hexadecimal numbers are random,
-    long strings of one letter case without digits are ordinary.  Null and
-    empty texts have no secrets; each row is judged on its own, whatever its
-    id or other columns.
+    ``samples`` are labelled strings (``value``, ``random``); without them those
+    of ``key_samples`` serve.  Null and empty texts have no secrets; each row is
+    judged on its own, whatever the other rows, its id or other columns.
     """
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema[id_col].dataType.simpleString()
-    scanned = cut(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
+    scanned = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
         _scan, f"id {kind}, fixed array<struct<start:int,kind:int,end:int,value:string>>, "
-               "strings array<struct<start:int,value:string>>"))
+               "strings array<struct<start:int,value:string>>")
     if samples is None:
-        known = scanned.select(F.explode("fixed").alias("s")).filter("s.kind > 0")
-        others = scanned.select(F.explode("strings").alias("s")).filter("s.value RLIKE '^[A-Z]?[a-z]+$|^[A-Z]+$'")
-        samples = (known.select("s.value", F.lit(True).alias("random"))
-                   .union(others.select("s.value", F.lit(False))))
+        samples = spark.createDataFrame(labelled_samples(), "value string, random boolean")
     model = spark.sparkContext.broadcast(train(samples))
     fixed = F.transform("fixed", lambda s: F.struct(s["start"], s["kind"], s["end"])).cast(FOUND)
     judged = scanned.select("id", fixed.alias("fixed"), "strings").mapInArrow(

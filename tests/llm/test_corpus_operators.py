@@ -269,3 +269,17 @@ def test_rare_contexts_are_learned_from_large_corpora(spark):
     docs = texts(spark, [common] * 35 + ["xqzjk"] * 20 + ["xqzjk", "xzqjk"])
     rows = {r.id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 55).collect()}
     assert rows[55].score > rows[56].score + 2
+
+
+def test_random_keys_are_found_without_samples(spark):
+    # All made up for the test: no real credentials.
+    rng = random.Random(21)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [upper + upper.lower() + digits, upper + upper.lower() + digits + "+/", upper + "234567",
+                 upper + digits, digits + "ABCDEF"]
+    keys = ["".join(rng.choices(a, k=32)) for a in alphabets for _ in range(100)]
+    names = ["getCustomerAccountNumber", "MAX_CONNECTION_POOL_SIZE", "internationalization", "src/main/java/org/apache"]
+    found = {r.id: len(r.secrets) for r in secrets.find_secrets(texts(spark, [f"see {v} there" for v in keys + names])).collect()}
+    for i in range(0, len(keys), 100):
+        assert sum(found[k] > 0 for k in range(i, i + 100)) >= 97
+    assert not any(found[i] for i in range(len(keys), len(keys) + len(names)))
