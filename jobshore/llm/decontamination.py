@@ -86,6 +86,34 @@ class _Lists:
         valid = (i >= 0) & (i < len(self.entries)) & (entry >= 0) & (entry < self.span)
         return np.where(valid, entry, at + way * (1 << 40))
 
+    def follow(self, rank: np.ndarray, which: np.ndarray, start: np.ndarray, at: np.ndarray, gap: int,
+               way: int) -> np.ndarray:
+        """Where each passage ends (way 1) or begins (way -1) if its term number
+        ``start`` stands at ``at``; the nearest place if there are several, -1
+        if there is none.  Every position within the gap is followed."""
+        ends = np.full(len(at), -1, dtype=np.int64)
+        row, steps = np.arange(len(at)), 0
+        while len(row):
+            steps += way
+            column = start[row] + steps
+            inside = (column >= 0) & (column < rank.shape[1])
+            done, place = row[~inside], at[~inside]
+            order = np.argsort(-way * place)  # the nearest is written last
+            ends[done[order]] = place[order]
+            row, at, column = row[inside], at[inside], column[inside]
+            term, to, source = rank[which[row], column], at, np.arange(len(row))
+            rows, places = [], []
+            for _ in range(gap + 1):
+                to = self.step(term[source], to, way)
+                near = np.abs(to - at[source]) <= gap + 1
+                source, to = source[near], to[near]
+                rows.append(row[source])
+                places.append(to)
+            row, at = np.concatenate(rows), np.concatenate(places)
+            if gap:
+                row, at = np.divmod(np.unique(row * self.span + at), self.span)
+        return ends
+
     def search(self, terms: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(passage number, first position, last position) of all matches with
         at most ``gap`` other words between neighbouring terms."""
@@ -105,16 +133,12 @@ class _Lists:
         nth = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
         anchor = rank[which, rarest[which]]
         first = last = self.entries[self.starts[anchor] + nth] - anchor * self.span
-        size = terms.shape[1]
-        for k in range(1, size):
-            for way in (1, -1):
-                column = rarest[which] + way * k
-                inside = (column >= 0) & (column < size)
-                at = last if way > 0 else first
-                term = rank[which, np.clip(column, 0, size - 1)]
-                to = np.where(inside, self.step(term, at, way), at)
-                keep = np.abs(to - at) <= gap + 1
-                which, first, last = which[keep], (first if way > 0 else to)[keep], (to if way > 0 else last)[keep]
+        last = self.follow(rank, which, rarest[which], last, gap, 1)
+        keep = last >= 0
+        which, first, last = which[keep], first[keep], last[keep]
+        first = self.follow(rank, which, rarest[which], first, gap, -1)
+        keep = first >= 0
+        which, first, last = which[keep], first[keep], last[keep]
         same_text = (np.searchsorted(self.bounds, first, side="right")
                      == np.searchsorted(self.bounds, last, side="right"))
         return here[which[same_text]], first[same_text], last[same_text]

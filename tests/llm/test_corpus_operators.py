@@ -283,3 +283,10 @@ def test_random_keys_are_found_without_samples(spark):
     for i in range(0, len(keys), 100):
         assert sum(found[k] > 0 for k in range(i, i + 100)) >= 97
     assert not any(found[i] for i in range(len(keys), len(keys) + len(names)))
+
+
+def test_passages_near_repeated_words(spark):
+    items = spark.createDataFrame([(1, "aa bb cc")], "item_id long, text string")
+    docs = texts(spark, ["aa bb x bb y z cc", "cc aa bb bb x x x cc", "aa bb cc"] + ["bb cc bb cc"] * 3)
+    got = {r.id: r for r in decontamination.contamination(docs.coalesce(1), items, gap=2).collect()}
+    assert [(got[i].n_near, got[i].n_hit) for i in range(4)] == [(1, 0), (0, 0), (0, 3), (0, 0)]
