@@ -15,8 +15,8 @@ from jobshore.session import work_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose probability of being good is below one half."""
-    return quality_rules.label_quality(docs).filter("quality >= 0.5").select(*docs.columns)
+    """Drops documents that are very short, mostly repetition or more likely bad than good."""
+    return quality_rules.label_quality(docs).filter(quality_rules.is_kept()).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -202,3 +202,14 @@ def label_quality(docs: DataFrame, text: str = "text", keep: list[str] | None =
     kept = [c for c in (keep if keep is not None else docs.columns) if c.lower() not in own]
     votes = cut(signals.select(*kept, *SIGNALS, *[r.vote() for r in rules]))
     return votes.withColumn("quality", fit_label_model(votes, rules).probability())
+
+
+def fails_basics() -> Column:
+    """Whether a labelled text is very short or mostly repetition."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
+def is_kept() -> Column:
+    """Whether a labelled text is worth keeping: it passes the basic limits
+    and is more likely good than not."""
+    return ~fails_basics() & (F.col("quality") >= 0.5)

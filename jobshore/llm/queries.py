@@ -22,10 +22,9 @@ def quality_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each document's signals and whether it is kept: texts that are very
     short or mostly repetition go, the others by their quality probability."""
     labels = quality_rules.label_quality(_table(spark, root, "documents"), keep=["doc_id"])
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return labels.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+        quality_rules.fails_basics().alias("base_failed"), quality_rules.is_kept().alias("kept"), "quality")
 
 
 def byte_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:

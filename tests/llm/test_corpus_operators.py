@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobshore.llm import (decontamination, line_dedup, near_duplicates, quality_rules, secrets,
                           sentencepiece_codec, sharding, suffix_tree, token_files, warc)
 
@@ -290,3 +291,13 @@ def test_passages_near_repeated_words(spark):
     docs = texts(spark, ["aa bb x bb y z cc", "cc aa bb bb x x x cc", "aa bb cc"] + ["bb cc bb cc"] * 3)
     got = {r.id: r for r in decontamination.contamination(docs.coalesce(1), items, gap=2).collect()}
     assert [(got[i].n_near, got[i].n_hit) for i in range(4)] == [(1, 0), (0, 0), (0, 3), (0, 0)]
+
+
+def test_short_texts_do_not_pass_the_quality_stage(spark):
+    rng = random.Random(2)
+    words = ["marked", "training", "rivers", "stone", "clouds", "of the", "and", "to a", "in", "that", "with"]
+    good = ["\n".join("The " + " ".join(rng.choices(words, k=12)) + "." for _ in range(8)) for _ in range(40)]
+    short = "The river and the stone of the cloud were marked with a word that we have to know."
+    docs = texts(spark, good + [short])
+    assert quality_rules.label_quality(docs).filter("doc_id = 40").first().quality >= 0.5
+    assert {r.doc_id for r in corpus_pipeline.keep_good_texts(spark, docs, "").collect()} == set(range(40))
