@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobshore.llm import (decontamination, line_dedup, near_duplicates as near_dup, quality_rules, secrets,
-                          sentencepiece_codec, sharding, suffix_tree, token_files, warc)
+from jobshore.llm import (chat_format, decontamination, line_dedup, near_duplicates as near_dup, prefix_trie, quality_rules,
+                          secrets, sentencepiece_codec, sharding, structure_repair, suffix_tree, token_files, warc)
 from jobshore.session import work_dir
 
 
@@ -115,3 +115,20 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     of the id, is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return suffix_tree.score_texts(_table(spark, root, "documents"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations as training texts, read back: their turns, and what a model is to learn of them."""
+    return chat_format.read_conversations(chat_format.format_conversations(turns)).withColumnRenamed("id", "conv_id")
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each distinct beginning of conversations, and what sharing it saves; a
+    text's size stands for its tokens."""
+    return prefix_trie.prefix_trie(turns, conversations).withColumnsRenamed(
+        {"id": "conv_id", "parent_id": "parent_conv_id", "saved_bytes": "saved_tokens"})
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults, its cheapest repair and a digest of the result."""
+    return structure_repair.repair_reports(turns, conversations).withColumnRenamed("id", "conv_id")
