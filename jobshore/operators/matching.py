@@ -3,16 +3,9 @@
 1. Match key: lower-cased name, runs of non letters/digits one space.
 2. Fuzzy pairs: rows i < j whose keys reach a Ratcliff-Obershelp ratio of
    ``threshold``, key i against key j.  Work happens on *distinct keys*:
-   equal keys score 1, and a candidate generator finds every key pair that
-   can reach the threshold without comparing all pairs:
-   - each key is a multiset of characters (the k-th ``e`` is its own token);
-     a ratio >= t needs at least t(|a|+|b|)/2 shared tokens;
-   - tokens are ordered globally by rarity, and each key keeps only the
-     prefix that any qualifying partner must share (prefix filtering, exact);
-   - prefixes meet in an equi-join on (token, partner length), restricted to
-     lengths the length filter allows;
-   - multiset overlap and a Levenshtein bound prune further, both exact.
-   Survivors are scored in both directions by an Arrow-batched pandas UDF.
+   equal keys score 1, and an index of name pieces (``name_index``) finds every
+   other key pair that can reach the threshold without comparing all pairs.
+   These are scored in both directions by an Arrow-batched pandas UDF.
 3. Clusters: connected components of the match graph over keys, by iterated
    min-label propagation with pointer jumping, checkpointed every round; the
    job fails if it does not converge.
@@ -27,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.similarity import pair_scores
 from ..functions.text import match_key, strip_ws
+from .name_index import alike_within
 
 DEFAULT_THRESHOLD = 0.85
 MISSING_TOKENS = ("inconnu", "none", "nan")
@@ -47,13 +41,6 @@ def missing_score(columns=("nom_entreprise", "taille", "match_key")):
     return total.cast("int")
 
 
-def _tokens(key):
-    """Occurrence-indexed characters of a key: ``e#1``, ``e#2`` …"""
-    chars = F.split(key, "")
-    return F.transform(chars, lambda c, i: F.concat(
-        c, F.lit("#"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")))
-
-
 def key_stats(df: DataFrame, id_col: str, key_col: str) -> DataFrame:
     """Per distinct non-empty key: smallest and largest row id and row count."""
     keyed = df.filter(F.col(key_col) != "")
@@ -64,34 +51,10 @@ def key_stats(df: DataFrame, id_col: str, key_col: str) -> DataFrame:
 def candidate_key_pairs(keys: DataFrame, key_col: str, threshold: float) -> DataFrame:
     """Every pair of distinct keys (``k1 < k2``) that can reach the threshold,
     scored both ways: ``r12`` = ratio(k1, k2), ``r21`` = ratio(k2, k1)."""
-    t = float(threshold)
-    k = keys.select(F.col(key_col).alias("k"), F.char_length(key_col).alias("len"), _tokens(F.col(key_col)).alias("toks"))
-    # Global token order: rarest first, ties by token.
-    freq = k.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    ranked = k.select("k", "len", F.posexplode("toks").alias("p", "tok")).join(freq, "tok")
-    w = Window.partitionBy("k").orderBy("f", "tok")
-    ordered = ranked.withColumn("r", F.row_number().over(w))
-    # A qualifying partner shares at least `alpha` tokens, so it must share one
-    # of the first len - alpha + 1 tokens in the global order.
-    alpha = F.greatest(F.lit(1), F.ceil(F.col("len") * F.lit(t / (2.0 - t)) - F.lit(1e-9)))
-    prefix = ordered.filter(F.col("r") <= F.col("len") - alpha + 1).select("k", "len", "tok")
-    # Probe side: each prefix token once per partner length the length filter allows.
-    lo = F.ceil(F.col("len") * F.lit(t / (2.0 - t)) - F.lit(1e-9)).cast("int")
-    hi = F.floor(F.col("len") * F.lit((2.0 - t) / t) + F.lit(1e-9)).cast("int")
-    probe = prefix.select(F.col("k").alias("k1"), "tok", F.explode(F.sequence(lo, hi)).alias("len2"))
-    build = prefix.select(F.col("k").alias("k2"), "tok", F.col("len").alias("len2"))
-    cand = (probe.join(build, ["tok", "len2"]).filter(F.col("k1") < F.col("k2"))
-            .select("k1", "k2").distinct())
-    toks = k.select(F.col("k").alias("kk"), "toks", "len")
-    cand = (cand.join(toks.withColumnsRenamed({"kk": "k1", "toks": "t1", "len": "l1"}), "k1")
-            .join(toks.withColumnsRenamed({"kk": "k2", "toks": "t2", "len": "l2"}), "k2"))
-    need = F.lit(t) * (F.col("l1") + F.col("l2"))
-    cand = cand.filter(2 * F.size(F.array_intersect("t1", "t2")) >= need - F.lit(1e-9))
-    bound = F.floor(F.lit(1.0 - t) * (F.col("l1") + F.col("l2")) + F.lit(1e-9)).cast("int")
-    cand = cand.filter(F.levenshtein("k1", "k2") <= bound)
     from ..session import ship_package
     ship_package(keys.sparkSession)
-    scored = cand.select("k1", "k2", pair_scores("k1", "k2").alias("s"))
+    pairs = alike_within(keys.select(F.col(key_col).alias("name")), threshold)
+    scored = pairs.select(F.col("a").alias("k1"), F.col("b").alias("k2"), pair_scores("a", "b").alias("s"))
     return scored.select("k1", "k2", F.col("s.ab").alias("r12"), F.col("s.ba").alias("r21"))
 
 
