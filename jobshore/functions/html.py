@@ -218,13 +218,13 @@ def profile_fields(root: Node) -> dict:
             "ville": block_span(1), "taille": block_span(2), "secteur": block_span(5)}
 
 
-_POINT_DECIMAL = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+_POINT_DECIMAL = re.compile(r"^[+-]?(\d+\.\d*|\.\d+)$")
 _DIGIT_DOT_DIGIT = re.compile(r"\d\.\d")
 
 
 def review_header_fields(root: Node) -> dict:
     """Company name and overall rating of a review page."""
-    name = first_text(root, sel(id_="DivisionsDropdownComponent"), strip=True)
+    name = first_text(root, sel("span", id_="DivisionsDropdownComponent"), strip=True)
     rating = None
     for pred in (sel("div", "rating"), sel("div", class_contains="ratingNum"),
                  sel("span", class_contains="rating")):

@@ -7,6 +7,7 @@ the DataFrame operators they compose live in ``operators``, ``plans`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .functions.text import french_stop_words
 from .operators import cities as C
@@ -15,7 +16,7 @@ from .operators import offers as O
 from .operators import reviews as R
 from .plans import measures as M
 from .plans import reports as Q
-from .plans.star import OfferModel, ReviewModel
+from .plans.star import Filters, OfferModel, ReviewModel
 from .sources.lake import Lake
 
 
@@ -41,59 +42,62 @@ def review_model(spark: SparkSession, root: str) -> ReviewModel:
 
 # Report queries on the staged warehouse -------------------------------------------------
 
-def offers_star_view(spark, root) -> DataFrame:
+# ``filters`` maps label columns to the labels kept and left out, as slicers do:
+# {"secteur": {"include": ["Banque"]}, "ville": {"exclude": ["Paris"]}}
+
+def offers_star_view(spark, root, filters: Filters | None = None) -> DataFrame:
     """Every offer with its company, sector, city, seniority and calendar labels."""
-    return offer_model(spark, root).view()
+    return offer_model(spark, root).view(filters)
 
 
-def total_offers(spark, root) -> DataFrame:
+def total_offers(spark, root, filters: Filters | None = None) -> DataFrame:
     """The number of offers (null for an empty selection)."""
-    return Q.total_offers(offer_model(spark, root))
+    return Q.total_offers(offer_model(spark, root), filters)
 
 
-def offers_by_city(spark, root) -> DataFrame:
+def offers_by_city(spark, root, filters: Filters | None = None) -> DataFrame:
     """Offers per city label as stored, for the report's map."""
-    return Q.offers_by_city(offer_model(spark, root))
+    return Q.offers_by_city(offer_model(spark, root), filters)
 
 
-def offers_by_period(spark, root) -> DataFrame:
+def offers_by_period(spark, root, filters: Filters | None = None) -> DataFrame:
     """Offers along year, quarter, month and day in one result."""
-    return Q.offers_by_period(offer_model(spark, root))
+    return Q.offers_by_period(offer_model(spark, root), filters)
 
 
-def offers_by_month_pooled(spark, root) -> DataFrame:
+def offers_by_month_pooled(spark, root, filters: Filters | None = None) -> DataFrame:
     """Offers per calendar month with all years pooled, in month order."""
-    return Q.offers_by_month_pooled(offer_model(spark, root))
+    return Q.offers_by_month_pooled(offer_model(spark, root), filters)
 
 
-def offers_by_job_type(spark, root) -> DataFrame:
+def offers_by_job_type(spark, root, filters: Filters | None = None) -> DataFrame:
     """Offers per seniority level without 'Non pertinent', largest first."""
-    return Q.offers_by_job_type(offer_model(spark, root))
+    return Q.offers_by_job_type(offer_model(spark, root), filters)
 
 
-def offers_by_sector(spark, root) -> DataFrame:
+def offers_by_sector(spark, root, filters: Filters | None = None) -> DataFrame:
     """Offers per sector reached through each offer's company, largest first."""
-    return Q.offers_by_sector(offer_model(spark, root))
+    return Q.offers_by_sector(offer_model(spark, root), filters)
 
 
-def offers_by_company(spark, root) -> DataFrame:
+def offers_by_company(spark, root, filters: Filters | None = None) -> DataFrame:
     """Offers per company name without the placeholder company, largest first."""
-    return Q.offers_by_company(offer_model(spark, root))
+    return Q.offers_by_company(offer_model(spark, root), filters)
 
 
-def approx_offers_by_company(spark, root) -> DataFrame:
+def approx_offers_by_company(spark, root, filters: Filters | None = None) -> DataFrame:
     """Estimated distinct offers per company name from mergeable sketches."""
-    return Q.approx_offers_by_company(offer_model(spark, root))
+    return Q.approx_offers_by_company(offer_model(spark, root), filters)
 
 
-def offer_growth_by_year(spark, root) -> DataFrame:
+def offer_growth_by_year(spark, root, filters: Filters | None = None) -> DataFrame:
     """Offers per year, the previous calendar year and the growth rate."""
-    return Q.offer_growth_by_year(offer_model(spark, root))
+    return Q.offer_growth_by_year(offer_model(spark, root), filters)
 
 
-def offer_growth_by_sector_year(spark, root) -> DataFrame:
+def offer_growth_by_sector_year(spark, root, filters: Filters | None = None) -> DataFrame:
     """Year-over-year offer growth per sector."""
-    return Q.offer_growth_by_sector_year(offer_model(spark, root))
+    return Q.offer_growth_by_sector_year(offer_model(spark, root), filters)
 
 
 def offers_kpi_by_year(spark, root, annee: int = 2021) -> DataFrame:
@@ -113,10 +117,10 @@ def offers_by_clean_city(spark, root) -> DataFrame:
     return Q.offers_by_clean_city(lake.stg_offers, C.clean_cities(lake.stg_cities))
 
 
-def company_count(spark, root) -> DataFrame:
-    """The number of companies in the company dimension."""
+def company_count(spark, root, filters: Filters | None = None) -> DataFrame:
+    """The number of companies in the company dimension, or of those in chosen sectors."""
     lake = Lake(spark, root)
-    return Q.company_count(lake.stg_companies, lake.stg_sectors)
+    return Q.company_count(lake.stg_companies, lake.stg_sectors, filters)
 
 
 def companies_by_category(spark, root) -> DataFrame:
@@ -124,19 +128,19 @@ def companies_by_category(spark, root) -> DataFrame:
     return Q.companies_by_category(K.clean_companies(Lake(spark, root).stg_companies))
 
 
-def review_count_by_company(spark, root) -> DataFrame:
+def review_count_by_company(spark, root, filters: Filters | None = None) -> DataFrame:
     """Reviews per company name."""
-    return Q.review_count_by_company(review_model(spark, root))
+    return Q.review_count_by_company(review_model(spark, root), filters)
 
 
-def avg_rating_by_sector(spark, root) -> DataFrame:
+def avg_rating_by_sector(spark, root, filters: Filters | None = None) -> DataFrame:
     """Mean of the distinct rating values of each sector's reviews."""
-    return Q.avg_rating_by_sector(review_model(spark, root))
+    return Q.avg_rating_by_sector(review_model(spark, root), filters)
 
 
-def avg_rating_over_sectors(spark, root) -> DataFrame:
+def avg_rating_over_sectors(spark, root, filters: Filters | None = None) -> DataFrame:
     """Unweighted mean over sectors of their average rating."""
-    return Q.avg_rating_over_sectors(review_model(spark, root))
+    return Q.avg_rating_over_sectors(review_model(spark, root), filters)
 
 
 def company_attractiveness(spark, root) -> DataFrame:
@@ -246,7 +250,6 @@ def clean_companies(spark, root, out: str | None = None) -> DataFrame:
 
 def size_category_by_rule(spark, root) -> DataFrame:
     """Size category of each company from the numbers in its size text."""
-    from pyspark.sql import functions as F
     df = Lake(spark, root).stg_companies
     return df.select("id_entreprise", "taille", K.size_category_by_rule(F.col("taille")).alias("categorie"))
 
@@ -382,9 +385,13 @@ def curated_text_roundtrip(spark, root) -> DataFrame:
     return scan_eav_text(spark, out)
 
 
-def _wide(spark, root) -> DataFrame:
-    from .operators.reshape import pivot_eav, with_table_order
-    return pivot_eav(with_table_order(Lake(spark, root).curated_records))
+def _wide(spark, root, attributes=None) -> DataFrame:
+    """Curated objects, one row each; with ``attributes``, only those that have one of them."""
+    from .operators.reshape import WIDE_ATTRIBUTES, pivot_eav, with_table_order
+    records = with_table_order(Lake(spark, root).curated_records)
+    if attributes is not None:
+        records = records.filter(records.colonne.isin(*attributes))
+    return pivot_eav(records, attributes or WIDE_ATTRIBUTES)
 
 
 def pivot_curated_records(spark, root) -> DataFrame:
@@ -401,7 +408,8 @@ def explode_curated_reviews(spark, root) -> DataFrame:
 
 def _warehouse(spark, root):
     from .operators.warehouse import build_warehouse as build
-    return build(_wide(spark, root).persist())
+    # Many tables come from the pivot, so it is computed once.
+    return build(_written(spark, _wide(spark, root), None, "objects"))
 
 
 def curated_city_dimension(spark, root) -> DataFrame:
@@ -454,7 +462,6 @@ def curated_page_rating_facts(spark, root) -> DataFrame:
 
 def build_warehouse(spark, root) -> DataFrame:
     """Row counts of the warehouse tables built from the curated store."""
-    from pyspark.sql import functions as F
     tables = _warehouse(spark, root).tables()
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name, df in tables.items()]
@@ -580,7 +587,6 @@ def offers_by_merged_company(spark, root, threshold: float = 0.85) -> DataFrame:
 
 def offer_calendar(spark, root) -> DataFrame:
     """The report's daily calendar over the years that have dated offers."""
-    from pyspark.sql import functions as F
 
     from .functions.dates import leading_iso_date
     from .plans.calendar import calendar_for_dates
@@ -592,3 +598,67 @@ def reviews_by_star_rating(spark, root) -> DataFrame:
     """Reviews per company name and star label."""
     lake = Lake(spark, root)
     return M.reviews_by_star_rating(lake.stg_reviews, lake.stg_ratings, lake.stg_companies)
+
+
+# Employers, postings and demand ---------------------------------------------------------
+
+def match_employers_across_sources(spark, root, threshold: float = 0.85) -> DataFrame:
+    """Each employer named in job offers with the company it most resembles."""
+    from .operators.employers import match_employers
+    return match_employers(_wide(spark, root, ("entreprise", "nom_entreprise")), threshold)
+
+
+def company_head_offices(spark, root) -> DataFrame:
+    """Head office and country of every company, from its profile pages."""
+    from .operators.employers import head_offices
+    return head_offices(_wide(spark, root, ("entreprise", "nom_entreprise", "ville")))
+
+
+def dedupe_job_offers(spark, root, out: str | None = None) -> DataFrame:
+    """One row per posting, with how often it was published and from when to
+    when; ``f_offres`` is written with the kept offers only."""
+    from .operators.postings import group_postings
+    from .session import work_dir
+    out = out or work_dir(spark, "tables")
+    cleaned = clean_offers(spark, root, f"{out}/cleaned")
+    postings = _written(spark, group_postings(cleaned), out, "postings")
+    _written(spark, cleaned.join(postings.select("id_offre"), "id_offre", "left_semi"), out, "f_offres")
+    return postings
+
+
+def skill_demand_by_year(spark, root, skills=None) -> DataFrame:
+    """Offers that ask for each skill per year, and their share of that year's offers."""
+    from .plans.demand import SKILLS, skill_demand
+    return skill_demand(O.clean_offers(Lake(spark, root).stg_offers), skills or SKILLS)
+
+
+def profession_demand(spark, root, left_out=None) -> DataFrame:
+    """Offers and companies per profession, the many wordings of a title merged."""
+    from .plans import demand
+    return demand.profession_demand(O.clean_offers(Lake(spark, root).stg_offers),
+                                    demand.TITLE_WORDS if left_out is None else left_out)
+
+
+def company_rating_trend(spark, root) -> DataFrame:
+    """Each company's reviews and mean rating by year, with the change from the year before."""
+    lake = Lake(spark, root)
+    # Each way in which a date is written is read once.  Reading dates and finding
+    # distinct texts are too much code for one stage; partitioning parts them.
+    texts = lake.stg_reviews.select("date_publication", F.col("date_publication").alias("text")).distinct().repartition(
+        "date_publication")
+    dates = R.with_review_dates(texts, "text").select("date_publication", "date_avis")
+    return M.company_rating_trend(lake.stg_reviews.join(dates, "date_publication"), lake.stg_ratings,
+                                  lake.stg_companies)
+
+
+def audit_landing_zone(spark, root) -> DataFrame:
+    """Files never landed, landed again, gone from the source or cut off while landing."""
+    from .operators.audit import audit_landing_zone as audit
+    lake = Lake(spark, root)
+    return audit(lake.web_pages, lake.landing_log)
+
+
+def company_profile_history(spark, root) -> DataFrame:
+    """The versions of each company's profile, and from when to when they were shown."""
+    from .operators.profiles import profile_history
+    return profile_history(extract_company_profiles(spark, root), Lake(spark, root).web_pages)

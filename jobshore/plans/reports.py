@@ -76,7 +76,7 @@ def offers_by_company(model: OfferModel, filters: Filters | None = None) -> Data
 
 
 def approx_offers_by_company(model: OfferModel, filters: Filters | None = None,
-                             lg_k: int = 12) -> DataFrame:
+                             lg_k: int = 14) -> DataFrame:
     """Estimated distinct offers per company label, for offer tables where an
     exact distinct count is too costly.
 
