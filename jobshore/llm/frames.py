@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from jobshore.session import checkpoint_dir
 
@@ -39,3 +39,10 @@ def cut(frame: DataFrame) -> DataFrame:
     so that later jobs, and retries after a lost executor, read it from there."""
     checkpoint_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme of the file system where Spark looks for it,
+    so that tasks that write files themselves put them there too."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()

@@ -101,12 +101,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Writes all pages into web archives and reads their captures back; the
     page's number comes from the capture's metadata record."""
     folder = work_dir(spark, "archives")
-    warc.write_captures(_table(spark, root, "pages"), folder)
-    captures = warc.read_captures(spark, folder)
+    files = warc.write_captures(_table(spark, root, "pages"), folder)
+    captures = warc.read_captures(spark, folder, files)
     return captures.select(
-        F.regexp_extract(F.get("metadata", F.lit(0))["fields"], r"capture: (\d+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract(F.get("metadata", F.lit(0))["fields"], r"capture: (-?\d+)", 1).try_cast("long").alias("page_id"),
         "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
-        F.element_at(F.split("refers_to", ":"), -1).cast("long").alias("refers_to"), "uri",
+        F.element_at(F.split("refers_to", ":"), -1).try_cast("long").alias("refers_to"), "uri",
         F.octet_length("payload").cast("long").alias("stored_bytes"))
 
 

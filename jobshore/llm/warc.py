@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobshore.llm.frames import cut
+from jobshore.llm.frames import cut, qualified
 from jobshore.llm.words import slices
 from jobshore.session import ship_package
 
@@ -26,6 +26,7 @@ FILE_BYTES = 64 << 20  # a file is closed when its compressed records reach this
 DATE = "2020-01-01T00:00:00Z"  # of captures without a time
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
+UNPACKED_AT_ONCE = 64 << 10  # what follows a member is copied no further than this
 CAPTURES = ("response", "revisit", "resource")
 RECORD = ("record_id string, type string, concurrent_to array<string>, uri string, date string, "
           "payload_digest string, refers_to string, payload_bytes long, payload binary, http_head string")
@@ -98,9 +99,9 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", uri: str = "url",
-                   payload: str = "html", least_bytes: int = 0) -> int:
+                   payload: str = "html", least_bytes: int = 0) -> DataFrame:
     """Writes every row as a capture into ``folder``, a new folder that all
-    executors reach; returns the number of files.
+    executors reach; returns the names of the files, ``file``.
 
     Of rows with one payload of at least ``least_bytes`` bytes, that with the
     largest id is stored as a response and the others as revisits of it.  A
@@ -108,6 +109,7 @@ def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", uri:
     without, make captures of one name.
     """
     ship_package(pages.sparkSession)
+    folder = qualified(pages.sparkSession, folder)
     store, path = _store(folder)
     store.create_dir(path)
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
@@ -117,37 +119,43 @@ def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", uri:
                .filter("n > 1"))
     revisits = (digests.filter("long").join(last, "digest").filter("id < last").select("id", "last"))
     captures = pages.select(F.col(id_col).alias("id"), F.col(uri).alias("uri"), body.alias("payload"))
-    return (captures.join(revisits, "id", "left")
-            .select(F.col("id").cast("string"), "uri", "payload", F.col("last").cast("string"))
-            .mapInArrow(_write(folder), "file string").count())
+    return cut(captures.join(revisits, "id", "left")
+               .select(F.col("id").cast("string"), "uri", "payload", F.col("last").cast("string"))
+               .mapInArrow(_write(folder), "file string"))
+
+
+def _members(data: memoryview) -> Iterator[bytes]:
+    """The contents of each gzip member in turn; what isn't packed comes as it is."""
+    while len(data):
+        if bytes(data[:2]) != b"\x1f\x8b":
+            yield bytes(data)
+            return
+        unpacker, parts, at = zlib.decompressobj(wbits=31), [], 0
+        while not unpacker.eof and at < len(data):
+            parts.append(unpacker.decompress(data[at:at + UNPACKED_AT_ONCE]))
+            at += UNPACKED_AT_ONCE
+        yield b"".join(parts)
+        data = data[min(at, len(data)) - len(unpacker.unused_data):]
 
 
 def _records(data: memoryview) -> Iterator[tuple[dict[str, list[str]], bytes]]:
     """Headers (lower-case names) and block of each record, packed or plain."""
-    buffer, rest = b"", data
-    while True:
-        head_end = buffer.find(b"\r\n\r\n")
-        length = None
-        if head_end >= 0:
+    buffer = b""
+    for member in _members(data):
+        buffer, at = buffer + member if buffer else member, 0
+        while (head_end := buffer.find(b"\r\n\r\n", at)) >= 0:
             headers: dict[str, list[str]] = {}
-            for line in buffer[:head_end].decode(errors="replace").split("\r\n")[1:]:
+            for line in buffer[at:head_end].decode(errors="replace").strip().split("\r\n")[1:]:
                 name, _, value = line.partition(":")
                 headers.setdefault(name.strip().lower(), []).append(value.strip())
-            length = int(headers.get("content-length", ["0"])[0])
-        if length is not None and len(buffer) >= head_end + 4 + length:
-            start = head_end + 4
+            start, length = head_end + 4, int(headers.get("content-length", ["0"])[0])
+            if len(buffer) < start + length:
+                break  # it goes on in the next member; at the file's end it is left out
             yield headers, buffer[start:start + length]
-            buffer = buffer[start + length:].lstrip(b"\r\n")
-        elif len(rest):
-            if bytes(rest[:2]) == b"\x1f\x8b":
-                unpacker = zlib.decompressobj(wbits=31)
-                buffer += unpacker.decompress(rest)
-                rest = rest[len(rest) - len(unpacker.unused_data):]
-            else:
-                buffer += bytes(rest)
-                rest = rest[:0]
-        else:
-            return  # a record cut off at the file's end is left out
+            at = start + length
+            while buffer[at:at + 2] == b"\r\n":
+                at += 2
+        buffer = buffer[at:]
 
 
 def _read(payloads: bool):
@@ -189,16 +197,21 @@ def _read(payloads: bool):
     return run
 
 
-def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+def read_captures(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
     """One nested row for each response, revisit or resource in the folder's
     archives: its own fields, ``request`` (null if there is none) and
     ``metadata``, an array.
 
     Either record may name the other as
-    concurrent; records that name no capture are left out.
+    concurrent; records that name no capture are left out.  ``files`` (column
+    ``file``) are those to read, such as ``write_captures`` returns: a failed
+    attempt may have left others.
     """
     ship_package(spark)
     stored = spark.read.format("binaryFile").option("pathGlobFilter", "[!_]*.warc*").load(folder)
+    if files is not None:  # one short name for some 64 MB of archives
+        stored = stored.withColumn("file", F.element_at(F.split("path", "/"), -1)).join(
+            F.broadcast(files), "file", "left_semi")
     # What the records say of each other is read first and kept; payloads are
     # read once more, on their way to the assembled rows.
     heads = cut(stored.select("content").mapInArrow(_read(payloads=False), RECORD).select(
