@@ -23,13 +23,15 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from jobshore.llm.frames import qualified
 from jobshore.llm.words import slices
 from jobshore.session import ship_package
 
 BLOCK = 1024
 FITTING = 0.9  # share of a block's ids that the packed width must hold
 FILE_IDS = 16 << 20  # a file is closed when it has this many ids
-CACHED_WORDS = 600_000
+PACKED_AT_ONCE = 1 << 20  # ids, whole blocks
+CACHED_WORDS = 250_000
 LEARNED_AT_ONCE = 20_000  # words for each call of the tokenizer, which bounds its memory
 
 BLOCK_INDEX = np.dtype([("start", "<u8"), ("least", "<u4"), ("exceptions", "<u2"), ("width", "u1")])
@@ -84,9 +86,17 @@ def unpack(data: bytes | memoryview, index: np.ndarray, first: int, last: int) -
 
 
 def file_bytes(ids: np.ndarray, docs: np.ndarray) -> bytes:
-    body, index = pack(ids)
-    sizes = np.array([len(body), len(index), len(docs), len(ids), BLOCK], dtype="<i8")
-    return b"".join([body, index.tobytes(), docs.tobytes(), sizes.tobytes()])
+    """A file's contents.  Ids are packed some at a time: unpacked, they take many times their size."""
+    bodies, indexes, size = [], [], 0
+    for at in range(0, max(len(ids), 1), PACKED_AT_ONCE):
+        body, index = pack(ids[at:at + PACKED_AT_ONCE])
+        index["start"] += size
+        size += len(body)
+        bodies.append(body)
+        indexes.append(index)
+    index = np.concatenate(indexes)
+    sizes = np.array([size, len(index), len(docs), len(ids), BLOCK], dtype="<i8")
+    return b"".join([*bodies, index.tobytes(), docs.tobytes(), sizes.tobytes()])
 
 
 class TokenFile:
@@ -201,6 +211,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    folder = qualified(spark, folder)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
     store, path = (fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:")
