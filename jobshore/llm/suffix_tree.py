@@ -28,7 +28,7 @@ from jobshore.llm.frames import cut
 from jobshore.llm.words import BLANKS, Words, mix, slices
 from jobshore.session import ship_package
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 BUCKET_COUNTS = 2_000_000  # word counts that one group of the vocabulary holds
 BUCKET_BYTES = 16 << 20  # text whose contexts one part of the tree holds
 SLICE_CHARS = 2 << 20
@@ -161,10 +161,14 @@ def _unpack(row: dict) -> tuple[np.ndarray, ...]:
         ("bounds", np.int64), ("tokens", np.int32), ("lengths", np.int32), ("letters", np.uint8)))
 
 
+def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
+    """The part of the tree for each code, by the ``STEM`` symbols before the predicted one."""
+    return mix(codes >> np.uint64(8) & np.uint64((1 << 8 * STEM) - 1)) % np.uint64(buckets)
+
+
 def _count_contexts(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's codes and how often they occur in learning, split by
-        the ``STEM`` symbols before the predicted one."""
+        """Each block's codes and how often they occur in learning, by bucket."""
         for batch in batches:
             for row in batch.to_pylist():
                 learned = ~np.array(row["held_out"], dtype=bool)
@@ -172,7 +176,7 @@ def _count_contexts(buckets: int):
                 for first, code, text in _contexts(*_unpack(row)):
                     parts.append(_summed(code, learned[first + text]))
                 code, n = _summed(*[np.concatenate(x) for x in zip(*parts)])
-                bucket = mix(code >> np.uint64(8) & np.uint64((1 << 8 * STEM) - 1)) % np.uint64(buckets)
+                bucket = _bucket(code, buckets)
                 order = np.argsort(bucket, kind="stable")
                 code, n = code[order], n[order]
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).tolist()
@@ -245,43 +249,46 @@ def _grow_bucket(stems, least_count: int, least_gain: float):
         i = np.searchsorted(stem.codes, code & np.uint64((1 << 8 * STEM) - 1))
         chance = np.log10(grow(code, n, range(STEM, DEPTH + 1), stem.chance[i], stem.share[i],
                                least_count, least_gain).chance)
-        return pa.table({"block": group.column("block"), "codes": group.column("codes"), "chances": pa.array(
+        chance = chance.astype(np.float32)
+        return pa.table({"block": group.column("block"), "bucket": group.column("bucket"), "chances": pa.array(
             [chance[place[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
     return run
 
 
-def learn_tree(blocks: DataFrame, n_bytes: int, least_count: int = 10, least_gain: float = 10.0) -> DataFrame:
-    """Learns the tree and returns each block's ``codes`` with the log10
-    ``chances`` of their symbols, in some rows for each block.
+def learn_tree(blocks: DataFrame, buckets: int, least_count: int = 10, least_gain: float = 10.0) -> DataFrame:
+    """Learns the tree in ``buckets`` parts and returns, for each block and
+    ``bucket``, the log10 ``chances`` of the symbols of its codes there, in their order.
 
     What makes a state doesn't depend on the corpus' size, so more texts teach
     rarer contexts.
     """
     spark = blocks.sparkSession
     counted = cut(blocks.select("block", "held_out", "bounds", "tokens", "lengths", "letters").mapInArrow(
-        _count_contexts(4 + n_bytes // BUCKET_BYTES), "block string, bucket int, codes binary, counts binary"))
+        _count_contexts(buckets), "block string, bucket int, codes binary, counts binary"))
     rows = (counted.select("codes", "counts").mapInArrow(_stems, "code long, n long")
             .groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow())
     codes, counts = rows.column("code").to_numpy().astype(np.uint64), rows.column("n").to_numpy()
     even = np.full(len(codes), 1 / SYMBOLS)
     stems = spark.sparkContext.broadcast(grow(codes, counts, range(STEM), even, even, least_count, least_gain))
     return counted.groupBy("bucket").applyInArrow(
-        _grow_bucket(stems, least_count, least_gain), "block string, codes binary, chances binary")
+        _grow_bucket(stems, least_count, least_gain), "block string, bucket int, chances binary")
 
 
-def _score(tokens: int, words: int, texts: int):
+def _score(tokens: int, words: int, texts: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         below = tokens + 0.5 * (words + 1)
         for batch in batches:
             for row in batch.to_pylist():
                 totals = np.concatenate([np.frombuffer(t["totals"], np.int64)
                                          for t in sorted(row["parts"], key=lambda t: t["bucket"])])
-                codes = np.concatenate([np.frombuffer(t["codes"], np.uint64) for t in row["tree"]])
-                order = np.argsort(codes)
-                codes = codes[order]
-                chances = np.concatenate([np.frombuffer(t["chances"], np.float64) for t in row["tree"]])[order]
                 base = np.log10((totals + 0.5) / below)
                 bounds, found, lengths, letters = _unpack(row)
+                # The chances come without their codes, in the order in which these were sent.
+                codes = np.unique(np.concatenate([
+                    np.unique(code) for _, code, _ in _contexts(bounds, found, lengths, letters)]))
+                chances = np.empty(len(codes), dtype=np.float32)
+                chances[np.argsort(_bucket(codes, buckets), kind="stable")] = np.concatenate([
+                    np.frombuffer(t["chances"], np.float32) for t in sorted(row["tree"], key=lambda t: t["bucket"])])
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 score = np.zeros(len(bounds) - 1)
                 for first, code, number in _contexts(bounds, found, lengths, letters):
@@ -323,10 +330,12 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text: str = "
                  .mapInArrow(_by_bucket(buckets), "block string, bucket int, hashes binary, counts binary")
                  .groupBy("bucket").applyInArrow(_totals, "block string, bucket int, totals binary, known_words long"))
     known = totals.agg(F.coalesce(F.sum("known_words"), F.lit(0))).first()[0]
-    tree = learn_tree(blocks, size[3]).groupBy("block").agg(F.collect_list(F.struct("codes", "chances")).alias("tree"))
+    parts_of_tree = 4 + size[3] // BUCKET_BYTES
+    tree = learn_tree(blocks, parts_of_tree).groupBy("block").agg(
+        F.collect_list(F.struct("bucket", "chances")).alias("tree"))
     parts = totals.groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("parts"))
     return (blocks.select("block", "ids", "held_out", "bounds", "tokens", "lengths", "letters")
             .join(parts, "block").join(tree, "block").mapInArrow(
-                _score(size[1] + size[2], known + int(size[2] > 0), size[2]),
+                _score(size[1] + size[2], known + int(size[2] > 0), size[2], parts_of_tree),
                 "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double"))
