@@ -4,10 +4,15 @@ name, and loading the pages a lineage log lists as landed."""
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import qualified, ship_package
+from .files import contents as _contents
+from .files import listed as _listed
+
 # Landing routes: glob on the file name -> landing sub-folder, first match wins.
 LANDING_ROUTES = (("*INFO-EMP*.html", "LINKEDIN/EMP"),
                   ("*INFO-SOC*.html", "GLASSDOOR/SOC"),
@@ -61,27 +66,24 @@ def scan_pages_by_glob(pages: DataFrame, glob: str) -> DataFrame:
     return pages.filter(name_matches(glob)).select("path", "html")
 
 
-def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """Zero-length files directly inside ``folder`` matching ``glob``, from
-    the file system's listing (file scans skip empty files)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + glob)
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
-    return [st.getPath().toString() for st in statuses if st.isFile() and st.getLen() == 0]
+def list_files(spark: SparkSession, folders: Sequence[str], glob: str = "*") -> DataFrame:
+    """(path, size) of the files directly inside each folder whose name matches.
+
+    Folders are listed by tasks, one each, so millions of names never meet on
+    the driver.  Empty files, which Spark's file scans leave out, are there too.
+    """
+    ship_package(spark)
+    table = spark.createDataFrame([(qualified(spark, f),) for f in folders], "folder string")
+    found = table.repartition(max(1, len(folders)), "folder").mapInArrow(_listed, "path string, size long")
+    return found.filter(name_matches(glob))
 
 
 def scan_raw_pages(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """``(path, html)`` of the files directly inside ``folder`` whose name
     matches ``glob``, content decoded as UTF-8 and otherwise unchanged;
-    empty files give ''."""
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", "false").load(folder))
-    pages = df.select("path", F.col("content").cast("string").alias("html"))
-    empty = _empty_files(spark, folder, glob)
-    if empty:
-        pages = pages.unionByName(spark.createDataFrame([(p, "") for p in empty], "path string, html string"))
-    return pages
+    empty files give ''.  Files are spread over all tasks by their path."""
+    files = list_files(spark, [folder], glob)
+    return files.select("path").repartition("path").mapInArrow(_contents, "path string, html string")
 
 
 def classify(path="path", kinds=PAGE_KINDS) -> Column:

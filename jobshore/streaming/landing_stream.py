@@ -24,7 +24,10 @@ from ..operators.keys import assign_ids
 from ..operators.landing import lineage_rows, logged_targets, next_object_id, routed_pages
 from ..sources.lake import SCHEMAS
 
-RESULT_COLUMNS = ("source_path", "target_path", "route", "object_id", "landed_at")
+# Keeps the names of all landed files on the executors' disks, not in their memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+RESULT = "source_path string, target_path string, route string, object_id long, landed_at timestamp"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -104,9 +107,18 @@ def start_landing_stream(spark: SparkSession, source_dir: str, base_log: DataFra
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A query keeps the settings that it was started with.
+    before = spark.conf.get(STATE_STORE[0], None)
+    spark.conf.set(*STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE[0])
+        else:
+            spark.conf.set(STATE_STORE[0], before)
 
 
 def landed_files(spark: SparkSession, out: str) -> DataFrame:
     """The stream's result so far: one row per landed file."""
-    return spark.read.parquet(f"{out}/landed").select(*RESULT_COLUMNS)
+    return _read_or_empty(spark, f"{out}/landed", RESULT)
