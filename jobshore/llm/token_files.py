@@ -23,9 +23,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from jobshore.llm.frames import qualified
 from jobshore.llm.words import slices
-from jobshore.session import ship_package
+from jobshore.session import qualified, ship_package
 
 BLOCK = 1024
 FITTING = 0.9  # share of a block's ids that the packed width must hold

@@ -18,9 +18,9 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from jobshore.llm.frames import cut, qualified
+from jobshore.llm.frames import cut
 from jobshore.llm.words import slices
-from jobshore.session import ship_package
+from jobshore.session import qualified, ship_package
 
 FILE_BYTES = 64 << 20  # a file is closed when its compressed records reach this
 DATE = "2020-01-01T00:00:00Z"  # of captures without a time
