@@ -301,3 +301,15 @@ def test_short_texts_do_not_pass_the_quality_stage(spark):
     docs = texts(spark, good + [short])
     assert quality_rules.label_quality(docs).filter("doc_id = 40").first().quality >= 0.5
     assert {r.doc_id for r in corpus_pipeline.keep_good_texts(spark, docs, "").collect()} == set(range(40))
+
+
+def test_remnants_of_copies_go(spark):
+    """Of made-up near copies only the first stays whole; little is left of the others, so they go."""
+    (base,) = invented(9, [40])
+    other, short = invented(10, [40, 1])
+    docs = spark.createDataFrame([(1, base), (2, base + "\nOne more line here."), (3, other), (4, short), (5, None),
+                                  (6, base + "\n" + " ".join(f"new{i}" for i in range(30)))],
+                                 "doc_id long, text string").withColumn("n_chars", F.length("text"))
+    left = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert set(left) == {1, 3, 4, 5, 6} and left[1].text == base
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in left.values())
