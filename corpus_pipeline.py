@@ -13,6 +13,9 @@ from jobshore.llm import (decontamination, line_dedup, near_duplicates, quality_
                           sentencepiece_codec)
 from jobshore.session import work_dir
 
+# The quality rules ask as many words of every text.
+LEAST_WORDS = 20
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are very short, mostly repetition or more likely bad than good."""
@@ -20,10 +23,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has; drops documents of which
-    nothing is left, and counts the characters anew."""
+    """Cuts passages that an earlier document has, and counts the characters anew.
+
+    Documents that are cut down to less than ``LEAST_WORDS`` words go: they are
+    what is left of copies.  Null texts and documents without cuts stay as they are.
+    """
     cleaned = line_dedup.remove_repeated_lines(docs)
-    left = cleaned.filter("n_removed_lines = 0 OR trim(text) != ''")
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    left = cleaned.filter((F.col("n_removed_lines") == 0) | (n_words >= LEAST_WORDS))
     return left.withColumn("n_chars", F.when(F.col("n_removed_lines") == 0, F.col("n_chars"))
                            .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
