@@ -71,5 +71,8 @@ def head_offices(objects: DataFrame, postcodes: dict[str, str] | None = None) ->
     city, country = geo.mask_invalid("raw", "ville", "pays")
     places = resolved.select("nom_entreprise", "n", city.alias("siege_social"), country.alias("pays"))
     best = most_frequent(places, ["nom_entreprise"], ["siege_social", "pays"], count="n", besides=geo.UNKNOWN)
-    return named.select("nom_entreprise").distinct().join(best, "nom_entreprise", "left").fillna(
+    found = named.select("nom_entreprise").distinct().join(best, "nom_entreprise", "left").fillna(
         geo.UNKNOWN, ["siege_social", "pays"])
+    # A profile that gives no known city says nothing of the country either.
+    nowhere = F.col("siege_social") == geo.UNKNOWN
+    return found.withColumn("pays", F.when(nowhere, geo.UNKNOWN).otherwise(F.col("pays")))

@@ -41,10 +41,11 @@ def test_head_offices(spark):
         (1, soc, "A", None, "Fullerton, CA (États-Unis)"), (2, soc, "A", None, "Fullerton, CA  (États-Unis)"),
         (3, soc, "A", None, "Lyon"), (4, soc, "B", None, "Lyon 03, FR"), (5, soc, "B", None, "Oslo (Norvège)"),
         (6, soc, "C", None, "De 1 à 50 employés"), (7, soc, "C", None, "De 1 à 50 employés"), (8, soc, "C", None, "Nice"),
-        (9, "LINKEDIN_EMP", None, "D", "Paris"), (10, soc, None, None, "Paris"), (11, soc, "E", None, None)], OBJECTS)
+        (9, "LINKEDIN_EMP", None, "D", "Paris"), (10, soc, None, None, "Paris"), (11, soc, "E", None, None),
+        (12, soc, "F", None, "Inconnu"), (13, soc, "F", None, "12345")], OBJECTS)
     assert rows(head_offices(objects)) == [
         ("A", "Fullerton CA", "États-Unis"), ("B", "Lyon", "France"), ("C", "Nice", "France"),
-        ("D", "Inconnu", "Inconnu"), ("E", "Inconnu", "Inconnu")]
+        ("D", "Inconnu", "Inconnu"), ("E", "Inconnu", "Inconnu"), ("F", "Inconnu", "Inconnu")]
 
 
 def test_most_frequent(spark):
