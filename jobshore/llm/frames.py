@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from jobshore.session import checkpoint_dir
+from jobshore.session import checkpoint_dir, work_dir
 
 ROW = "source_row"
 
@@ -39,3 +39,11 @@ def cut(frame: DataFrame) -> DataFrame:
     so that later jobs, and retries after a lost executor, read it from there."""
     checkpoint_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``cut``, as a Parquet table: for large frames, of which it takes
+    less disk and lets later jobs read single columns."""
+    path = work_dir(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)

@@ -15,13 +15,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from jobshore.llm.frames import bound, cut, packed, unpacked
+from jobshore.llm.frames import bound, cut, packed, stored, unpacked
 
 WINDOW = 3
 REACH = 12
 LINE = r"[^\n]*+\n|[^\n]++"
 # With the white space around it.  Scripts written without spaces count by character.
-WORD = r"\s*+(?:[\u0e00-\u0eff\u3000-\u9fff]|[^\s\u0e00-\u0eff\u3000-\u9fff]++)\s*+|\s++"
+# ASCII has a class of its own, since ranges beyond it take three times as long to match.
+WORD = (r"\s*+(?:(?:[!-~]++|[^\s!-~\u0e00-\u0eff\u3000-\u9fff]++)++|[\u0e00-\u0eff\u3000-\u9fff])\s*+"
+        r"|\s++")
 PLACES = (1 << 24) - 1
 
 
@@ -92,16 +94,19 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "
     in id and text count as one row, and all keep the same lines.  Input
     columns named like a result are replaced.
     """
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"))
-    hashed = cut(docs.select(key.alias("key"), bound(_lines(F.col(text)), lambda l: F.struct(
-        F.size(l).alias("n_lines"), _windows(l, min_chars).alias("windows"))).alias("w")).select("key", "w.*"))
-    windows = hashed.select("key", F.posexplode("windows").alias("pos", "window")).filter("window IS NOT NULL")
+    key = {"id": F.col(id_col), "text_hash": F.xxhash64(F.col(text))}
+    names = list(key)
+    hashed = stored(docs.select(*[c.alias(name) for name, c in key.items()], bound(
+        _lines(F.col(text)), lambda l: F.struct(F.size(l).alias("n_lines"), _windows(l, min_chars).alias("windows"))
+    ).alias("w")).select(*names, "w.*"))
+    windows = hashed.select(*names, F.posexplode("windows").alias("pos", "window")).filter("window IS NOT NULL")
     repeated = cut(windows.groupBy("window").count().filter("count > 1").select("window"))
-    found = cut(windows.join(repeated, "window", "left_semi"))
-    first = cut(found.groupBy("window").agg(F.min(F.struct("key", "pos")).alias("first")))
-    later = (found.join(first, "window").filter(F.struct("key", "pos") != F.col("first"))
-             .groupBy("key").agg(F.collect_set("pos").alias("starts")))
-    sizes = hashed.groupBy("key").agg(F.first("n_lines").alias("n_lines"))
+    found = stored(windows.join(repeated, "window", "left_semi"))
+    place = F.struct(*names, "pos")
+    first = cut(found.groupBy("window").agg(F.min(place).alias("first")))
+    later = (found.join(first, "window").filter(place != F.col("first"))
+             .groupBy(F.struct(*names).alias("key")).agg(F.collect_set("pos").alias("starts")))
+    sizes = hashed.groupBy(F.struct(*names).alias("key")).agg(F.first("n_lines").alias("n_lines"))
 
     def without(lines: Column) -> Column:
         """The text without the windows at ``starts``, and how many lines went."""
@@ -116,7 +121,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "
                                      lambda i: F.get(lines, i)), "").alias("text"),
             F.size(c).alias("n_removed")))
 
-    frame = packed(docs, key=key).join(sizes, "key", "left").join(later, "key", "left")
+    frame = packed(docs, key=F.struct(*[c.alias(name) for name, c in key.items()])).join(sizes, "key", "left").join(later, "key", "left")
     body = F.col("source_row").getField(text)
     frame = frame.select("*", F.when(F.col("starts").isNotNull(), bound(_lines(body), without)).alias("left"))
     return unpacked(frame, **{
