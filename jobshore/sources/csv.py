@@ -18,12 +18,14 @@ _BYTES = [b for b in range(0x80, 0xA0) if bytes([b]).decode("cp1252", "ignore")]
 _FROM, _TO = "".join(map(chr, _BYTES)), bytes(_BYTES).decode("cp1252")
 
 
-def scan_csv_strings(spark: SparkSession, path: str, drop_long_rows: bool = True,
-                     sep: str = ",", encoding: str = "UTF-8", observation=None) -> DataFrame:
+def scan_csv_strings(spark: SparkSession, path: str, drop_long_rows: bool = False,
+                     sep: str = ",", encoding: str = "UTF-8", observation=None,
+                     extra_col: str | None = None) -> DataFrame:
     """Every column as text, headers trimmed, ``NULL`` kept as text, empty
     fields null.  Short rows are padded with nulls.  Rows with more fields than
-    the header are dropped when ``drop_long_rows``, else keep the header's;
-    an ``Observation`` counts them as ``long_rows``."""
+    the header keep the header's, or are dropped when ``drop_long_rows``; an
+    ``Observation`` counts them as ``long_rows``, and ``extra_col`` names a last
+    column that holds their first field too many (null in other rows)."""
     recode = encoding.lower() in CODE_PAGE_1252
     enc = "ISO-8859-1" if recode else encoding
     opts = {"header": "true", "multiLine": "true", "escape": '"', "sep": sep, "encoding": enc}
@@ -42,14 +44,15 @@ def scan_csv_strings(spark: SparkSession, path: str, drop_long_rows: bool = True
     def value(i: int):
         return F.translate(f"__c{i}", _FROM, _TO) if recode else F.col(f"__c{i}")
 
-    return df.select([value(i).alias(n) for i, n in enumerate(names)])
+    extra = [F.col(_EXTRA).alias(extra_col)] if extra_col else []
+    return df.select([value(i).alias(n) for i, n in enumerate(names)] + extra)
 
 
 def scan_csv_typed(spark: SparkSession, path: str, types: dict[str, str], sep: str = ",",
-                   encoding: str = "UTF-8", observation=None) -> DataFrame:
+                   encoding: str = "UTF-8", observation=None, drop_long_rows: bool = False) -> DataFrame:
     """Typed read: ``long``, ``double``, ``string`` or ``date`` (day-first
     ``d/M/yyyy``) per column; failed casts become null."""
-    df = scan_csv_strings(spark, path, sep=sep, encoding=encoding, observation=observation)
+    df = scan_csv_strings(spark, path, drop_long_rows, sep, encoding, observation)
     cols = []
     for name in df.columns:
         kind = types.get(name, "string")

@@ -36,11 +36,12 @@ def test_csv_strings_and_types(spark, scratch):
     # Made-up rows: a short row, a row with an extra field, a quoted newline.
     with open(path, "w", encoding="utf-8") as f:
         f.write(' id_avis ,date_publication,contenu\n1,03/04/2019,NULL\n2,,"a\nb"\n3,11/24/2019\n4,1/2/2020,x,extra\n')
-    s = {r.id_avis: r for r in scan_csv_strings(spark, path).collect()}
+    s = {r.id_avis: r for r in scan_csv_strings(spark, path, drop_long_rows=True).collect()}
     assert set(s) == {"1", "2", "3"}
     assert s["1"].contenu == "NULL" and s["2"].date_publication is None and s["2"].contenu == "a\nb"
     assert s["3"].contenu is None
-    t = {r.id_avis: r.date_publication for r in scan_csv_typed(spark, path, {"id_avis": "long", "date_publication": "date"}).collect()}
+    t = {r.id_avis: r.date_publication for r in scan_csv_typed(spark, path, {"id_avis": "long", "date_publication": "date"},
+                                                                  drop_long_rows=True).collect()}
     assert t == {1: dt.date(2019, 4, 3), 2: None, 3: None}
 
 
@@ -88,6 +89,7 @@ def test_code_page_1252_and_long_row_count(spark, scratch):
     with open(path, "w", encoding="cp1252") as f:
         f.write("id,texte\n1,“10 €”\n2,a,b\n")
     seen = Observation()
-    rows = scan_csv_strings(spark, path, encoding="windows-1252", observation=seen).collect()
+    rows = scan_csv_strings(spark, path, True, encoding="windows-1252", observation=seen).collect()
     assert [tuple(r) for r in rows] == [("1", "“10 €”")]
+    assert [r.texte for r in scan_csv_strings(spark, path, encoding="windows-1252").collect()] == ["“10 €”", "a"]
     assert seen.get == {"long_rows": 1}
