@@ -471,6 +471,14 @@ def build_warehouse(spark, root) -> DataFrame:
     return out
 
 
+def extend_warehouse(spark, root) -> DataFrame:
+    """The batch of the curated store added to the staged warehouse, known members keeping their keys."""
+    from .operators.extend import KEYS, extend_warehouse as extend
+    from .session import work_dir
+    lake = Lake(spark, root)
+    return extend({name: lake.table(name) for name in KEYS}, _warehouse(spark, root), work_dir(spark, "extended"))
+
+
 # Company matching ------------------------------------------------------------------------
 
 def fuzzy_company_pairs(spark, root, threshold: float = 0.85) -> DataFrame:
