@@ -666,6 +666,13 @@ def audit_landing_zone(spark, root) -> DataFrame:
     return audit(lake.web_pages, lake.landing_log)
 
 
+def trace_page_lineage(spark, root) -> DataFrame:
+    """Every source page: when it landed, what its extraction missed and the facts it gave."""
+    from .operators.audit import trace_pages
+    lake = Lake(spark, root)
+    return trace_pages(lake.web_pages, lake.landing_log)
+
+
 def company_profile_history(spark, root) -> DataFrame:
     """The versions of each company's profile, and from when to when they were shown."""
     from .operators.profiles import profile_history

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jobshore.functions.frequent import most_frequent
 from jobshore.functions.html import parse, review_header_fields
-from jobshore.operators.audit import audit_landing_zone
+from jobshore.operators.audit import audit_landing_zone, extraction_gaps, trace_pages
+from jobshore.operators.extract import EXTRACTED
 from jobshore.operators.employers import head_offices, match_employers
 from jobshore.operators.postings import group_postings
 from jobshore.operators.profiles import profile_history
@@ -98,6 +99,38 @@ def test_landing_audit(spark):
         ("3-AVIS-SOC-X.html", True, 1, True), ("gone.html", False, 1, False), ("logged.txt", True, 1, True)]
 
 
+def test_extraction_gaps(spark):
+    def page(path, kind, **fields):
+        return tuple({"path": path, "kind": kind, **fields}.get(f) for f in EXTRACTED.names)
+
+    review = (0, *[None] * 7)
+    pages = spark.createDataFrame([
+        page("a", "LINKEDIN_EMP", emp_libelle_emploi="Dev", emp_ville=" nan ", emp_texte="t", emp_date_posted="d"),
+        page("b", "LINKEDIN_EMP", emp_libelle_emploi=" ", emp_texte="NULL", emp_entreprise="E"),
+        page("c", "GLASSDOOR_AVIS", avis_nom_entreprise="N", avis_items=[review, review]),
+        page("d", "GLASSDOOR_AVIS", avis_note_moy_entreprise="4.1", avis_items=[]),
+        page("e", "GLASSDOOR_SOC", soc_nom_entreprise="N", soc_ville="V", soc_taille="T", soc_secteur="S")], EXTRACTED)
+    assert rows(extraction_gaps(pages)) == [
+        ("a", "entreprise,ville,niveau_hierarchique", 1),
+        ("b", "libelle_emploi,ville,texte,niveau_hierarchique,date_posted", 0),
+        ("c", "note_moy_entreprise", 2), ("d", "nom_entreprise,avis", 0), ("e", "", 0)]
+
+
+def test_pages_are_traced(spark):
+    names = ["1-INFO-SOC-GLASSDOOR-a.html", "2-INFO-EMP-LINKEDIN-b.html", "3-INFO-EMP-LINKEDIN-c.html", "notes.txt"]
+    pages = spark.createDataFrame([(f"x/{n}", "<html></html>") for n in names], "path string, html string")
+    log = spark.createDataFrame(
+        [(i, "fichier_cible", f"y/{n}") for i, n in ((1, names[0]), (2, names[0]), (3, names[1]), (4, names[3]))]
+        + [(1, "date_ingestion", "2021"), (2, "date_ingestion", "2022"), (4, "date_ingestion", "2020")],
+        "object_id long, colonne string, valeur string")
+    traced = {r.path[2:]: tuple(r)[1:] for r in trace_pages(pages, log.unionByName(log)).collect()}
+    assert traced == {
+        names[0]: ("GLASSDOOR_SOC", 2, "2022", "nom_entreprise,ville,taille,secteur", 0),
+        names[1]: ("LINKEDIN_EMP", 1, None,
+                   "libelle_emploi,entreprise,ville,texte,niveau_hierarchique,date_posted", 0),
+        names[2]: ("LINKEDIN_EMP", 0, None, None, 0), names[3]: (None, 1, "2020", None, 0)}
+
+
 def test_profile_history(spark):
     shown = [("c", 3, "Lyon"), ("a", 1, "Lyon"), ("b", 2, " Lyon "), ("d", 4, None), ("e", 5, "Lyon"), ("f", 9, "Nice")]
     profiles = spark.createDataFrame([(p, "N" if p != "f" else " ", v, None, "s") for p, _, v in shown],
