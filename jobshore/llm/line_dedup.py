@@ -24,6 +24,7 @@ LINE = r"[^\n]*+\n|[^\n]++"
 # ASCII has a class of its own, since ranges beyond it take three times as long to match.
 WORD = (r"\s*+(?:(?:[!-~]++|[^\s!-~\u0e00-\u0eff\u3000-\u9fff]++)++|[\u0e00-\u0eff\u3000-\u9fff])\s*+"
         r"|\s++")
+WIDE = r"[\u0085\u0e00-\u0eff\u3000-\u9fff]"
 PLACES = (1 << 24) - 1
 
 
@@ -31,20 +32,39 @@ def _pieces(line: Column) -> Column:
     """The line's pieces, which joined give the line again."""
 
     def starts(codes: Column) -> Column:
-        smallest = F.transform(F.sequence(F.lit(1), F.size(codes) - (REACH - 1)),
-                               lambda i: F.array_min(F.slice(codes, i, REACH)))
+        # Minima of 2, 4, 8 and then 12 neighbours; the incomplete ones at the end go.
+        def least(a: Column, b: Column, ahead: int) -> Column:
+            return F.zip_with(a, F.slice(b, ahead + 1, F.size(b)), lambda x, y: F.least(x, y))
+
+        smallest = bound(bound(least(codes, codes, 1), lambda two: least(two, two, 2)),
+                         lambda four: bound(least(four, four, 4), lambda eight: least(eight, four, 8)))
         return F.array_distinct(F.concat(F.array(F.lit(0)), F.transform(
-            F.array_distinct(smallest), lambda c: (PLACES - c.bitwiseAND(PLACES)).cast("int"))))
+            F.array_distinct(F.slice(smallest, 1, F.size(codes) - (REACH - 1))),
+            lambda c: (PLACES - c.bitwiseAND(PLACES)).cast("int"))))
 
-    def joined(words: Column) -> Column:
+    def cut_up(words: Column, trimmed, gap: str, end: Column) -> Column:
         # The place in the low bits tells which word is smallest, the last of equal ones.
-        codes = F.transform(words, lambda w, i: F.xxhash64(F.btrim(w, F.lit(" \t\r\n")))
-                            .bitwiseAND(~PLACES).bitwiseOR(PLACES - i))
-        return bound(bound(codes, starts), lambda s: F.transform(s, lambda a, k: F.array_join(
-            F.slice(words, a + 1, F.coalesce(F.get(s, k + 1), F.size(words)) - a), "")))
+        codes = F.transform(words, lambda w, i: F.xxhash64(trimmed(w)).bitwiseAND(~PLACES).bitwiseOR(PLACES - i))
+        joined = bound(bound(codes, starts), lambda s: F.transform(s, lambda a, k: bound(
+            F.get(s, k + 1), lambda b: F.concat(
+                F.array_join(F.slice(words, a + 1, F.coalesce(b, F.size(words)) - a), gap),
+                F.when(b.isNull(), end).otherwise(gap)))))
+        return F.when(F.size(words) <= REACH, F.array(line)).otherwise(joined)
+
+    # Where single spaces alone part the words, splitting there gives the same words for less.
+    ended = line.endswith("\n")
+    body = F.when(ended, F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    uneven = (body.startswith(" ") | body.endswith(" ") | body.contains("  ") | body.contains("\t")
+              | body.contains("\r") | body.contains("\x0b") | body.contains("\f")
+              | ((F.length(body) < F.octet_length(body)) & body.rlike(WIDE)))
+    return F.when(uneven, bound(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda words: cut_up(
+        words, lambda w: F.btrim(w, F.lit(" \t\r\n")), "", F.lit("")))).otherwise(
+        bound(F.split(body, " "), lambda words: cut_up(words, lambda w: w, " ", F.when(ended, "\n").otherwise(""))))
+
 
-    return bound(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)),
-                 lambda words: F.when(F.size(words) <= REACH, F.array(line)).otherwise(joined(words)))
+def _trimmed(line: Column) -> Column:
+    """Without spaces and line ends around it; most pieces have no line end, and spaces alone go faster."""
+    return F.when(line.endswith("\n") | line.endswith("\r"), F.btrim(line, F.lit(" \r\n"))).otherwise(F.trim(line))
 
 
 def _lines(text: Column) -> Column:
@@ -79,7 +99,7 @@ def _windows(lines: Column, min_chars: int) -> Column:
             n < 0, F.xxhash64(F.slice(hashes, F.greatest(F.size(chars) + n, F.lit(0)) + 1, -n), F.lit("end")))))
 
     return bound(F.transform(lines, F.length), lambda chars: bound(
-        F.transform(lines, lambda x: F.xxhash64(F.btrim(x, F.lit(" \r\n")))), lambda h: windows(chars, h)))
+        F.transform(lines, lambda x: F.xxhash64(_trimmed(x))), lambda h: windows(chars, h)))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
