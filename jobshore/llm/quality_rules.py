@@ -20,6 +20,8 @@ from jobshore.llm.frames import bound, cut, packed, unpacked
 SEPARATORS = "[\\x20\\x09-\\x0D]+"
 SEPARATOR_CHARS = " \t\n\x0b\x0c\r"
 WINDOW = 8
+# A long text repeats most of its words, so vocabulary is measured in stretches of this many.
+STRETCH = 500
 
 # Frequent function words of English, French, German and Spanish.
 FUNCTION_WORDS = (
@@ -48,15 +50,14 @@ RULES = (
     Rule("word_length", "word_chars < 3 * n_words OR word_chars > 10 * n_words",
          "word_chars BETWEEN 4 * n_words AND 7 * n_words"),
     Rule("function_words", "n_function_words = 0 AND n_words >= 20", "n_function_words >= 2"),
-    Rule("vocabulary", "n_distinct_words < 0.2 * n_words AND n_words < 5000",
-         "n_distinct_words > 0.4 * n_words"),
+    Rule("vocabulary", "n_fresh_words < 0.2 * n_words", "n_fresh_words > 0.4 * n_words"),
     Rule("repeated_words", "n_repeat_words > 0.2 * n_words", "n_repeat_words = 0 AND n_words >= 50"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines >= 5"),
     Rule("line_ends", "n_ended_lines < 0.3 * n_lines", "n_ended_lines > 0.8 * n_lines"),
 )
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-           "n_ended_lines", "n_capitals", "n_distinct_words", "n_function_words")
+           "n_ended_lines", "n_capitals", "n_fresh_words", "n_function_words")
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -89,6 +90,12 @@ def _covered_words(hashes: Column) -> Column:
         lambda a: a["n"])
 
 
+def _fresh_words(hashes: Column) -> Column:
+    """Distinct words of each stretch of ``STRETCH`` words, added up."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda n, i: n + F.size(F.array_distinct(F.slice(hashes, i, STRETCH))))
+
+
 def add_signals(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds the counts that the rules read, as long columns named in ``SIGNALS``.
 
@@ -120,7 +127,7 @@ def add_signals(docs: DataFrame, text: str = "text") -> DataFrame:
         n_ended_lines=F.size(F.filter("lines", lambda x: F.right(F.rtrim(x), F.lit(1)).isin(
             ".", "!", "?", "\"", ":", ";"))).cast("long"),
         n_capitals=_matches(F.col("body"), "[A-Z]"),
-        n_distinct_words=F.when(some, F.size(F.array_distinct("hashes"))).otherwise(0).cast("long"),
+        n_fresh_words=F.when(some, _fresh_words(F.col("hashes"))).otherwise(0).cast("long"),
         n_function_words=F.size(F.array_intersect("hashes", function_words)).cast("long"))
 
 

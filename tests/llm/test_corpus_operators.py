@@ -293,6 +293,19 @@ def test_passages_near_repeated_words(spark):
     assert [(got[i].n_near, got[i].n_hit) for i in range(4)] == [(1, 0), (0, 0), (0, 3), (0, 0)]
 
 
+def test_vocabulary_is_judged_alike_at_every_length(spark):
+    rng = random.Random(5)
+    docs = [" ".join(f"w{rng.randrange(vocabulary)}" for _ in range(n))
+            for vocabulary in (40, 3000) for n in (450, 1000, 20_000)]
+    found = quality_rules.add_signals(texts(spark, [*docs, "a b a", "", None])).collect()
+    vocabulary = next(r for r in quality_rules.RULES if r.name == "vocabulary")
+    for text, row in zip([*docs, "a b a", "", ""], sorted(found, key=lambda r: r.doc_id)):
+        words = text.split()
+        assert row.n_fresh_words == sum(len(set(words[i:i + 500])) for i in range(0, len(words), 500))
+    votes = spark.createDataFrame(found).orderBy("doc_id").select(vocabulary.vote()).collect()
+    assert [v[0] for v in votes[:6]] == [-1] * 3 + [1] * 3
+
+
 def test_short_texts_do_not_pass_the_quality_stage(spark):
     rng = random.Random(2)
     words = ["marked", "training", "rivers", "stone", "clouds", "of the", "and", "to a", "in", "that", "with"]
