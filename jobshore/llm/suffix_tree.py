@@ -11,7 +11,8 @@ Texts are worked on in blocks of some megabytes.  A block lists each of its
 words and contexts once, so the corpus-wide counts travel once for each block
 and word or context.  The tree is split by the characters nearest to the
 predicted one: a state and its longer forms lie together, and no task ever
-needs the whole tree or vocabulary.
+needs the whole tree or vocabulary.  Blocks lie on disk between the steps, so
+their larger columns are compressed, and counts within a block take 32 bits.
 """
 
 from __future__ import annotations
@@ -43,6 +44,21 @@ BLOCK = ("block string, ids array<long>, held_out array<boolean>, bounds binary,
          "train_tokens long, train_texts long, n_bytes long")
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, kind: type, n: int) -> np.ndarray:
+    """The ``n`` values that ``_squeezed`` got."""
+    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, codec="zstd"), kind)
+
+
+def _context_codes(codes: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A block's ascending codes, which travel as their differences, and their counts."""
+    n = np.frombuffer(counts, np.uint32)
+    return np.cumsum(_restored(codes, np.uint64, len(n)), dtype=np.uint64), n
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The pieces of ``data`` one after the other."""
     shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
@@ -66,9 +82,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([
             pa.array([uuid4().hex]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
             pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(held)),
-            *[pa.array([x.tobytes()], pa.binary()) for x in (
-                np.cumsum([0, *counts]).astype(np.int64), tokens.astype(np.int32), terms, train.astype(np.int64),
-                lengths[first].astype(np.int32), _gather(letters, starts[first], lengths[first]))],
+            *[pa.array([x], pa.binary()) for x in (
+                np.cumsum([0, *counts]).astype(np.int64).tobytes(),
+                _squeezed(tokens.astype(np.int32)), terms.tobytes(),
+                train.astype(np.uint32).tobytes(), lengths[first].astype(np.int32).tobytes(),
+                _squeezed(_gather(letters, starts[first], lengths[first])))],
             pa.array([len(terms)]), pa.array([int(train.sum())]), pa.array([int((~held).sum())]),
             pa.array([int(lengths[first][tokens].sum())])],
             names=[c.split()[0] for c in BLOCK.split(", ")])
@@ -94,7 +112,7 @@ def _by_bucket(buckets: int):
         edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
         for batch in batches:
             for block, hashes, counts in zip(*[batch.column(i).to_pylist() for i in range(3)]):
-                hashes, counts = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64)
+                hashes, counts = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.uint32)
                 cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block] * buckets), pa.array(range(buckets), pa.int32()),
@@ -107,10 +125,10 @@ def _by_bucket(buckets: int):
 def _totals(group: pa.Table) -> pa.Table:
     """Corpus-wide counts of one range of words, for each block that has them."""
     hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("hashes")]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in group.column("counts")])
+    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group.column("counts")])
     terms, place = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.zeros(len(terms), dtype=np.int64)
-    np.add.at(totals, place, counts)
+    np.add.at(totals, place, counts.astype(np.int64))
     known = [int((totals > 0).sum())] + [0] * (len(hashes) - 1)
     cuts = np.cumsum([0, *map(len, hashes)])
     return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
@@ -157,8 +175,9 @@ def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _unpack(row: dict) -> tuple[np.ndarray, ...]:
-    return tuple(np.frombuffer(row[name], kind) for name, kind in (
-        ("bounds", np.int64), ("tokens", np.int32), ("lengths", np.int32), ("letters", np.uint8)))
+    bounds, lengths = np.frombuffer(row["bounds"], np.int64), np.frombuffer(row["lengths"], np.int32)
+    return (bounds, _restored(row["tokens"], np.int32, int(bounds[-1])), lengths,
+            _restored(row["letters"], np.uint8, int(lengths.sum(dtype=np.int64))))
 
 
 def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -178,13 +197,14 @@ def _count_contexts(buckets: int):
                 code, n = _summed(*[np.concatenate(x) for x in zip(*parts)])
                 bucket = _bucket(code, buckets)
                 order = np.argsort(bucket, kind="stable")
-                code, n = code[order], n[order]
+                code, n = code[order], n[order].astype(np.uint32)
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).tolist()
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if a < b:
                         yield pa.RecordBatch.from_arrays([
                             pa.array([row["block"]]), pa.array([i], pa.int32()),
-                            pa.array([code[a:b].tobytes()], pa.binary()), pa.array([n[a:b].tobytes()], pa.binary())],
+                            pa.array([_squeezed(np.diff(code[a:b], prepend=np.uint64(0)))], pa.binary()),
+                            pa.array([n[a:b].tobytes()], pa.binary())],
                             names=["block", "bucket", "codes", "counts"])
     return run
 
@@ -193,8 +213,8 @@ def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the codes cut to less than ``STEM`` symbols of context."""
     for batch in batches:
         for codes, counts in zip(batch.column("codes").to_pylist(), batch.column("counts").to_pylist()):
-            code, n = _summed(np.frombuffer(codes, np.uint64) & np.uint64((1 << 8 * STEM) - 1),
-                              np.frombuffer(counts, np.int64))
+            code, n = _context_codes(codes, counts)
+            code, n = _summed(code & np.uint64((1 << 8 * STEM) - 1), n)
             yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], names=["code", "n"])
 
 
@@ -241,10 +261,11 @@ def grow(codes: np.ndarray, counts: np.ndarray, depths: range, chance: np.ndarra
 def _grow_bucket(stems, least_count: int, least_gain: float):
     def run(group: pa.Table) -> pa.Table:
         """One part of the tree, and the chances of each block's codes by it."""
-        codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("codes")]
+        codes, counts = zip(*[_context_codes(x.as_buffer(), y.as_buffer())
+                              for x, y in zip(group.column("codes"), group.column("counts"))])
         cuts = np.cumsum([0, *map(len, codes)])
         code, place = np.unique(np.concatenate(codes), return_inverse=True)
-        n = np.bincount(place, np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in group.column("counts")]))
+        n = np.bincount(place, np.concatenate(counts))
         stem = stems.value
         i = np.searchsorted(stem.codes, code & np.uint64((1 << 8 * STEM) - 1))
         chance = np.log10(grow(code, n, range(STEM, DEPTH + 1), stem.chance[i], stem.share[i],

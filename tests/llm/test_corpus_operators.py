@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,6 +257,18 @@ def test_scores_do_not_depend_on_partitions(spark):
     assert one == pytest.approx(many)
 
 
+def test_stored_blocks_are_smaller_than_their_texts():
+    values = pa.array(invented(13, [400] * 40))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array([False] * 40), values],
+                                       names=["id", "held_out", "text"])
+    block, = suffix_tree._blocks(iter([batch]))
+    assert block.column("tokens").nbytes < 2 * len(" ".join(values.to_pylist()).split())
+    parts = list(suffix_tree._count_contexts(3)(iter([block])))
+    codes = [suffix_tree._context_codes(p.column("codes")[0].as_py(), p.column("counts")[0].as_py()) for p in parts]
+    assert sum(p.column("codes").nbytes for p in parts) < 5 * sum(len(c) for c, _ in codes)
+    assert sum(int(n.sum()) for _, n in codes) == sum(len(v) + 2 for v in values.to_pylist())  # a space and an end
+
+
 def test_scores_depend_on_the_order_of_words(spark):
     ordered = "one two three four five six seven eight nine ten"
     mixed = "four one nine three ten two eight five seven six"
