@@ -32,6 +32,8 @@ FILE_IDS = 16 << 20  # a file is closed when it has this many ids
 PACKED_AT_ONCE = 1 << 20  # ids, whole blocks
 CACHED_WORDS = 250_000
 LEARNED_AT_ONCE = 20_000  # words for each call of the tokenizer, which bounds its memory
+JOINED = 200  # words that the tokenizer gets as one text
+DIVIDER = "\x01"  # stands between them; hardly any text has it
 
 BLOCK_INDEX = np.dtype([("start", "<u8"), ("least", "<u4"), ("exceptions", "<u2"), ("width", "u1")])
 DOC_INDEX = np.dtype([("id", "<i8"), ("ids", "<u8"), ("known", "u1")])
@@ -121,9 +123,32 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        divider = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+        plain = self.tokenizer.truncation is None and self.tokenizer.padding is None
+        self.divider = divider[0] if plain and len(divider) == 1 else None
         self.words: dict[bytes, bytes] = {}
         self.older_words: dict[bytes, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(coded.ids, dtype=self.kind)
+                for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Each word's ids.  Joined words take about half the time of single ones; the divider's id parts
+        them again, and where a word has that id too, its group is encoded word by word."""
+        if self.divider is None:
+            yield from (ids.tobytes() for ids in self._ids(words))
+            return
+        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        for group, ids in zip(groups, self._ids([f" {DIVIDER} ".join(group) for group in groups])):
+            ends = np.flatnonzero(ids == self.divider)
+            if len(ends) == len(group) - 1:
+                data, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+                for a, b in zip([0, *[end + ids.itemsize for end in ends]], [*ends, len(data)]):
+                    yield data[a:b]
+            else:
+                yield from (ids.tobytes() for ids in self._ids(group))
+
     def _learn(self, words: set[bytes]) -> None:
         """Makes sure that all these words are in ``self.words``."""
         if len(self.words) > CACHED_WORDS:  # words not met since the last time are forgotten
@@ -137,9 +162,7 @@ class WordTokenizer:
                 self.words[word] = known
         for i in range(0, len(new), LEARNED_AT_ONCE):
             some = new[i:i + LEARNED_AT_ONCE]
-            texts = [word.decode() for word in some]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.words[word] = np.array(coded.ids, dtype=self.kind).tobytes()
+            self.words.update(zip(some, self._encode_words([word.decode() for word in some])))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids, from its UTF-8 bytes; only ASCII white space divides words."""

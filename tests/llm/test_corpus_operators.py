@@ -186,6 +186,25 @@ def test_forgotten_words_are_learned_again(tokenizers, monkeypatch):
     assert [np.frombuffer(coder.encode([v])[0], coder.kind).tolist() for v in values] == whole
 
 
+def test_new_words_are_encoded_together(tokenizers):
+    with open(f"{tokenizers}/word_bpe_49k.json", encoding="utf-8") as f:
+        coder = token_files.WordTokenizer(f.read())
+    library, sent = coder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    coder.tokenizer = Counting()
+    # The second text is made up to hold the character that parts joined words.
+    for value in (" ".join(f"word{i}, it's" for i in range(999)), "a\x01b \x01 c\x01\x01 d \u0301e"):
+        sent.clear()
+        ids = np.frombuffer(coder.encode([value.encode()])[0], coder.kind).tolist()
+        assert ids == library.encode(value, add_special_tokens=False).ids
+        assert len(sent) < 10
+
+
 def test_secret_formats_and_random_strings(spark, odd_docs):
     # All made up for the test: no real credentials.
     rng = random.Random(10)
