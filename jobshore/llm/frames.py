@@ -30,8 +30,12 @@ def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once for a row: as a lambda's
-    variable it isn't copied into every place that reads it."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+    variable it isn't copied into every place that reads it.
+
+    The variable is what aggregating nothing ends with.  Unlike elements of a
+    transformed array, that result is handed on without a deep copy.
+    """
+    return F.aggregate(F.array().cast("array<int>"), value, lambda start, _: start, use)
 
 
 def cut(frame: DataFrame) -> DataFrame:

@@ -96,6 +96,36 @@ def test_passages_of_51_words_go_wherever_they_stand(spark):
         assert [w for w in left if w not in inner] == [w for w in values[i].split() if w not in inner]
 
 
+def test_lines_are_cut_where_word_hashes_are_smallest(spark):
+    rng = random.Random(6)
+
+    def words(n, gaps=(" ",)):
+        return "".join(f"w{rng.randrange(50)}{rng.choice(gaps)}" for _ in range(n)).strip()
+
+    # Made-up lines of all lengths, with equal words near each other, wide gaps, blank lines and line ends.
+    lines = [[words(n) for n in (1, 11, 12, 13, 14, 40, 200)], [words(60, (" ", "  ", "\t")), "", words(30), ""],
+             ["", ""], [" " + words(30) + " ", words(25) + "\r", ""], [words(3)], [""]]
+    hashes = {r.w: r.h for r in spark.range(50).select(F.concat(F.lit("w"), "id").alias("w")).select(
+        "w", F.xxhash64("w").alias("h")).collect()}
+
+    def pieces(line):
+        codes = [hashes[w] >> 24 for w in line.split()]
+        return len({min(range(i, i + 12), key=lambda k: (codes[k], -k)) for i in range(len(codes) - 11)} | {0}) if len(
+            codes) > 12 else 1
+
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(texts(spark, ["\n".join(x) for x in lines])).collect()}
+    for i, x in enumerate(lines):
+        assert got[i].text == "\n".join(x) and got[i].n_removed_lines == 0
+        assert got[i].n_lines == sum(map(pieces, x if x[-1] else x[:-1]))
+
+
+def test_rows_are_neither_sorted_inside_nor_copied_for_names(spark):
+    passage = " ".join(f"p{i}" for i in range(80))
+    cut = line_dedup.remove_repeated_lines(texts(spark, [passage, "before it " + passage]))
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_sort" not in plan and "element_at(transform(array(" not in plan
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     rng = random.Random(5)
     values = invented(6, [6] * 30, 5000)
